@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
-        return v
+        return datetime(v.year, v.month, v.day)
     return v
 
 
