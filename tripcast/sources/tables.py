@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 S, I, D, B, T = StringType(), IntegerType(), DoubleType(), BooleanType(), TimestampNTZType()
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
+def make_schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
@@ -38,44 +38,44 @@ CLIMATE_MEASURES = [
 SCORED_MEASURES = CLIMATE_MEASURES[:16]
 
 SCHEMAS: dict[str, StructType] = {
-    "raw_exchange": _schema(
+    "raw_exchange": make_schema(
         ("rawExchangeId", S), ("result", I), ("currencyUnit", S), ("currencyName", S),
         ("transferBuying", S), ("transferSelling", S), ("basicRate", S), ("bookRate", S),
         ("yearRate", S), ("tenDaysRate", S), ("korBasicRate", S), ("korBookRate", S),
         ("writeDate", T), ("rateDate", T),
     ),
-    "raw_flight_quotes": _schema(
+    "raw_flight_quotes": make_schema(
         ("rawFlightQuotesId", S), ("apiCallId", S), ("quoteId", I), ("minPrice", D), ("direct", B),
         ("carrierIds", S), ("queryOriginPlace", S), ("queryDestinationPlace", S),
         ("quoteFirstDepartureDate", T), ("writeDate", T),
     ),
-    "raw_climate_summary": _schema(
+    "raw_climate_summary": make_schema(
         ("rawWeatherGlobalSummaryId", S), ("station", S), ("country", S), ("state", S),
         ("measureDate", T), *[(m, D) for m in CLIMATE_MEASURES],
     ),
-    "raw_seoul_weather": _schema(
+    "raw_seoul_weather": make_schema(
         ("rawWeatherSeoulId", S), ("temperature", D), ("temperatureMax", D), ("skyCode", I),
         ("waterfallCode", I), ("waterfallKor", S), ("waterfallEng", S), ("waterfallProb", D),
         ("windSpeed", I), ("windDirection", I), ("windDirectionKor", S), ("windDirectionEng", S),
         ("humidity", D), ("writeDate", T), ("forcastDate", T),
     ),
-    "place_static": _schema(
+    "place_static": make_schema(
         ("placeId", S), ("countryName", S), ("currencyName", S), ("subtitle", S), ("titleKor", S),
         ("titleEng", S), ("created", T), ("countryCode", S), ("stateCode", S), ("stateName", S),
         ("airport1", S), ("currencyUnit", S),
     ),
-    "weather_snapshots": _schema(
+    "weather_snapshots": make_schema(
         ("weatherId", S), ("country", S), ("state", S), ("month", I), ("score", I), ("rainDays", I),
         ("placeAverage", I), ("seoulToday", D), ("lowTempPenalty", D), ("highTempPenalty", D),
         ("snowPenalty", D), ("rainPenalty", D), ("reasonBad", S), ("compareTempSeoul", S),
         ("title", S), ("description", S), ("created", T), ("dateToShow", T),
     ),
-    "exchange_snapshots": _schema(
+    "exchange_snapshots": make_schema(
         ("exchangeId", S), ("currencyUnit", S), ("currencyName", S), ("rateTitle", S),
         ("rateDescription", S), ("score", D), ("todayRate", D), ("weekAgoRate", D),
         ("monthAgoRate", D), ("created", T), ("dateToShow", T),
     ),
-    "fare_snapshots": _schema(
+    "fare_snapshots": make_schema(
         ("flightPriceId", S), ("airportId", S), ("flightPriceTitle", S),
         ("flightPriceDescription", S), ("flightTodayMinimum", I), ("flightTodayAverage", I),
         ("score", I), ("created", T), ("dateToShow", T),
@@ -122,7 +122,11 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        path = self.path(name)
+        if name in self.overrides:
+            from tripcast.sources.store import resolve
+            path = resolve(self.spark, path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         return Tables(self.spark, self.root, self.overrides, {**self.frames, **frames})
