@@ -278,3 +278,11 @@ def exchange_backfill(raw: DataFrame, first: date = date(2023, 11, 1),
     return numbered.select(
         "day", sequence_id("exchange", F.col("position"), as_of).alias("exchangeId"),
         *SUMMARY_COLUMNS[1:-2], *[v.alias(k) for k, v in stamp_run(as_of).items()])
+
+
+RATE_TEXT_COLUMNS = ["basicRate", "transferBuying", "transferSelling", "bookRate", "korBasicRate"]
+
+
+def parse_rate_text(raw: DataFrame) -> DataFrame:
+    """Every rate text column as a double; unparseable text becomes NULL, never an error."""
+    return raw.select("rawExchangeId", *[parse_number(F.col(c)).alias(c) for c in RATE_TEXT_COLUMNS])
