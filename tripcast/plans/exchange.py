@@ -246,31 +246,36 @@ def day_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def backfill_candidates(raw: DataFrame, first: date, last: date, n: int = WINDOW) -> DataFrame:
+def backfill_candidates(rated: DataFrame, first: date, last: date, n: int = WINDOW) -> DataFrame:
     """Quotes that can rank among a currency's newest ``n`` on some day in [first, last].
 
-    A quote visible on the first day but outside that day's newest ``n`` has at
-    least ``n`` quotes ahead of it on every later day too, so only the first
-    day's newest ``n`` and the quotes written later can matter.  Each candidate
-    is repeated for every day on which it is visible (written by noon).
+    ``rated`` is :func:`rated_quotes` output carrying ``writeDate``.  A quote
+    visible on the first day but outside that day's newest ``n`` has at least
+    ``n`` quotes ahead of it on every later day too, so only the first day's
+    newest ``n`` and the quotes written later can matter.  Each candidate is
+    repeated for every day on which it is visible (written by noon).
     """
     noon_first = datetime.combine(first, time(12))
     noon_last = datetime.combine(last, time(12))
-    rows = raw.where(F.col("writeDate").isNotNull() & (F.col("writeDate") <= ts_literal(noon_last)))
+    rows = rated.where(F.col("writeDate").isNotNull() & (F.col("writeDate") <= ts_literal(noon_last)))
     base = top_n_per_key(rows.where(F.col("writeDate") <= ts_literal(noon_first)),
                          ["currencyUnit"], newest_first(), n).drop("rn")
     later = rows.where(F.col("writeDate") > ts_literal(noon_first))
-    candidates = base.unionByName(later)
     # First day whose noon is at or after the write time.
     first_day = F.greatest(F.lit(first), F.to_date(
         F.col("writeDate") + F.expr("INTERVAL 12 HOURS") - F.expr("INTERVAL 1 MICROSECOND")))
-    return candidates.withColumn("day", F.explode(F.sequence(first_day, F.lit(last))))
+    return (base.unionByName(later)
+            .withColumn("day", F.explode(F.sequence(first_day, F.lit(last)))).drop("writeDate"))
 
 
 def exchange_backfill(raw: DataFrame, first: date = date(2023, 11, 1),
                       last: date = date(2024, 1, 30)) -> DataFrame:
-    """The exchange summary as it would have been computed at noon of each day in [first, last]."""
-    ranked = ranked_quotes(backfill_candidates(raw, first, last), keys=["day"])
+    """The exchange summary as it would have been computed at noon of each day in [first, last].
+
+    Rates are parsed once per quote, before candidates are repeated per day.
+    """
+    candidates = backfill_candidates(rated_quotes(raw, "writeDate"), first, last)
+    ranked = top_n_per_key(candidates, ["day", "currencyUnit"], newest_first(), WINDOW)
     stats = window_stats(ranked, ["day", "currencyUnit"], SUMMARY_SIZES)
     numbered = number_rows(stats.select(*summary_columns(["day"])), ["currencyUnit"],
                            partition=["day"])
@@ -279,7 +284,6 @@ def exchange_backfill(raw: DataFrame, first: date = date(2023, 11, 1),
         "day", sequence_id("exchange", F.col("position"), as_of).alias("exchangeId"),
         *SUMMARY_COLUMNS[1:-2], *[v.alias(k) for k, v in stamp_run(as_of).items()])
 
-
 RATE_TEXT_COLUMNS = ["basicRate", "transferBuying", "transferSelling", "bookRate", "korBasicRate"]
 
 
