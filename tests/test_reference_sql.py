@@ -29,6 +29,10 @@ KEYS = {
     "latest_exchange_per_code": ["code"], "latest_fare_per_airport": ["airportId"],
     "destination_key_coverage": ["placeId"], "stale_snapshot_keys": ["source", "key"],
     "daily_latest_exchange_scores": ["currencyUnit", "dateToShow"], "conform_place_static": ["placeId"],
+    "recent_rows_per_currency": ["currencyUnit", "rn"], "parse_rate_text": ["rawExchangeId"],
+    "climate_rows_since_cutoff": ["rawWeatherGlobalSummaryId"], "outbound_window_quotes": ["rawFlightQuotesId"],
+    "flight_batch_guard": None, "place_lookup_scores": ["placeId"], "weighted_destination_score": ["placeId"],
+    "compact_snapshots": ["weatherId"],
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
 
