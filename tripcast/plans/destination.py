@@ -124,16 +124,18 @@ def destination_key_coverage(places, weather, exchange, fare, as_of: datetime =
 def impute(looked: DataFrame, by: Sequence[str] = (), fail_without_weather: bool = True) -> DataFrame:
     """Fill exchange and fare with 100 and weather with the mean matched weather score.
 
-    The mean is a one-row (per ``by``) aggregate.  Without ``by`` the job fails
-    when no place has a weather score; with ``by`` such keys yield no rows.
+    Without ``by`` the mean is a scalar subquery and the job fails when no
+    place has a weather score; with ``by`` it is one row per key, and keys
+    without any weather score yield no rows.
     """
-    means = looked.groupBy(*by).agg(F.avg("weatherScore").alias("_mean"))
-    if fail_without_weather and not by:
-        means = means.withColumn("_mean", F.coalesce(
-            F.col("_mean"), F.raise_error(F.lit("no destination has a weather score")).cast("double")))
-    joined = looked.crossJoin(F.broadcast(means)) if not by else looked.join(means, list(by))
     if by:
-        joined = joined.where(F.col("_mean").isNotNull())
+        means = looked.groupBy(*by).agg(F.avg("weatherScore").alias("_mean"))
+        joined = looked.join(means, list(by)).where(F.col("_mean").isNotNull())
+    else:
+        mean = looked.select(F.avg("weatherScore")).scalar()
+        if fail_without_weather:
+            mean = F.coalesce(mean, F.raise_error(F.lit("no destination has a weather score")).cast("double"))
+        joined = looked.withColumn("_mean", mean)
     return joined.select(
         *by, "placeId",
         F.coalesce(F.col("exchangeScore").cast("double"), F.lit(DEFAULT_SCORE)).alias("exchange"),
@@ -198,12 +200,12 @@ def destination_score_history(places, weather, exchange, fare, first: date = dat
     lookup is keyed by day, so all days are one job.  Days where no place has
     a weather score give no rows.
     """
-    days = list_days(places.sparkSession, first, last)
     noon = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
     w = latest_weather(_visible_days(weather, first, last), ["day"], month=next_month_of(noon))
     e = latest_exchange(_visible_days(exchange, first, last), ["day"])
     f = latest_fare(_visible_days(fare, first, last), ["day"])
-    looked = lookup_scores(place_keys(places).crossJoin(F.broadcast(days)), w, e, f, ["day"])
+    place_days = place_keys(places).withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    looked = lookup_scores(place_days, w, e, f, ["day"])
     scored = blend(impute(looked, ["day"]))
     ids = place_positions(places)
     as_of = noon
@@ -212,11 +214,6 @@ def destination_score_history(places, weather, exchange, fare, first: date = dat
         "placeId", "score", *[v.alias(k) for k, v in stamp_run(as_of).items()])
 
 
-def list_days(spark, first: date, last: date) -> DataFrame:
-    """One row per day in [first, last]; its size is the range, never the data."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-
-
 def daily_latest_exchange_scores(exchange: DataFrame) -> DataFrame:
     """Per currency and display day, the score users saw (newest row of that day)."""
     rows = exchange.where(F.col("currencyUnit").isNotNull())

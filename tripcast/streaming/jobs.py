@@ -135,9 +135,9 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
         except NotEnoughRows as err:
             log.warning("batch %d: %s", batch_id, err)
             return
-        call = flights.newest_call(quotes).select("apiCallId")
+        call = flights.newest_call(quotes).select("apiCallId").scalar()
         store.publish(summary, current)
-        store.publish(summary.crossJoin(call), f"{log_table}/batch_id={batch_id}")
+        store.publish(summary.withColumn("apiCallId", call), f"{log_table}/batch_id={batch_id}")
 
     run_until_caught_up(
         table_stream(spark, source, "raw_flight_quotes", glob).writeStream.foreachBatch(update)
