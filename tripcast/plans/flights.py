@@ -56,15 +56,25 @@ def latest_flight_call(quotes: DataFrame) -> DataFrame:
     return quotes.join(F.broadcast(call), "apiCallId", "left_semi").select(*QUOTE_COLUMNS)
 
 
-def flight_batch_guard(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
-    """The newest call's id, row count and newest write; raises when it has under ``minimum`` rows."""
-    stats = (latest_flight_call(quotes).groupBy("apiCallId")
-             .agg(F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("newestWrite")))
-    row = stats.first()
+def newest_batch_stats(quotes: DataFrame) -> DataFrame:
+    """One row: the newest call's id, its stored row count and its newest write time."""
+    return (latest_flight_call(quotes).groupBy("apiCallId")
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("newestWrite")))
+
+
+def checked_batch(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS):
+    """The newest call's (apiCallId, rows, newestWrite); raises when it has under ``minimum`` rows."""
+    row = newest_batch_stats(quotes).first()
     rows = 0 if row is None else row["rows"]
     if rows < minimum:
         raise NotEnoughRows(f"newest API call has {rows} rows, at least {minimum} needed")
-    return stats
+    return row
+
+
+def flight_batch_guard(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
+    """The newest call's id, row count and newest write; raises when it has under ``minimum`` rows."""
+    checked_batch(quotes, minimum)
+    return newest_batch_stats(quotes)
 
 
 def with_call_times(batch: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -169,11 +179,15 @@ def flight_fare_summary(quotes: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                         minimum: int = MIN_BATCH_ROWS) -> DataFrame:
     """Cheapest and mean one-week round trip per airport from the newest call.
 
-    Fails before producing anything when the newest call has under ``minimum`` rows.
+    The size guard runs first and fails before anything is produced.  Its one
+    row (call id, newest write) then enters the plan as literals, so reading
+    the batch is a filter on ``apiCallId`` pushed to the scan (partition or
+    row-group pruning) instead of a join.
     """
-    flight_batch_guard(quotes, minimum)
-    batch = latest_flight_call(quotes)
-    trips = pair_round_trips(outbound_quotes(with_call_times(batch, as_of)), batch)
+    batch_row = checked_batch(quotes, minimum)
+    batch = quotes.where(F.col("apiCallId") == F.lit(batch_row["apiCallId"]))
+    timed = batch.withColumn("_W", ts_literal(batch_row["newestWrite"])).withColumn("_as_of", ts_literal(as_of))
+    trips = pair_round_trips(outbound_quotes(timed), batch)
     return _fare_summary(trips, ts_literal(as_of))
 
 
