@@ -49,24 +49,46 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     return df.withColumn(name, F.row_number().over(w))
 
 
-def number_rows_distributed(df: DataFrame, order: Sequence[str], name: str = "position",
-                            partitions: int | None = None) -> DataFrame:
-    """Gap-free 1..n positions in ``order`` without moving all rows into one task.
-
-    Rows are range-partitioned on ``order`` so partition ids follow the order,
-    each partition numbers its own rows, and a per-partition row count (one
-    small row per partition) gives the offsets.  ``order`` must be unique.
+def order_buckets(df: DataFrame, key: str, buckets: int, per_bucket: int = 64,
+                  seed: int = 17) -> list:
+    """``buckets - 1`` boundary values of ``key`` from a bounded sample (about
+    ``per_bucket`` keys per bucket), so buckets hold similar numbers of rows."""
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, buckets * per_bucket / total)
+    sample = sorted(r[0] for r in df.select(key).where(F.col(key).isNotNull())
+                    .sample(False, fraction, seed).collect())
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    bounds = sorted({sample[int(step * i)] for i in range(1, buckets) if int(step * i) < len(sample)})
+    return bounds
+
+
+def number_rows_distributed(df: DataFrame, key: str, name: str = "position",
+                            buckets: int | None = None) -> DataFrame:
+    """Gap-free 1..n positions in ascending ``key`` without moving all rows into one task.
+
+    Boundary values sampled once on the driver (a bounded sample) become
+    literals, so a row's bucket is a pure function of its key and every use
+    of the plan agrees on it.  Each bucket numbers its own rows; a per-bucket
+    count (one small row per bucket) gives the offsets.  ``key`` must be
+    unique and not NULL.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    n = buckets or df.sparkSession.sparkContext.defaultParallelism
+    bounds = order_buckets(df, key, n)
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + (F.col(key) > F.lit(b)).cast("int")
+    keyed = df.withColumn("_bucket", bucket)
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)),
-    ).select("_pid", "_offset")
-    return (local.join(F.broadcast(offsets), "_pid")
+    ).select("_bucket", "_offset")
+    return (local.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_pid", "_local", "_offset"))
+            .drop("_bucket", "_local", "_offset"))

@@ -162,7 +162,7 @@ def weighted_destination_score(places, weather, exchange, fare, as_of: datetime
 
 def place_positions(places: DataFrame) -> DataFrame:
     """1..n positions of places by ``placeId``, numbered without a single-task window."""
-    return number_rows_distributed(places.select("placeId"), ["placeId"])
+    return number_rows_distributed(places.select("placeId"), "placeId")
 
 
 def place_sequence_ids(places: DataFrame, as_of: datetime = DEFAULT_AS_OF,
