@@ -11,14 +11,17 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 RATE_DECIMAL = "decimal(24,8)"
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_outer(col: Column) -> Column:
     """Remove outer white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def number_text(col: Column) -> Column:
     """Rate text without thousands commas and outer white space."""
-    return strip_outer(F.regexp_replace(col, ",", ""))
+    return strip_outer(F.replace(col, F.lit(","), F.lit("")))
 
 
 def parse_number(col: Column, to: str = "double") -> Column:
