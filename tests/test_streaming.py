@@ -85,3 +85,19 @@ def test_stream_climate_upsert(spark, sf001, scratch):
                        lambda s, w: streams.stream_climate_upsert(spark, s, w))
     want = jobs.upsert_climate_summary(read_table(spark, sf001, "raw_climate_summary"))
     assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_stream_fare_summary_fails_on_small_newest_call(spark, sf001, scratch):
+    import pytest
+    from tripcast.operators.guards import NotEnoughRows
+    quotes = read_table(spark, sf001, "raw_flight_quotes")
+    newest = flights.newest_call(quotes).first()["apiCallId"]
+    # Keep only five rows of the newest call, so it arrives incomplete.
+    cut = quotes.where(F.col("apiCallId") != newest).unionByName(
+        quotes.where(F.col("apiCallId") == newest).orderBy("rawFlightQuotesId").limit(5))
+    source = os.path.join(scratch, "source")
+    cut.repartition(2).write.parquet(source)
+    with pytest.raises(NotEnoughRows):
+        streams.stream_flight_fare_summary(spark, source, os.path.join(scratch, "work"))
+    with pytest.raises(NotEnoughRows):
+        flights.flight_fare_summary(spark.read.parquet(source))

@@ -89,25 +89,41 @@ def landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
 
 # --- flight calls: per-call stats kept current ------------------------------------
 
+def touched_calls(batch: DataFrame) -> list[str]:
+    """Call ids present in a micro-batch (a batch spans few calls)."""
+    return [r[0] for r in batch.select("apiCallId").distinct().collect()]
+
+
+def landed_calls(spark: SparkSession, landing: str, calls: list[str]) -> DataFrame:
+    """Landed quotes of ``calls``; the ``IN`` filter reaches the parquet scan, and
+    landed files are sorted by call, so row groups of other calls are skipped."""
+    return landed(spark, landing, "raw_flight_quotes").where(F.col("apiCallId").isin(calls))
+
+
+def replace_keys(spark: SparkSession, table: str, fresh: DataFrame, key: str, keys: list[str]) -> None:
+    """Publish ``table`` with the rows of ``keys`` replaced by ``fresh``."""
+    if store.exists(spark, table):
+        kept = _read(spark, table).where(~F.col(key).isin(keys))
+        fresh = kept.unionByName(fresh)
+    store.publish(fresh, table)
+
+
 def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str | None = None,
                         trigger_interval: str | None = None) -> DataFrame:
     """Per-call quote counts kept current as quotes arrive.
 
-    Each batch lands in its own folder; the calls it touches are recomputed
-    from their landed rows (copies of a quote collapse even when they arrive
-    far apart) and replace those calls' rows in the stats table.
+    Each batch lands in its own folder; only the calls it touches are
+    recomputed, from their landed rows (copies of a quote collapse even when
+    they arrive far apart), and they replace those calls' rows in the stats table.
     """
     landing, stats = f"{work}/flight_landing", f"{work}/flight_call_stats"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         land(batch, batch_id, landing, ["apiCallId"])
-        touched = batch.select("apiCallId").distinct()
-        fresh = flights.flight_call_stats(
-            landed(spark, landing, "raw_flight_quotes").join(touched, "apiCallId", "left_semi"))
-        if store.exists(spark, stats):
-            kept = _read(spark, stats).join(touched, "apiCallId", "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.publish(fresh, stats)
+        calls = touched_calls(batch)
+        if calls:
+            fresh = flights.flight_call_stats(landed_calls(spark, landing, calls))
+            replace_keys(spark, stats, fresh, "apiCallId", calls)
 
     run_until_caught_up(
         table_stream(spark, source, "raw_flight_quotes", glob).writeStream.foreachBatch(update)
@@ -115,34 +131,52 @@ def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str |
     return _read(spark, stats)
 
 
+def newest_from_call_sizes(sizes: DataFrame):
+    """(apiCallId, rows) of the newest call from per-call (rows, lastWrite)."""
+    best = sizes.where(F.col("lastWrite").isNotNull()).agg(
+        F.max(F.struct("lastWrite", "apiCallId", "rows")).alias("b")).first()["b"]
+    return best
+
+
 def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
-                               glob: str | None = None, trigger_interval: str | None = None) -> DataFrame:
+                               glob: str | None = None, trigger_interval: str | None = None,
+                               minimum: int = flights.MIN_BATCH_ROWS) -> DataFrame:
     """The fare summary of the newest usable call, recomputed as calls arrive.
 
-    After each batch the newest call is chosen over everything landed so far;
-    when it changes and passes the size guard its summary replaces the current
-    one and is appended to a per-call snapshot log.  The returned frame is the
-    summary over all landed quotes, which fails like the batch job when the
-    newest call is too small.
+    A small table keeps every call's stored row count and newest write time,
+    updated for the calls each batch touches; the newest call comes from it.
+    When that call passes the size guard its summary, computed from its
+    landed rows only, replaces the current summary and is appended to a
+    per-call log.  The returned frame is the current summary; it fails like
+    the batch job when the newest call is too small.
     """
-    landing, current, log_table = f"{work}/fare_landing", f"{work}/fare_current", f"{work}/fare_by_call"
+    landing, sizes = f"{work}/fare_landing", f"{work}/fare_call_sizes"
+    current, log_table = f"{work}/fare_current", f"{work}/fare_by_call"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         land(batch, batch_id, landing, ["apiCallId"])
-        quotes = landed(spark, landing, "raw_flight_quotes")
-        try:
-            summary = flights.flight_fare_summary(quotes, as_of)
-        except NotEnoughRows as err:
-            log.warning("batch %d: %s", batch_id, err)
+        calls = touched_calls(batch)
+        if not calls:
             return
-        call = flights.newest_call(quotes).select("apiCallId").scalar()
+        fresh = landed_calls(spark, landing, calls).groupBy("apiCallId").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("lastWrite"))
+        replace_keys(spark, sizes, fresh, "apiCallId", calls)
+        newest = newest_from_call_sizes(_read(spark, sizes))
+        if newest is None or newest["rows"] < minimum:
+            log.warning("batch %d: newest call %s is too small", batch_id, newest)
+            return
+        summary = flights.flight_fare_summary(landed_calls(spark, landing, [newest["apiCallId"]]), as_of, minimum)
         store.publish(summary, current)
-        store.publish(summary.withColumn("apiCallId", call), f"{log_table}/batch_id={batch_id}")
+        store.publish(summary.withColumn("apiCallId", F.lit(newest["apiCallId"])),
+                      f"{log_table}/batch_id={batch_id}")
 
     run_until_caught_up(
         table_stream(spark, source, "raw_flight_quotes", glob).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/fare_summary"), "fare_summary", trigger_interval)
-    return flights.flight_fare_summary(landed(spark, landing, "raw_flight_quotes"), as_of)
+    newest = newest_from_call_sizes(_read(spark, sizes)) if store.exists(spark, sizes) else None
+    if newest is None or newest["rows"] < minimum:
+        raise NotEnoughRows(f"newest API call {newest} has under {minimum} rows")
+    return _read(spark, current)
 
 
 # --- exchange summary: a bounded window of newest quotes per currency ---------------
