@@ -245,17 +245,28 @@ MIRROR_LAYOUT = {
 }
 
 
-def mirror_source_tables(tables: Tables, lake: str) -> DataFrame:
-    """Copy the source tables into the lake, partitioned and sorted for parallel, pruned reads.
-
-    Each copy replaces the previous one atomically; the report lists rows copied per table.
-    """
+def mirror_tables(read, lake: str, spark: SparkSession) -> DataFrame:
+    """Copy each source table (``read(name)``) into the lake, partitioned and sorted
+    for parallel, pruned reads; each copy replaces the previous one atomically.
+    Returns rows copied per table."""
     report = []
     for name, (parts, order) in MIRROR_LAYOUT.items():
-        df = tables[name]
+        df = read(name)
         # Range partitioning keeps each partition value in few files without
         # sending a hot value (one large call) to a single task.
         df = df.repartitionByRange(*parts, *order) if parts else df.sortWithinPartitions(*order)
         rows = store.publish(df, table_path(lake, name), parts or None)
         report.append((name, rows))
-    return tables.spark.createDataFrame(report, "table string, rows bigint")
+    return spark.createDataFrame(report, "table string, rows bigint")
+
+
+def mirror_source_tables(tables: Tables, lake: str) -> DataFrame:
+    """Mirror tables readable through ``tables`` (for example another lake folder)."""
+    return mirror_tables(tables.__getitem__, lake, tables.spark)
+
+
+def mirror_operational_db(spark: SparkSession, url: str, lake: str, options: dict[str, str] | None = None,
+                          num_partitions: int = 64) -> DataFrame:
+    """Mirror the operational database's source tables over parallel JDBC reads."""
+    from tripcast.sources.jdbc import read_operational
+    return mirror_tables(lambda name: read_operational(spark, url, name, options, num_partitions), lake, spark)
