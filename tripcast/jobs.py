@@ -9,6 +9,7 @@ replacements go through :func:`tripcast.sources.store.publish`.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
@@ -69,12 +70,16 @@ def append_run_snapshots(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS
     """
     spark = tables.spark
     summaries = run_summaries(tables, as_of)
-    report = []
-    for name in SNAPSHOT_TABLES:
+
+    def append(name: str) -> tuple[str, int, int]:
         target = table_path(lake, name)
         appended = append_once(summaries[name], target, name, as_of)
-        report.append((name, appended, _total(spark, target, name)))
         log.info("%s: appended %d rows", name, appended)
+        return name, appended, _total(spark, target, name)
+
+    # The three tables are independent: their jobs run concurrently on the cluster.
+    with ThreadPoolExecutor(max_workers=len(SNAPSHOT_TABLES)) as pool:
+        report = list(pool.map(append, SNAPSHOT_TABLES))
     return spark.createDataFrame(report, "table string, appended bigint, total bigint")
 
 

@@ -39,11 +39,23 @@ SUMMARY_COLUMNS = ["flightPriceId", "airportId", "flightPriceTitle", "flightPric
                    "flightTodayMinimum", "flightTodayAverage", "score", "created", "dateToShow"]
 
 
+def call_sizes(quotes: DataFrame) -> DataFrame:
+    """One row per call: stored rows (copies included) and newest non-NULL write time."""
+    return quotes.groupBy("apiCallId").agg(F.count(F.lit(1)).alias("rows"),
+                                           F.max("writeDate").alias("lastWrite"))
+
+
 def newest_call(quotes: DataFrame) -> DataFrame:
-    """One row: the newest write time ``W`` and the greatest call id written at ``W``."""
-    newest = (quotes.where(F.col("writeDate").isNotNull())
-              .agg(F.max(F.struct("writeDate", "apiCallId")).alias("m")))
-    return newest.select(F.col("m.apiCallId").alias("apiCallId"), F.col("m.writeDate").alias("W"))
+    """One row: the newest write time ``W``, the greatest call id written at ``W`` and its row count.
+
+    A call has a row written at ``W`` exactly when its own newest write is
+    ``W``, so the choice is made over one row per call (a hash aggregate that
+    combines map-side) instead of comparing structs on every quote.
+    """
+    best = (call_sizes(quotes).where(F.col("lastWrite").isNotNull())
+            .agg(F.max(F.struct("lastWrite", "apiCallId", "rows")).alias("m")))
+    return best.where(F.col("m").isNotNull()).select(
+        F.col("m.apiCallId").alias("apiCallId"), F.col("m.lastWrite").alias("W"), F.col("m.rows").alias("rows"))
 
 
 def latest_flight_call(quotes: DataFrame) -> DataFrame:
@@ -58,8 +70,7 @@ def latest_flight_call(quotes: DataFrame) -> DataFrame:
 
 def newest_batch_stats(quotes: DataFrame) -> DataFrame:
     """One row: the newest call's id, its stored row count and its newest write time."""
-    return (latest_flight_call(quotes).groupBy("apiCallId")
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("newestWrite")))
+    return newest_call(quotes).select("apiCallId", "rows", F.col("W").alias("newestWrite"))
 
 
 def checked_batch(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS):
@@ -193,9 +204,8 @@ def flight_fare_summary(quotes: DataFrame, as_of: datetime = DEFAULT_AS_OF,
 
 def usable_calls(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
     """Calls with at least ``minimum`` stored rows and a write time, with ``rows``."""
-    return (quotes.groupBy("apiCallId")
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("lastWrite"))
-            .withColumn("usable", (F.col("rows") >= minimum) & F.col("lastWrite").isNotNull()))
+    return call_sizes(quotes).withColumn(
+        "usable", (F.col("rows") >= minimum) & F.col("lastWrite").isNotNull())
 
 
 def fare_summary_per_call(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
