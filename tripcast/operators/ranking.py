@@ -49,21 +49,20 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     return df.withColumn(name, F.row_number().over(w))
 
 
-def order_buckets(df: DataFrame, key: str, buckets: int, per_bucket: int = 64,
-                  seed: int = 17) -> list:
-    """``buckets - 1`` boundary values of ``key`` from a bounded sample (about
-    ``per_bucket`` keys per bucket), so buckets hold similar numbers of rows."""
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, buckets * per_bucket / total)
+def order_buckets(df: DataFrame, key: str, buckets: int, per_bucket: int = 64) -> list:
+    """``buckets - 1`` boundary values of ``key`` from a bounded sample of about
+    ``per_bucket`` keys per bucket, so buckets hold similar numbers of rows.
+
+    The sample is the keys with the smallest hashes: deterministic, taken in
+    one job where each task keeps its own smallest and only those are merged.
+    """
+    size = buckets * per_bucket
     sample = sorted(r[0] for r in df.select(key).where(F.col(key).isNotNull())
-                    .sample(False, fraction, seed).collect())
+                    .orderBy(F.xxhash64(key), key).limit(size).collect())
     if not sample:
         return []
     step = len(sample) / buckets
-    bounds = sorted({sample[int(step * i)] for i in range(1, buckets) if int(step * i) < len(sample)})
-    return bounds
+    return sorted({sample[int(step * i)] for i in range(1, buckets) if int(step * i) < len(sample)})
 
 
 def number_rows_distributed(df: DataFrame, key: str, name: str = "position",
