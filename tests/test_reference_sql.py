@@ -32,7 +32,7 @@ KEYS = {
     "recent_rows_per_currency": ["currencyUnit", "rn"], "parse_rate_text": ["rawExchangeId"],
     "climate_rows_since_cutoff": ["rawWeatherGlobalSummaryId"], "outbound_window_quotes": ["rawFlightQuotesId"],
     "flight_batch_guard": None, "place_lookup_scores": ["placeId"], "weighted_destination_score": ["placeId"],
-    "compact_snapshots": ["weatherId"],
+    "compact_snapshots": ["weatherId"], "declared_schema_report": ["table"],
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
 
