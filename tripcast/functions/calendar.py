@@ -23,8 +23,13 @@ def run_stamp(as_of: datetime) -> str:
 
 
 def ts_literal(value: datetime) -> Column:
-    """A TIMESTAMP_NTZ literal for a naive datetime."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal for a naive datetime, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def day_start(ts: Column) -> Column:
+    """Midnight of a naive timestamp, as a naive timestamp (no time zone involved)."""
+    return F.to_date(ts).cast("timestamp_ntz")
 
 
 def sequence_id(prefix: str, position: Column, as_of: datetime | Column) -> Column:
@@ -41,7 +46,7 @@ def stamp_run(as_of: datetime | Column) -> dict[str, Column]:
     if isinstance(as_of, datetime):
         return {"created": ts_literal(as_of), "dateToShow": ts_literal(midnight(as_of))}
     return {"created": as_of.cast("timestamp_ntz"),
-            "dateToShow": F.date_trunc("day", as_of).cast("timestamp_ntz")}
+            "dateToShow": day_start(as_of)}
 
 
 def days(n: int) -> timedelta:

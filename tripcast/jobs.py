@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
+from tripcast.functions.calendar import ts_literal
 from tripcast.plans import climate, destination, exchange, flights, quality
 from tripcast.operators.ranking import latest_per_key
 from tripcast.sources import store
@@ -102,7 +103,7 @@ def daily_destination_refresh(tables: Tables, lake: str, as_of: datetime = DEFAU
         log.info("%s: appended %d, total %d", row.table, row.appended, row.total)
     log.info("%s: appended %d", DESTINATION_TABLE, appended)
     out = spark.read.schema(DESTINATION_SCHEMA).parquet(store.resolve(spark, target))
-    return out.where(F.col("created") == F.lit(as_of).cast("timestamp_ntz"))
+    return out.where(F.col("created") == ts_literal(as_of))
 
 
 def refresh_stored_weather(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS_OF) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
-from tripcast.functions.calendar import sequence_id, stamp_run, ts_literal
+from tripcast.functions.calendar import day_start, sequence_id, stamp_run, ts_literal
 from tripcast.functions.numbers import nan_to_null
 from tripcast.functions.sentences import FARE_TEMPLATE
 from tripcast.operators.guards import NotEnoughRows
@@ -99,9 +99,9 @@ def with_call_times(batch: DataFrame, as_of: datetime | None) -> DataFrame:
 
 
 def _outbound_filter() -> Column:
-    today = F.date_trunc("day", F.col("_as_of")).cast("timestamp_ntz")
+    today = F.to_date(F.col("_as_of"))
     return (~F.col("queryDestinationPlace").eqNullSafe(F.lit(HOME_AIRPORT))
-            & (F.col("writeDate") > F.date_trunc("day", F.col("_W")).cast("timestamp_ntz"))
+            & (F.col("writeDate") > day_start(F.col("_W")))
             & (F.col("quoteFirstDepartureDate") > F.date_add(today, WINDOW_START_DAYS).cast("timestamp_ntz"))
             & (F.col("quoteFirstDepartureDate") < F.date_add(today, WINDOW_END_DAYS).cast("timestamp_ntz")))
 

@@ -99,4 +99,5 @@ def has_run(spark: SparkSession, table: str, schema, created: datetime) -> bool:
     if not exists(spark, table):
         return False
     stored = spark.read.schema(schema).parquet(resolve(spark, table))
-    return stored.where(F.col("created") == F.lit(created).cast("timestamp_ntz")).limit(1).count() > 0
+    from tripcast.functions.calendar import ts_literal
+    return stored.where(F.col("created") == ts_literal(created)).limit(1).count() > 0
