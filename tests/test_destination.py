@@ -58,3 +58,18 @@ def test_place_ids_gap_free(spark):
         F.min("n"), F.max("n"), F.count_distinct("n")).first()
     assert tuple(got) == (1, 12345, 12345)
     assert ids.where("placeId = 'p012344'").first().id == "placeMainDesc_12345_20240130120000"
+
+
+def test_rank_daily_orders_each_day(snaps):
+    places, weather, exchange, fare = snaps
+    ranked = dest.destination_rank_daily(places, weather, exchange, fare, date(2024, 1, 27), date(2024, 1, 29))
+    rows = ranked.collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.day, []).append(r)
+    for day, rs in by_day.items():
+        expected = sorted(rs, key=lambda r: (-r.score, r.placeId))
+        assert [r.rank for r in expected] == list(range(1, len(rs) + 1))
+        for r in rs:
+            prev = [p for p in by_day.get(date.fromordinal(day.toordinal() - 1), []) if p.placeId == r.placeId]
+            assert r.previousRank == (prev[0].rank if prev else None)

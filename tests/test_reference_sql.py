@@ -33,6 +33,7 @@ KEYS = {
     "climate_rows_since_cutoff": ["rawWeatherGlobalSummaryId"], "outbound_window_quotes": ["rawFlightQuotesId"],
     "flight_batch_guard": None, "place_lookup_scores": ["placeId"], "weighted_destination_score": ["placeId"],
     "compact_snapshots": ["weatherId"], "declared_schema_report": ["table"],
+    "exchange_rate_daily": ["currencyUnit", "day"],
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
 

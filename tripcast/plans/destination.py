@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
@@ -240,3 +240,16 @@ def stale_snapshot_keys(weather: DataFrame, exchange: DataFrame, fare: DataFrame
                     F.expr(f"timestampdiff(DAY, newest, TIMESTAMP_NTZ '{as_of:%Y-%m-%d %H:%M:%S}')")
                     .cast("int").alias("ageDays")))
 
+
+
+def destination_rank_daily(places, weather, exchange, fare, first: date = date(2023, 12, 1),
+                           last: date = date(2024, 1, 30)) -> DataFrame:
+    """Destinations ranked by blended score for each display day, best first (ties by
+    placeId), with the previous day's rank and the movement since then."""
+    history = destination_score_history(places, weather, exchange, fare, first, last)
+    ranked = history.withColumn("rank", F.row_number().over(
+        Window.partitionBy("day").orderBy(F.col("score").desc(), F.col("placeId"))).cast("int"))
+    prev = ranked.select(F.date_add("day", 1).alias("day"), "placeId", F.col("rank").alias("previousRank"))
+    return (ranked.join(prev, ["day", "placeId"], "left")
+            .select("day", "placeId", "score", "rank", "previousRank",
+                    (F.col("previousRank") - F.col("rank")).alias("movement")))

@@ -290,3 +290,17 @@ RATE_TEXT_COLUMNS = ["basicRate", "transferBuying", "transferSelling", "bookRate
 def parse_rate_text(raw: DataFrame) -> DataFrame:
     """Every rate text column as a double; unparseable text becomes NULL, never an error."""
     return raw.select("rawExchangeId", *[parse_number(F.col(c)).alias(c) for c in RATE_TEXT_COLUMNS])
+
+
+def exchange_rate_daily(raw: DataFrame) -> DataFrame:
+    """Per currency and rate day: the closing rate (newest quote of the day), the day's
+    low and high parsed rate and the number of quotes, for rate charts.
+
+    One aggregate keyed by (unit, day) that combines map-side, so a hot
+    currency is spread over its days and over the map tasks.
+    """
+    rated = rated_quotes(raw).where(F.col("rateDate").isNotNull())
+    return rated.groupBy("currencyUnit", F.to_date("rateDate").alias("day")).agg(
+        F.max_by("rate", F.struct("rateDate", "rawExchangeId")).alias("closeRate"),
+        F.min("rate").alias("lowRate"), F.max("rate").alias("highRate"),
+        F.count(F.lit(1)).alias("quotes"))

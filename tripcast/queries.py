@@ -309,3 +309,13 @@ def stream_flight_fare_summary(spark: SparkSession, root: str) -> DataFrame:
 def stream_climate_upsert(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_climate_upsert(spark, root, _stream_work(spark, "climate_upsert"),
                                          glob="raw_climate_summary.parquet")
+
+
+# --- further queries -----------------------------------------------------------------
+
+def exchange_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    return exchange.exchange_rate_daily(_t(spark, root)["raw_exchange"])
+
+
+def destination_rank_daily(spark: SparkSession, root: str) -> DataFrame:
+    return destination.destination_rank_daily(*_snapshots(spark, root))
