@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: naive timestamps read as written, adaptive execution
@@ -27,10 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that keep state (streams, staged writes, resumable backfills) write
-    under it.  It must be shared storage on a cluster, so it is never invented
-    here: a session without it is an error.
+    under it.  On a cluster it must be shared storage, so it is never invented
+    there: a cluster session without it is an error.  A local-mode session
+    runs on one machine, whose own folders are shared by every task; there a
+    missing setting gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripcast-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
