@@ -90,3 +90,21 @@ def test_backfill_resumes(spark, sf001, scratch):
     cut = tables["raw_exchange"].where(F.col("writeDate") <= F.lit(datetime(2024, 1, 22, 12)).cast("timestamp_ntz"))
     want = exchange.exchange_summary(cut, datetime(2024, 1, 22, 12))
     assert sorted(stored.select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_conform_all_counts(spark, odd, scratch):
+    counts = jobs.conform_all(Tables(spark, odd), scratch)
+    raw = read_table(spark, odd, "raw_exchange")
+    assert sum(counts["raw_exchange"].values()) == raw.count()
+    typed = spark.read.parquet(store.resolve(spark, table_path(scratch, "raw_exchange_typed")))
+    assert typed.count() == counts["raw_exchange"]["valid"]
+    assert set(counts["raw_flight_quotes"]) <= {"valid", "missing_write", "missing_airport",
+                                                "missing_departure", "missing_price", "bad_price"}
+
+
+def test_climate_merge_counts(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "raw_climate_summary")
+    curated = os.path.join(scratch, "curated")
+    first = jobs.merge_climate(raw, curated)
+    assert first == {"inserted": jobs.upsert_climate_summary(raw).count(), "replaced": 0}
+    assert jobs.merge_climate(raw, curated) == {"inserted": 0, "replaced": 0}

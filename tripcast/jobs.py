@@ -12,7 +12,6 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,14 +126,18 @@ def compact_stored_table(spark: SparkSession, lake: str, name: str) -> int:
 
 def store_conformed(conformed: DataFrame, valid: str, quarantine: str, reason: str = "reason",
                     partition_by: list[str] | None = None) -> dict[str, int]:
-    """Write usable rows to ``valid`` and rejected rows to ``quarantine``; return counts per reason."""
-    conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.publish(conformed.where(F.col(reason).isNull()).drop(reason), valid, partition_by)
-        store.publish(conformed.where(F.col(reason).isNotNull()), quarantine)
-        counts = {(r[0] or "valid"): r[1] for r in conformed.groupBy(reason).count().collect()}
-    finally:
-        conformed.unpersist()
+    """Write usable rows to ``valid`` and rejected rows to ``quarantine``; return counts per reason.
+
+    Two passes over the input instead of caching it: at scale a re-scan is
+    cheaper than holding the whole conformed input.  Per-reason counts come
+    from the quarantine table, which holds only rejected rows.
+    """
+    spark = conformed.sparkSession
+    counts = {"valid": store.publish(conformed.where(F.col(reason).isNull()).drop(reason), valid,
+                                     partition_by)}
+    store.publish(conformed.where(F.col(reason).isNotNull()), quarantine)
+    rejected = spark.read.parquet(store.resolve(spark, quarantine)).groupBy(reason).count().collect()
+    counts.update({r[0]: r[1] for r in rejected})
     return counts
 
 
@@ -173,23 +176,23 @@ def upsert_climate_summary(rows: DataFrame) -> DataFrame:
 
 
 def merge_climate(batch: DataFrame, curated: str) -> dict[str, int]:
-    """Merge a batch of raw rows into the curated table; returns inserted and replaced key counts."""
+    """Merge a batch of raw rows into the curated table; returns inserted and replaced key counts.
+
+    The merged table is published as a new version; the counts compare it with
+    the previous version, which stays on storage, so nothing is cached.
+    """
     spark = batch.sparkSession
     incoming = upsert_climate_summary(batch)
-    if store.exists(spark, curated):
-        old = spark.read.parquet(store.resolve(spark, curated)).select(*CURATED_CLIMATE_COLUMNS)
-    else:
-        old = incoming.limit(0)
-    merged = upsert_climate_summary(old.unionByName(incoming)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        before = old.select(*CLIMATE_KEY, F.col("rawWeatherGlobalSummaryId").alias("_old"))
-        diff = merged.join(before, CLIMATE_KEY, "left").agg(
-            F.count_if(F.col("_old").isNull()).alias("inserted"),
-            F.count_if(F.col("_old").isNotNull()
-                       & (F.col("_old") != F.col("rawWeatherGlobalSummaryId"))).alias("replaced")).first()
-        store.publish(merged, curated)
-    finally:
-        merged.unpersist()
+    previous = store.resolve(spark, curated) if store.exists(spark, curated) else None
+    old = (spark.read.parquet(previous).select(*CURATED_CLIMATE_COLUMNS) if previous
+           else incoming.limit(0))
+    store.publish(upsert_climate_summary(old.unionByName(incoming)), curated)
+    merged = spark.read.parquet(store.resolve(spark, curated))
+    before = old.select(*CLIMATE_KEY, F.col("rawWeatherGlobalSummaryId").alias("_old"))
+    diff = merged.join(before, CLIMATE_KEY, "left").agg(
+        F.count_if(F.col("_old").isNull()).alias("inserted"),
+        F.count_if(F.col("_old").isNotNull()
+                   & (F.col("_old") != F.col("rawWeatherGlobalSummaryId"))).alias("replaced")).first()
     return {"inserted": diff["inserted"], "replaced": diff["replaced"]}
 
 
