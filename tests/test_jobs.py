@@ -1,13 +1,12 @@
 import os
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tripcast import jobs
-from tripcast.plans import climate, destination, exchange
+from tripcast.plans import destination, exchange
 from tripcast.sources import store
-from tripcast.sources.tables import SCHEMAS, Tables, read_table, table_path
+from tripcast.sources.tables import Tables, read_table, table_path
 
 AS_OF = datetime(2024, 1, 30, 12)
 

@@ -4,7 +4,6 @@ import math
 import os
 from datetime import datetime
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
