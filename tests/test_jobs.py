@@ -4,7 +4,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tripcast import jobs
-from tripcast.plans import destination, exchange
+from tripcast.plans import destination, exchange, flights
 from tripcast.sources import store
 from tripcast.sources.tables import Tables, read_table, table_path
 
@@ -107,3 +107,13 @@ def test_climate_merge_counts(spark, sf001, scratch):
     first = jobs.merge_climate(raw, curated)
     assert first == {"inserted": jobs.upsert_climate_summary(raw).count(), "replaced": 0}
     assert jobs.merge_climate(raw, curated) == {"inserted": 0, "replaced": 0}
+
+
+def test_single_summary_appends(spark, sf001, scratch):
+    seed_lake(spark, sf001, scratch)
+    tables = jobs.lake_tables(spark, sf001, scratch)
+    n = jobs.append_summary(tables, scratch, "fare_snapshots", AS_OF)
+    assert n == flights.flight_fare_summary(read_table(spark, sf001, "raw_flight_quotes"), AS_OF).count()
+    assert jobs.append_summary(tables, scratch, "fare_snapshots", AS_OF) == 0
+    assert jobs.append_destination_scores(tables, scratch, AS_OF) == read_table(spark, sf001, "place_static").count()
+    assert jobs.append_destination_scores(tables, scratch, AS_OF) == 0

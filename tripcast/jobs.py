@@ -62,6 +62,34 @@ def _total(spark: SparkSession, table: str, name: str) -> int:
     return spark.read.schema(schema).parquet(store.resolve(spark, table)).count()
 
 
+def append_summary(tables: Tables, lake: str, name: str, as_of: datetime = DEFAULT_AS_OF) -> int:
+    """Append one run's summary to snapshot table ``name`` in the lake; returns the appended rows.
+
+    ``name`` is ``exchange_snapshots``, ``fare_snapshots`` or ``weather_snapshots``.
+    Guards (fare batch size, home reading) run before the write; a table that
+    already holds this run is left unchanged and 0 is returned.
+    """
+    builders = {
+        "exchange_snapshots": lambda: exchange.exchange_summary(tables["raw_exchange"], as_of),
+        "fare_snapshots": lambda: flights.flight_fare_summary(tables["raw_flight_quotes"], as_of),
+        "weather_snapshots": lambda: climate.climate_score(tables["raw_climate_summary"],
+                                                           tables["raw_seoul_weather"], as_of),
+    }
+    appended = append_once(builders[name](), table_path(lake, name), name, as_of)
+    log.info("%s: appended %d rows", name, appended)
+    return appended
+
+
+def append_destination_scores(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS_OF) -> int:
+    """Append destination scores computed from the lake's snapshots; returns the appended rows."""
+    stored = lake_tables(tables.spark, tables.root, lake)
+    scores = destination.destination_score(stored["place_static"], stored["weather_snapshots"],
+                                           stored["exchange_snapshots"], stored["fare_snapshots"], as_of)
+    appended = append_once(scores, table_path(lake, DESTINATION_TABLE), DESTINATION_TABLE, as_of)
+    log.info("%s: appended %d rows", DESTINATION_TABLE, appended)
+    return appended
+
+
 def append_run_snapshots(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append one run's exchange, fare and climate summaries exactly once.
 
@@ -93,15 +121,10 @@ def daily_destination_refresh(tables: Tables, lake: str, as_of: datetime = DEFAU
     """
     spark = tables.spark
     counts = append_run_snapshots(tables, lake, as_of)
-    stored = lake_tables(spark, tables.root, lake)
-    scores = destination.destination_score(stored["place_static"], stored["weather_snapshots"],
-                                           stored["exchange_snapshots"], stored["fare_snapshots"], as_of)
-    target = table_path(lake, DESTINATION_TABLE)
-    appended = append_once(scores, target, DESTINATION_TABLE, as_of)
     for row in counts.collect():
         log.info("%s: appended %d, total %d", row.table, row.appended, row.total)
-    log.info("%s: appended %d", DESTINATION_TABLE, appended)
-    out = spark.read.schema(DESTINATION_SCHEMA).parquet(store.resolve(spark, target))
+    append_destination_scores(tables, lake, as_of)
+    out = spark.read.schema(DESTINATION_SCHEMA).parquet(store.resolve(spark, table_path(lake, DESTINATION_TABLE)))
     return out.where(F.col("created") == ts_literal(as_of))
 
 
