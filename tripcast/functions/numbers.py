@@ -67,3 +67,14 @@ def mean_of_available(*cols: Column) -> Column:
 def truncate_int(col: Column) -> Column:
     """Truncate toward zero; NULL stays NULL."""
     return F.when(col.isNotNull(), F.when(col < 0, F.ceil(col)).otherwise(F.floor(col))).cast("int")
+
+
+# Fixed-point type for averaging measured values (up to six decimals).
+MEASURE_DECIMAL = "decimal(18,6)"
+
+
+def exact_mean(col: Column) -> Column:
+    """Mean of the non-NULL values, summed in fixed point so the result does not
+    depend on the order rows are added in (double sums do, in the last bits, and
+    a truncated score could flip).  Values keep up to six decimals."""
+    return F.avg(col.cast(MEASURE_DECIMAL)).cast("double")

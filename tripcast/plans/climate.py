@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
 from tripcast.functions.calendar import month_after, sequence_id, stamp_run, ts_literal
-from tripcast.functions.numbers import hinge_above, hinge_below, mean_of_available
+from tripcast.functions.numbers import exact_mean, hinge_above, hinge_below, mean_of_available
 from tripcast.functions.sentences import (
     COMFORT_BEST, COMFORT_BY_REASON, COMFORT_FINE, COMPARISON, WEATHER_LEAD, WEATHER_TITLE,
 )
@@ -80,13 +80,14 @@ def _region_rows(climate: DataFrame) -> DataFrame:
 def climatology(climate: DataFrame, measures: list[str] = SCORED_MEASURES) -> DataFrame:
     """Mean of each measure per (country, state, month) since the cutoff.
 
+    Means are exact (fixed-point sums), so scores do not depend on row order.
     Groups where every one of the 23 measures is NULL on every row are dropped.
     """
     any_measure = F.greatest(*[F.col(m).isNotNull() for m in CLIMATE_MEASURES])
     agg = _region_rows(climate).groupBy("country", "state", "month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(any_measure).alias("_any"),
-        *[F.avg(m).alias(m) for m in measures])
+        *[exact_mean(F.col(m)).alias(m) for m in measures])
     return agg.where("_any").drop("_any")
 
 
