@@ -73,7 +73,7 @@ def test_climate_merge_is_order_free(spark, sf001, scratch):
     jobs.merge_climate(b, two)
     jobs.merge_climate(a, two)
     jobs.merge_climate(a, two)
-    read = lambda p: sorted(spark.read.parquet(store.resolve(spark, p)).collect())
+    read = lambda p: sorted(jobs.read_curated_climate(spark, p).collect())
     assert read(one) == read(two) == sorted(jobs.upsert_climate_summary(raw).collect())
 
 

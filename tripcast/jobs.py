@@ -198,21 +198,39 @@ def upsert_climate_summary(rows: DataFrame) -> DataFrame:
     return winners.select(*CURATED_CLIMATE_COLUMNS)
 
 
+def climate_year(df: DataFrame):
+    """Partition value of a curated row: the year it describes.  A monthly load
+    touches one or two years, so a merge rewrites a small slice of the table."""
+    return F.date_format("measureDate", "yyyy")
+
+
+def read_curated_climate(spark: SparkSession, curated: str, years: list[str] | None = None) -> DataFrame:
+    """The curated climate table (or only some of its years)."""
+    paths = store.partition_paths(spark, curated, years)
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS["raw_climate_summary"]).select(*CURATED_CLIMATE_COLUMNS)
+    return spark.read.parquet(*paths).select(*CURATED_CLIMATE_COLUMNS)
+
+
 def merge_climate(batch: DataFrame, curated: str) -> dict[str, int]:
     """Merge a batch of raw rows into the curated table; returns inserted and replaced key counts.
 
-    The merged table is published as a new version; the counts compare it with
-    the previous version, which stays on storage, so nothing is cached.
+    Only the years the batch touches are read and rewritten, as one new
+    version whose year pointers are then swapped; other years keep their
+    data.  The previous versions stay on storage, so the counts compare the
+    new and old data of the touched years without caching anything.
     """
     spark = batch.sparkSession
     incoming = upsert_climate_summary(batch)
-    previous = store.resolve(spark, curated) if store.exists(spark, curated) else None
-    old = (spark.read.parquet(previous).select(*CURATED_CLIMATE_COLUMNS) if previous
-           else incoming.limit(0))
-    store.publish(upsert_climate_summary(old.unionByName(incoming)), curated)
-    merged = spark.read.parquet(store.resolve(spark, curated))
+    years = [r[0] for r in incoming.select(climate_year(incoming)).distinct().collect()]
+    if not years:
+        return {"inserted": 0, "replaced": 0}
+    old = read_curated_climate(spark, curated, years)
+    merged = upsert_climate_summary(old.unionByName(incoming)).withColumn("_year", climate_year(incoming))
+    store.publish_partitions(merged, curated, "_year")
+    new = read_curated_climate(spark, curated, years)
     before = old.select(*CLIMATE_KEY, F.col("rawWeatherGlobalSummaryId").alias("_old"))
-    diff = merged.join(before, CLIMATE_KEY, "left").agg(
+    diff = new.join(before, CLIMATE_KEY, "left").agg(
         F.count_if(F.col("_old").isNull()).alias("inserted"),
         F.count_if(F.col("_old").isNotNull()
                    & (F.col("_old") != F.col("rawWeatherGlobalSummaryId"))).alias("replaced")).first()

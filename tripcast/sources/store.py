@@ -37,6 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def resolve(spark: SparkSession, table: str) -> str:
     """The folder holding the current data of ``table``."""
+    version = _pointer_text(spark, table)
+    return f"{table.rstrip('/')}/{version}" if version else table
+
+
+def _pointer_text(spark: SparkSession, table: str) -> str | None:
     pointer = f"{table.rstrip('/')}/{POINTER}"
     if exists(spark, pointer):
         jvm = _jvm(spark)
@@ -46,8 +51,8 @@ def resolve(spark: SparkSession, table: str) -> str:
             version = reader.readLine().strip()
         finally:
             stream.close()
-        return f"{table.rstrip('/')}/{version}"
-    return table
+        return version
+    return None
 
 
 def _write_pointer(spark: SparkSession, table: str, version: str) -> None:
@@ -101,3 +106,49 @@ def has_run(spark: SparkSession, table: str, schema, created: datetime) -> bool:
     stored = spark.read.schema(schema).parquet(resolve(spark, table))
     from tripcast.functions.calendar import ts_literal
     return stored.where(F.col("created") == ts_literal(created)).limit(1).count() > 0
+
+
+# --- tables kept per partition ---------------------------------------------------------
+#
+# A partitioned table keeps one pointer per partition under ``<table>/_parts/<value>``.
+# A write stores the partitions it touches as one new version folder and then swaps
+# those partitions' pointers, so the work of an update follows what it touches, and
+# every partition is always either its old or its new version.
+
+PARTS = "_parts"
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs = _fs(spark, path)
+    p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def partition_paths(spark: SparkSession, table: str, values: list[str] | None = None) -> list[str]:
+    """Current data folders of the table's partitions (all, or only ``values``)."""
+    root = table.rstrip("/")
+    names = _list_dirs(spark, f"{root}/{PARTS}") if values is None else [str(v) for v in values]
+    paths = []
+    for name in names:
+        target = _pointer_text(spark, f"{root}/{PARTS}/{name}")
+        if target:
+            paths.append(f"{root}/{target}")
+    return paths
+
+
+def publish_partitions(df: DataFrame, table: str, column: str) -> int:
+    """Store ``df``'s partitions of ``column`` as a new version and point them at it.
+
+    Partitions absent from ``df`` keep their current data.  Returns rows written.
+    """
+    spark = df.sparkSession
+    root = table.rstrip("/")
+    version = f"v-{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows = counted_write(df, f"{root}/{version}", "overwrite", [column])
+    for part in _list_dirs(spark, f"{root}/{version}"):
+        if part.startswith(f"{column}="):
+            value = part[len(column) + 1:]
+            _write_pointer(spark, f"{root}/{PARTS}/{value}", f"{version}/{part}")
+    return rows

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
-from tripcast.jobs import merge_climate
+from tripcast.jobs import merge_climate, read_curated_climate
 from tripcast.operators.guards import NotEnoughRows
 from tripcast.operators.ranking import top_n_per_key
 from tripcast.plans import climate, exchange, flights, quality
@@ -279,4 +279,4 @@ def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str
     run_until_caught_up(
         table_stream(spark, source, "raw_climate_summary", glob).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/climate_upsert"), "climate_upsert", trigger_interval)
-    return _read(spark, curated)
+    return read_curated_climate(spark, curated)
