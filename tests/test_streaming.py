@@ -43,15 +43,16 @@ def test_stream_raw_exchange(spark, sf001, scratch):
 
 
 def test_stream_exchange_summary(spark, sf001, scratch):
+    # One file per micro-batch: the window table is merged many times.
     got = feed_and_run(spark, sf001, "raw_exchange", scratch,
-                       lambda s, w: streams.stream_exchange_summary(spark, s, w))
+                       lambda s, w: streams.stream_exchange_summary(spark, s, w, max_files=1))
     want = exchange.exchange_summary(read_table(spark, sf001, "raw_exchange"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_stream_flight_calls(spark, sf001, scratch):
     got = feed_and_run(spark, sf001, "raw_flight_quotes", scratch,
-                       lambda s, w: streams.stream_flight_calls(spark, s, w))
+                       lambda s, w: streams.stream_flight_calls(spark, s, w, max_files=2))
     want = flights.flight_call_stats(read_table(spark, sf001, "raw_flight_quotes"))
     assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
 

@@ -17,6 +17,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, inputs in the tens of TB):
+# many initial shuffle partitions that adaptive execution coalesces to ~256 MB each, input
+# splits of 256 MB, skewed partitions split above 5x the median, and small join sides
+# broadcast only when their runtime size is under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "tripcast", **conf: str) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``; the web UI stays off."""
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")

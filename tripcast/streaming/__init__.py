@@ -5,4 +5,6 @@ exactly where it left off, and each micro-batch writes idempotently (a
 replayed batch rewrites the same data).  ``run_until_caught_up`` processes
 everything that has arrived (``availableNow``) and stops, which is how a
 scheduler runs them; ``trigger_interval`` runs them continuously instead.
+``max_files`` bounds the files per micro-batch, so a backlog is worked off in
+batches of bounded size.
 """

@@ -59,13 +59,13 @@ VALID_EXCHANGE_COLUMNS = ["rawExchangeId", "unit", "currencyName", "rate", "rate
 
 
 def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None) -> DataFrame:
+                        trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
     """Type arriving exchange quotes; append valid rows and quarantined rows to two tables.
 
     The file sinks commit each micro-batch once through their metadata logs,
     so a restart neither loses nor repeats a row.  Returns the valid table.
     """
-    conformed = quality.conform_raw_exchange(table_stream(spark, source, "raw_exchange", glob))
+    conformed = quality.conform_raw_exchange(table_stream(spark, source, "raw_exchange", glob, max_files))
     valid = conformed.where(F.col("reason").isNull()).select(*VALID_EXCHANGE_COLUMNS)
     bad = conformed.where(F.col("reason").isNotNull())
     for df, part in ((valid, "typed"), (bad, "quarantine")):
@@ -109,7 +109,7 @@ def replace_keys(spark: SparkSession, table: str, fresh: DataFrame, key: str, ke
 
 
 def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None) -> DataFrame:
+                        trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-call quote counts kept current as quotes arrive.
 
     Each batch lands in its own folder; only the calls it touches are
@@ -126,7 +126,7 @@ def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str |
             replace_keys(spark, stats, fresh, "apiCallId", calls)
 
     run_until_caught_up(
-        table_stream(spark, source, "raw_flight_quotes", glob).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_flight_quotes", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/flight_calls"), "flight_calls", trigger_interval)
     return _read(spark, stats)
 
@@ -140,7 +140,7 @@ def newest_from_call_sizes(sizes: DataFrame):
 
 def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
                                glob: str | None = None, trigger_interval: str | None = None,
-                               minimum: int = flights.MIN_BATCH_ROWS) -> DataFrame:
+                               minimum: int = flights.MIN_BATCH_ROWS, max_files: int | None = None) -> DataFrame:
     """The fare summary of the newest usable call, recomputed as calls arrive.
 
     A small table keeps every call's stored row count and newest write time,
@@ -171,7 +171,7 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
                       f"{log_table}/batch_id={batch_id}")
 
     run_until_caught_up(
-        table_stream(spark, source, "raw_flight_quotes", glob).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_flight_quotes", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/fare_summary"), "fare_summary", trigger_interval)
     newest = newest_from_call_sizes(_read(spark, sizes)) if store.exists(spark, sizes) else None
     if newest is None or newest["rows"] < minimum:
@@ -182,7 +182,8 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
 # --- exchange summary: a bounded window of newest quotes per currency ---------------
 
 def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
-                            glob: str | None = None, trigger_interval: str | None = None) -> DataFrame:
+                            glob: str | None = None, trigger_interval: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Each currency's summary kept current as quotes arrive, late ones included.
 
     Only a currency's newest 500 quotes can affect its summary, so the state
@@ -201,7 +202,7 @@ def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of:
         store.publish(exchange.exchange_summary(_read(spark, window, "raw_exchange"), as_of), summary)
 
     run_until_caught_up(
-        table_stream(spark, source, "raw_exchange", glob).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_exchange", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/exchange_summary"), "exchange_summary",
         trigger_interval)
     return _read(spark, summary)
@@ -221,7 +222,7 @@ def best_reading(seoul: DataFrame) -> DataFrame:
 
 
 def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None) -> DataFrame:
+                        trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
     """The newest valid home reading, kept in the stream's state store across restarts."""
     current = f"{work}/seoul_current"
 
@@ -229,7 +230,7 @@ def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str |
         store.publish(best, current)
 
     run_until_caught_up(
-        best_reading(table_stream(spark, source, "raw_seoul_weather", glob)).writeStream
+        best_reading(table_stream(spark, source, "raw_seoul_weather", glob, max_files)).writeStream
         .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/seoul_latest"), "seoul_latest", trigger_interval)
     return _read(spark, current)
@@ -237,7 +238,7 @@ def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str |
 
 def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str, work: str,
                            as_of: datetime = DEFAULT_AS_OF, glob: str | None = None,
-                           trigger_interval: str | None = None) -> DataFrame:
+                           trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
     """Refresh the stored weather table whenever the chosen home reading changes.
 
     The table is replaced through a new version and a pointer swap, so it is
@@ -258,7 +259,7 @@ def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str,
         store.publish(best, applied)
 
     run_until_caught_up(
-        best_reading(table_stream(spark, source, "raw_seoul_weather", glob)).writeStream
+        best_reading(table_stream(spark, source, "raw_seoul_weather", glob, max_files)).writeStream
         .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/weather_refresh"), "weather_refresh",
         trigger_interval)
@@ -268,7 +269,7 @@ def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str,
 # --- climate upsert -----------------------------------------------------------------
 
 def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                          trigger_interval: str | None = None) -> DataFrame:
+                          trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
     """Merge each arriving batch of station-month rows into the curated climate table."""
     curated = f"{work}/climate_curated"
 
@@ -277,6 +278,6 @@ def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str
         log.info("batch %d: %s", batch_id, counts)
 
     run_until_caught_up(
-        table_stream(spark, source, "raw_climate_summary", glob).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_climate_summary", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/climate_upsert"), "climate_upsert", trigger_interval)
     return read_curated_climate(spark, curated)
