@@ -34,6 +34,10 @@ KEYS = {
     "flight_batch_guard": None, "place_lookup_scores": ["placeId"], "weighted_destination_score": ["placeId"],
     "compact_snapshots": ["weatherId"], "declared_schema_report": ["table"],
     "exchange_rate_daily": ["currencyUnit", "day"],
+    "weather_penalties": ["country", "state"], "bad_weather_reason": ["country", "state"],
+    "compare_to_seoul": ["country", "state"], "weather_sentence": ["country", "state"],
+    "climate_score_all_months": ["country", "state", "month"], "ingest_quality_report": ["source", "reason"],
+    "rate_momentum": ["currencyUnit"],
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
 
