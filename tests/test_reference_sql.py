@@ -37,7 +37,8 @@ KEYS = {
     "weather_penalties": ["country", "state"], "bad_weather_reason": ["country", "state"],
     "compare_to_seoul": ["country", "state"], "weather_sentence": ["country", "state"],
     "climate_score_all_months": ["country", "state", "month"], "ingest_quality_report": ["source", "reason"],
-    "rate_momentum": ["currencyUnit"],
+    "rate_momentum": ["currencyUnit"], "impute_weather_score": ["placeId"], "place_sequence_ids": ["placeId"],
+    "fare_summary_per_call": ["apiCallId", "airportId"],
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
 
