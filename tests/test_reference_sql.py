@@ -38,7 +38,8 @@ KEYS = {
     "compare_to_seoul": ["country", "state"], "weather_sentence": ["country", "state"],
     "climate_score_all_months": ["country", "state", "month"], "ingest_quality_report": ["source", "reason"],
     "rate_momentum": ["currencyUnit"], "impute_weather_score": ["placeId"], "place_sequence_ids": ["placeId"],
-    "fare_summary_per_call": ["apiCallId", "airportId"],
+    "fare_summary_per_call": ["apiCallId", "airportId"], "destination_score_history": ["day", "placeId"],
+    "exchange_backfill_daily": ["day", "currencyUnit"],
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
 
