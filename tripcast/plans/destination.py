@@ -183,13 +183,23 @@ def destination_score(places, weather, exchange, fare, as_of: datetime = DEFAULT
         "placeId", "score", *[v.alias(k) for k, v in stamp_run(as_of).items()])
 
 
-def _visible_days(snap: DataFrame, first: date, last: date) -> DataFrame:
-    """Repeat each snapshot row for every day whose noon is at or after its ``created``."""
+def _visible_days(snap: DataFrame, first: date, last: date, keys: Sequence[str],
+                  order: list[Column]) -> DataFrame:
+    """Repeat snapshot rows for every day whose noon is at or after their ``created``.
+
+    A row stored by the first day's noon that is not the newest of its key
+    then is beaten by that newest row on every later day, so only the newest
+    row per key as of the first day and the rows stored afterwards are
+    repeated: the work follows keys and new rows, not the whole history.
+    """
+    noon_first = ts_literal(datetime.combine(first, time(12)))
+    noon_last = ts_literal(datetime.combine(last, time(12)))
+    stored = snap.where(F.col("created") <= noon_last)
+    base = latest_per_key(stored.where(F.col("created") <= noon_first), keys, order)
+    candidates = base.unionByName(stored.where(F.col("created") > noon_first))
     start = F.greatest(F.lit(first), F.to_date(
         F.col("created") + F.expr("INTERVAL 12 HOURS") - F.expr("INTERVAL 1 MICROSECOND")))
-    noon_last = ts_literal(datetime.combine(last, time(12)))
-    return (snap.where(F.col("created") <= noon_last)
-            .withColumn("day", F.explode(F.sequence(start, F.lit(last)))))
+    return candidates.withColumn("day", F.explode(F.sequence(start, F.lit(last))))
 
 
 def destination_score_history(places, weather, exchange, fare, first: date = date(2023, 12, 1),
@@ -201,9 +211,14 @@ def destination_score_history(places, weather, exchange, fare, first: date = dat
     a weather score give no rows.
     """
     noon = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
-    w = latest_weather(_visible_days(weather, first, last), ["day"], month=next_month_of(noon))
-    e = latest_exchange(_visible_days(exchange, first, last), ["day"])
-    f = latest_fare(_visible_days(fare, first, last), ["day"])
+    coded = exchange.where(F.col("currencyUnit").isNotNull()).withColumn("code", currency_code(F.col("currencyUnit")))
+    w = latest_weather(_visible_days(weather.where(F.col("month").isNotNull()), first, last,
+                                     ["country", "state", "month"], _newest("created", "weatherId")),
+                       ["day"], month=next_month_of(noon))
+    e = latest_exchange(_visible_days(coded, first, last, ["code"], _newest("created", "exchangeId"))
+                        .drop("code"), ["day"])
+    f = latest_fare(_visible_days(fare.where(F.col("airportId").isNotNull()), first, last, ["airportId"],
+                                  _newest("created", "flightPriceId")), ["day"])
     place_days = place_keys(places).withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
     looked = lookup_scores(place_days, w, e, f, ["day"])
     scored = blend(impute(looked, ["day"]))
