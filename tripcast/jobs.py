@@ -156,8 +156,12 @@ def store_conformed(conformed: DataFrame, valid: str, quarantine: str, reason: s
     from the quarantine table, which holds only rejected rows.
     """
     spark = conformed.sparkSession
-    counts = {"valid": store.publish(conformed.where(F.col(reason).isNull()).drop(reason), valid,
-                                     partition_by)}
+    usable = conformed.where(F.col(reason).isNull()).drop(reason)
+    if partition_by:
+        # Range partitioning on (partition value, row hash) writes each partition
+        # value into few files while a large value still spreads over several tasks.
+        usable = usable.repartitionByRange(*partition_by, F.xxhash64(*usable.columns))
+    counts = {"valid": store.publish(usable, valid, partition_by)}
     store.publish(conformed.where(F.col(reason).isNotNull()), quarantine)
     rejected = spark.read.parquet(store.resolve(spark, quarantine)).groupBy(reason).count().collect()
     counts.update({r[0]: r[1] for r in rejected})
