@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast import jobs
 from tripcast.plans import climate, exchange, flights, quality
+from tripcast.sources import store
 from tripcast.sources.tables import read_table, table_path
 from tripcast.streaming import jobs as streams
 
@@ -102,3 +103,16 @@ def test_stream_fare_summary_fails_on_small_newest_call(spark, sf001, scratch):
         streams.stream_flight_fare_summary(spark, source, os.path.join(scratch, "work"))
     with pytest.raises(NotEnoughRows):
         flights.flight_fare_summary(spark.read.parquet(source))
+
+
+def test_continuous_mode_returns_running_query(spark, sf001, scratch):
+    source = os.path.join(scratch, "source")
+    read_table(spark, sf001, "raw_seoul_weather").repartition(2).write.parquet(source)
+    query = streams.stream_seoul_latest(spark, source, os.path.join(scratch, "work"), trigger_interval="1 second")
+    try:
+        query.processAllAvailable()
+        got = spark.read.parquet(store.resolve(spark, os.path.join(scratch, "work", "seoul_current")))
+        want = climate.seoul_current_temperature(read_table(spark, sf001, "raw_seoul_weather"))
+        assert got.collect() == want.collect()
+    finally:
+        query.stop()

@@ -124,7 +124,8 @@ def daily_destination_refresh(tables: Tables, lake: str, as_of: datetime = DEFAU
     for row in counts.collect():
         log.info("%s: appended %d, total %d", row.table, row.appended, row.total)
     append_destination_scores(tables, lake, as_of)
-    out = spark.read.schema(DESTINATION_SCHEMA).parquet(store.resolve(spark, table_path(lake, DESTINATION_TABLE)))
+    stored_scores = store.resolve(spark, table_path(lake, DESTINATION_TABLE))
+    out = spark.read.schema(DESTINATION_SCHEMA).parquet(stored_scores)
     return out.where(F.col("created") == ts_literal(as_of))
 
 

@@ -211,7 +211,8 @@ def destination_score_history(places, weather, exchange, fare, first: date = dat
     a weather score give no rows.
     """
     noon = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
-    coded = exchange.where(F.col("currencyUnit").isNotNull()).withColumn("code", currency_code(F.col("currencyUnit")))
+    coded = (exchange.where(F.col("currencyUnit").isNotNull())
+             .withColumn("code", currency_code(F.col("currencyUnit"))))
     w = latest_weather(_visible_days(weather.where(F.col("month").isNotNull()), first, last,
                                      ["country", "state", "month"], _newest("created", "weatherId")),
                        ["day"], month=next_month_of(noon))

@@ -11,6 +11,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
@@ -36,7 +37,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
 
 
 def run_until_caught_up(writer, name: str, trigger_interval: str | None = None):
-    """Start ``writer`` and, unless ``trigger_interval`` is given, wait until all arrived input is done."""
+    """Start ``writer`` and, unless ``trigger_interval`` is given, wait until all arrived input is done.
+
+    With ``trigger_interval`` the query keeps running and is returned; the
+    stream functions then return that handle instead of a result frame.
+    """
     if trigger_interval:
         return writer.queryName(name).trigger(processingTime=trigger_interval).start()
     query = writer.queryName(name).trigger(availableNow=True).start()
@@ -59,7 +64,8 @@ VALID_EXCHANGE_COLUMNS = ["rawExchangeId", "unit", "currencyName", "rate", "rate
 
 
 def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
+                        trigger_interval: str | None = None,
+                        max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Type arriving exchange quotes; append valid rows and quarantined rows to two tables.
 
     The file sinks commit each micro-batch once through their metadata logs,
@@ -68,11 +74,14 @@ def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str |
     conformed = quality.conform_raw_exchange(table_stream(spark, source, "raw_exchange", glob, max_files))
     valid = conformed.where(F.col("reason").isNull()).select(*VALID_EXCHANGE_COLUMNS)
     bad = conformed.where(F.col("reason").isNotNull())
+    started = []
     for df, part in ((valid, "typed"), (bad, "quarantine")):
-        run_until_caught_up(
+        started.append(run_until_caught_up(
             df.writeStream.format("parquet").option("path", f"{work}/exchange_{part}")
             .option("checkpointLocation", f"{work}/_checkpoints/exchange_{part}"),
-            f"raw_exchange_{part}", trigger_interval)
+            f"raw_exchange_{part}", trigger_interval))
+    if trigger_interval:
+        return started[0]
     return spark.read.parquet(f"{work}/exchange_typed")
 
 
@@ -109,7 +118,8 @@ def replace_keys(spark: SparkSession, table: str, fresh: DataFrame, key: str, ke
 
 
 def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
+                        trigger_interval: str | None = None,
+                        max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Per-call quote counts kept current as quotes arrive.
 
     Each batch lands in its own folder; only the calls it touches are
@@ -125,9 +135,11 @@ def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str |
             fresh = flights.flight_call_stats(landed_calls(spark, landing, calls))
             replace_keys(spark, stats, fresh, "apiCallId", calls)
 
-    run_until_caught_up(
+    query = run_until_caught_up(
         table_stream(spark, source, "raw_flight_quotes", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/flight_calls"), "flight_calls", trigger_interval)
+    if trigger_interval:
+        return query
     return _read(spark, stats)
 
 
@@ -140,7 +152,8 @@ def newest_from_call_sizes(sizes: DataFrame):
 
 def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
                                glob: str | None = None, trigger_interval: str | None = None,
-                               minimum: int = flights.MIN_BATCH_ROWS, max_files: int | None = None) -> DataFrame:
+                               minimum: int = flights.MIN_BATCH_ROWS,
+                               max_files: int | None = None) -> DataFrame | StreamingQuery:
     """The fare summary of the newest usable call, recomputed as calls arrive.
 
     A small table keeps every call's stored row count and newest write time,
@@ -165,14 +178,17 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
         if newest is None or newest["rows"] < minimum:
             log.warning("batch %d: newest call %s is too small", batch_id, newest)
             return
-        summary = flights.flight_fare_summary(landed_calls(spark, landing, [newest["apiCallId"]]), as_of, minimum)
+        newest_rows = landed_calls(spark, landing, [newest["apiCallId"]])
+        summary = flights.flight_fare_summary(newest_rows, as_of, minimum)
         store.publish(summary, current)
         store.publish(summary.withColumn("apiCallId", F.lit(newest["apiCallId"])),
                       f"{log_table}/batch_id={batch_id}")
 
-    run_until_caught_up(
+    query = run_until_caught_up(
         table_stream(spark, source, "raw_flight_quotes", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/fare_summary"), "fare_summary", trigger_interval)
+    if trigger_interval:
+        return query
     newest = newest_from_call_sizes(_read(spark, sizes)) if store.exists(spark, sizes) else None
     if newest is None or newest["rows"] < minimum:
         raise NotEnoughRows(f"newest API call {newest} has under {minimum} rows")
@@ -183,7 +199,7 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
 
 def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
                             glob: str | None = None, trigger_interval: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Each currency's summary kept current as quotes arrive, late ones included.
 
     Only a currency's newest 500 quotes can affect its summary, so the state
@@ -201,10 +217,12 @@ def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of:
         store.publish(merged, window)
         store.publish(exchange.exchange_summary(_read(spark, window, "raw_exchange"), as_of), summary)
 
-    run_until_caught_up(
+    query = run_until_caught_up(
         table_stream(spark, source, "raw_exchange", glob, max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/exchange_summary"), "exchange_summary",
         trigger_interval)
+    if trigger_interval:
+        return query
     return _read(spark, summary)
 
 
@@ -222,23 +240,27 @@ def best_reading(seoul: DataFrame) -> DataFrame:
 
 
 def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
+                        trigger_interval: str | None = None,
+                        max_files: int | None = None) -> DataFrame | StreamingQuery:
     """The newest valid home reading, kept in the stream's state store across restarts."""
     current = f"{work}/seoul_current"
 
     def update(best: DataFrame, batch_id: int) -> None:
         store.publish(best, current)
 
-    run_until_caught_up(
+    query = run_until_caught_up(
         best_reading(table_stream(spark, source, "raw_seoul_weather", glob, max_files)).writeStream
         .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/seoul_latest"), "seoul_latest", trigger_interval)
+    if trigger_interval:
+        return query
     return _read(spark, current)
 
 
 def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str, work: str,
                            as_of: datetime = DEFAULT_AS_OF, glob: str | None = None,
-                           trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
+                           trigger_interval: str | None = None,
+                           max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Refresh the stored weather table whenever the chosen home reading changes.
 
     The table is replaced through a new version and a pointer swap, so it is
@@ -258,18 +280,21 @@ def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str,
         store.publish(climate.refresh_weather(snapshots, row["seoulToday"], as_of), weather_table)
         store.publish(best, applied)
 
-    run_until_caught_up(
+    query = run_until_caught_up(
         best_reading(table_stream(spark, source, "raw_seoul_weather", glob, max_files)).writeStream
         .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/weather_refresh"), "weather_refresh",
         trigger_interval)
+    if trigger_interval:
+        return query
     return _read(spark, weather_table, "weather_snapshots")
 
 
 # --- climate upsert -----------------------------------------------------------------
 
 def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                          trigger_interval: str | None = None, max_files: int | None = None) -> DataFrame:
+                          trigger_interval: str | None = None,
+                          max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Merge each arriving batch of station-month rows into the curated climate table."""
     curated = f"{work}/climate_curated"
 
@@ -277,7 +302,10 @@ def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str
         counts = merge_climate(batch, curated)
         log.info("batch %d: %s", batch_id, counts)
 
-    run_until_caught_up(
+    query = run_until_caught_up(
         table_stream(spark, source, "raw_climate_summary", glob, max_files).writeStream.foreachBatch(update)
-        .option("checkpointLocation", f"{work}/_checkpoints/climate_upsert"), "climate_upsert", trigger_interval)
+        .option("checkpointLocation", f"{work}/_checkpoints/climate_upsert"),
+        "climate_upsert", trigger_interval)
+    if trigger_interval:
+        return query
     return read_curated_climate(spark, curated)
