@@ -1,8 +1,4 @@
-"""Checks that stop a job before it writes anything."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+"""Errors raised by checks that stop a job before it writes anything."""
 
 
 class NotEnoughRows(ValueError):
@@ -11,19 +7,3 @@ class NotEnoughRows(ValueError):
 
 class MissingInput(ValueError):
     """A value a job needs (a home reading, a weather score) is absent."""
-
-
-def require_min_rows(df: DataFrame, minimum: int, what: str) -> int:
-    """Count at most ``minimum`` rows; raise before any write when fewer exist."""
-    seen = df.limit(minimum).count()
-    if seen < minimum:
-        raise NotEnoughRows(f"{what}: {seen} rows, at least {minimum} needed")
-    return seen
-
-
-def require_one_row(df: DataFrame, what: str):
-    """Return the single row of a one-row result, or raise when it is empty."""
-    rows = df.limit(2).collect()
-    if not rows:
-        raise MissingInput(f"{what}: no row")
-    return rows[0]

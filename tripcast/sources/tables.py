@@ -130,6 +130,3 @@ class Tables:
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         return Tables(self.spark, self.root, self.overrides, {**self.frames, **frames})
-
-    def with_paths(self, **paths: str) -> "Tables":
-        return Tables(self.spark, self.root, {**self.overrides, **paths}, self.frames)
