@@ -173,6 +173,7 @@ def weather_description(score: Column, reason: Column, comparison: Column) -> Co
 
 # --- home city reading -------------------------------------------------------
 
+
 def seoul_current_temperature(seoul: DataFrame) -> DataFrame:
     """The newest reading not carrying the -999 marker, as at most one row.
 
@@ -199,6 +200,7 @@ def _home_lit(seoul_today: float | None) -> Column:
 
 # --- region scores ------------------------------------------------------------
 
+
 def region_scores(climate: DataFrame, months: list[int] | None = None) -> DataFrame:
     """Penalties, score, reason and placeAverage per region and target month."""
     means = climatology(climate)

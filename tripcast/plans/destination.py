@@ -257,7 +257,6 @@ def stale_snapshot_keys(weather: DataFrame, exchange: DataFrame, fare: DataFrame
                     .cast("int").alias("ageDays")))
 
 
-
 def destination_rank_daily(places, weather, exchange, fare, first: date = date(2023, 12, 1),
                            last: date = date(2024, 1, 30)) -> DataFrame:
     """Destinations ranked by blended score for each display day, best first (ties by

@@ -23,8 +23,9 @@ from tripcast.functions.numbers import parse_number, parse_rate_decimal
 from tripcast.functions.sentences import RATE_LEVEL, RATE_TREND
 from tripcast.operators.ranking import number_rows, top_n_per_key
 
-# Newest first: rateDate descending with NULL last, then the quote id descending.
+
 def newest_first() -> list[Column]:
+    """Newest first: rateDate descending with NULL last, then the quote id descending."""
     return [F.col("rateDate").desc_nulls_last(), F.col("rawExchangeId").desc()]
 
 

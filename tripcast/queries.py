@@ -31,6 +31,7 @@ def _snapshots(spark: SparkSession, root: str):
 
 # --- exchange ------------------------------------------------------------------
 
+
 def parse_rate_text(spark: SparkSession, root: str) -> DataFrame:
     return exchange.parse_rate_text(_t(spark, root)["raw_exchange"])
 
@@ -81,6 +82,7 @@ def exchange_quote_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 # --- flights -------------------------------------------------------------------
 
+
 def latest_flight_call(spark: SparkSession, root: str) -> DataFrame:
     return flights.latest_flight_call(_t(spark, root)["raw_flight_quotes"])
 
@@ -127,6 +129,7 @@ def flight_call_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # --- climate -------------------------------------------------------------------
 
+
 def climate_rows_since_cutoff(spark: SparkSession, root: str) -> DataFrame:
     return climate.climate_rows_since_cutoff(_t(spark, root)["raw_climate_summary"])
 
@@ -182,6 +185,7 @@ def weather_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # --- destinations --------------------------------------------------------------
 
+
 def latest_weather_per_region(spark: SparkSession, root: str) -> DataFrame:
     return destination.latest_weather_per_region(_t(spark, root)["weather_snapshots"])
 
@@ -237,6 +241,7 @@ def compact_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 # --- conform and quality -------------------------------------------------------
 
+
 def conform_raw_exchange(spark: SparkSession, root: str) -> DataFrame:
     return quality.conform_raw_exchange(_t(spark, root)["raw_exchange"])
 
@@ -277,6 +282,7 @@ def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streams (run until caught up over the files in ``root``) ----------------------
 
+
 def _stream_work(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
@@ -313,6 +319,7 @@ def stream_climate_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # --- further queries -----------------------------------------------------------------
 
+
 def exchange_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     return exchange.exchange_rate_daily(_t(spark, root)["raw_exchange"])
 

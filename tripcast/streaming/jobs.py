@@ -87,6 +87,7 @@ def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str |
 
 # --- landing: each micro-batch in its own folder ----------------------------------
 
+
 def land(batch: DataFrame, batch_id: int, landing: str, order: list[str]) -> None:
     """Store a micro-batch under ``batch_id=<id>``; a replay overwrites the same folder."""
     batch.sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
@@ -98,6 +99,7 @@ def landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
 
 # --- flight calls: per-call stats kept current ------------------------------------
 
+
 def touched_calls(batch: DataFrame) -> list[str]:
     """Call ids present in a micro-batch (a batch spans few calls)."""
     return [r[0] for r in batch.select("apiCallId").distinct().collect()]
@@ -197,6 +199,7 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
 
 # --- exchange summary: a bounded window of newest quotes per currency ---------------
 
+
 def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
                             glob: str | None = None, trigger_interval: str | None = None,
                             max_files: int | None = None) -> DataFrame | StreamingQuery:
@@ -228,6 +231,7 @@ def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of:
 
 # --- home-city reading --------------------------------------------------------------
 
+
 def best_reading(seoul: DataFrame) -> DataFrame:
     """Streaming-friendly top-1: the minimum of (NULL time last, newest time, smallest id)."""
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', writeDate)")
@@ -292,6 +296,7 @@ def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str,
 
 # --- climate upsert -----------------------------------------------------------------
 
+
 def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str | None = None,
                           trigger_interval: str | None = None,
                           max_files: int | None = None) -> DataFrame | StreamingQuery:
