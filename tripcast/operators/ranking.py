@@ -91,3 +91,17 @@ def number_rows_distributed(df: DataFrame, key: str, name: str = "position",
     return (local.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    Used before work that multiplies rows (repeating quotes per day): a small
+    file gives one or two splits, which would leave the rest of the cluster
+    idle.  Large inputs already have many splits and are left as they are, so
+    no shuffle is added at scale.  Counting splits plans the scan; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df

@@ -21,7 +21,7 @@ from tripcast import DEFAULT_AS_OF
 from tripcast.functions.calendar import sequence_id, stamp_run, ts_literal
 from tripcast.functions.numbers import parse_number, parse_rate_decimal
 from tripcast.functions.sentences import RATE_LEVEL, RATE_TREND
-from tripcast.operators.ranking import number_rows, top_n_per_key
+from tripcast.operators.ranking import number_rows, spread_small_input, top_n_per_key
 
 
 def newest_first() -> list[Column]:
@@ -275,7 +275,8 @@ def exchange_backfill(raw: DataFrame, first: date = date(2023, 11, 1),
 
     Rates are parsed once per quote, before candidates are repeated per day.
     """
-    candidates = backfill_candidates(rated_quotes(raw, "writeDate"), first, last)
+    rated = spread_small_input(rated_quotes(raw, "writeDate"), "rawExchangeId")
+    candidates = backfill_candidates(rated, first, last)
     ranked = top_n_per_key(candidates, ["day", "currencyUnit"], newest_first(), WINDOW)
     stats = window_stats(ranked, ["day", "currencyUnit"], SUMMARY_SIZES)
     numbered = number_rows(stats.select(*summary_columns(["day"])), ["currencyUnit"],
