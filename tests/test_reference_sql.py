@@ -39,9 +39,11 @@ KEYS = {
     "climate_score_all_months": ["country", "state", "month"], "ingest_quality_report": ["source", "reason"],
     "rate_momentum": ["currencyUnit"], "impute_weather_score": ["placeId"], "place_sequence_ids": ["placeId"],
     "fare_summary_per_call": ["apiCallId", "airportId"], "destination_score_history": ["day", "placeId"],
-    "exchange_backfill_daily": ["day", "currencyUnit"],
+    "exchange_backfill_daily": ["day", "currencyUnit"], "destination_rank_daily": ["day", "placeId"],
+    "mirror_source_tables": ["table"],
 }
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(queries, p.stem))
+FILES = {p.stem: p for p in [*SQL_DIR.glob("*.sql"), *SQL_DIR.parent.glob("*.sql")] if hasattr(queries, p.stem)}
+NAMES = sorted(FILES)
 
 
 def test_every_sql_file_is_checked():
@@ -54,5 +56,5 @@ def test_query_matches_sql(spark, name, folder):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = getattr(queries, name)(spark, root)
-    want = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), root)
+    want = duckdb_result(FILES[name].read_text(), root)
     assert_same_rows(got, want, key=KEYS[name])
