@@ -116,3 +116,14 @@ def test_continuous_mode_returns_running_query(spark, sf001, scratch):
         assert got.collect() == want.collect()
     finally:
         query.stop()
+
+
+def test_call_ids_with_path_characters(spark, sf001, scratch):
+    # Made-up call ids containing characters that are escaped in folder names.
+    quotes = read_table(spark, sf001, "raw_flight_quotes").withColumn(
+        "apiCallId", F.concat(F.lit("call/a=b "), F.col("apiCallId")))
+    source = os.path.join(scratch, "source")
+    quotes.repartition(2).write.parquet(source)
+    got = streams.stream_flight_calls(spark, source, os.path.join(scratch, "work"))
+    want = flights.flight_call_stats(quotes)
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect())

@@ -85,19 +85,18 @@ def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str |
     return spark.read.parquet(f"{work}/exchange_typed")
 
 
-# --- landing: each micro-batch in its own folder ----------------------------------
+# --- landing: each micro-batch stored under its calls --------------------------------
 
 
 def land(batch: DataFrame, batch_id: int, landing: str, order: list[str]) -> None:
-    """Store a micro-batch under ``batch_id=<id>``; a replay overwrites the same folder."""
-    batch.sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
+    """Store a micro-batch under ``apiCallId=<call>/batch_id=<id>``.
 
-
-def landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{landing}/batch_id=*")
-
-
-# --- flight calls: per-call stats kept current ------------------------------------
+    Dynamic partition overwrite replaces exactly the (call, batch) folders of
+    this batch, so a replayed batch rewrites the same data and never doubles it.
+    """
+    (batch.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("apiCallId", "batch_id").parquet(landing))
 
 
 def touched_calls(batch: DataFrame) -> list[str]:
@@ -105,10 +104,21 @@ def touched_calls(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select("apiCallId").distinct().collect()]
 
 
+def call_folder(spark: SparkSession, landing: str, call: str) -> str:
+    """Folder of one call, escaped the way Spark names partition folders."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{landing}/apiCallId={escape(call)}"
+
+
 def landed_calls(spark: SparkSession, landing: str, calls: list[str]) -> DataFrame:
-    """Landed quotes of ``calls``; the ``IN`` filter reaches the parquet scan, and
-    landed files are sorted by call, so row groups of other calls are skipped."""
-    return landed(spark, landing, "raw_flight_quotes").where(F.col("apiCallId").isin(calls))
+    """Landed quotes of ``calls``: only those calls' folders are listed and read."""
+    folders = [call_folder(spark, landing, c) for c in calls]
+    paths = [f for f in folders if store.exists(spark, f)]
+    schema = SCHEMAS["raw_flight_quotes"]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", landing).parquet(*paths)
+            .select(*schema.fieldNames()))
 
 
 def replace_keys(spark: SparkSession, table: str, fresh: DataFrame, key: str, keys: list[str]) -> None:
