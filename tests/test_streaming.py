@@ -127,3 +127,9 @@ def test_call_ids_with_path_characters(spark, sf001, scratch):
     got = streams.stream_flight_calls(spark, source, os.path.join(scratch, "work"))
     want = flights.flight_call_stats(quotes)
     assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_raw_exchange_stream_on_empty_source(spark, sf001, scratch):
+    source = os.path.join(scratch, "source")
+    read_table(spark, sf001, "raw_exchange").limit(0).write.parquet(source)
+    assert streams.stream_raw_exchange(spark, source, os.path.join(scratch, "work")).count() == 0

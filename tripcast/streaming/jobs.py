@@ -61,28 +61,39 @@ def _read(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
 # --- raw exchange: typed rows and quarantine, exactly once -----------------------
 
 VALID_EXCHANGE_COLUMNS = ["rawExchangeId", "unit", "currencyName", "rate", "rateDate", "writeDate", "result"]
+VALID_EXCHANGE_SCHEMA = ("rawExchangeId string, unit string, currencyName string, rate double, "
+                         "rateDate timestamp_ntz, writeDate timestamp_ntz, result int")
 
 
 def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str | None = None,
                         trigger_interval: str | None = None,
                         max_files: int | None = None) -> DataFrame | StreamingQuery:
-    """Type arriving exchange quotes; append valid rows and quarantined rows to two tables.
+    """Type arriving exchange quotes into a table of valid rows and a quarantine table.
 
-    The file sinks commit each micro-batch once through their metadata logs,
-    so a restart neither loses nor repeats a row.  Returns the valid table.
+    Each micro-batch is read once and written to ``batch_id=<id>`` folders of
+    both tables; a replayed batch overwrites its own folders, so a restart
+    neither loses nor repeats a row.  Returns the valid table.
     """
-    conformed = quality.conform_raw_exchange(table_stream(spark, source, "raw_exchange", glob, max_files))
-    valid = conformed.where(F.col("reason").isNull()).select(*VALID_EXCHANGE_COLUMNS)
-    bad = conformed.where(F.col("reason").isNotNull())
-    started = []
-    for df, part in ((valid, "typed"), (bad, "quarantine")):
-        started.append(run_until_caught_up(
-            df.writeStream.format("parquet").option("path", f"{work}/exchange_{part}")
-            .option("checkpointLocation", f"{work}/_checkpoints/exchange_{part}"),
-            f"raw_exchange_{part}", trigger_interval))
+    typed, quarantine = f"{work}/exchange_typed", f"{work}/exchange_quarantine"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        conformed = quality.conform_raw_exchange(batch).persist()
+        try:
+            conformed.where(F.col("reason").isNull()).select(*VALID_EXCHANGE_COLUMNS) \
+                .write.mode("overwrite").parquet(f"{typed}/batch_id={batch_id}")
+            conformed.where(F.col("reason").isNotNull()) \
+                .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            conformed.unpersist()
+
+    query = run_until_caught_up(
+        table_stream(spark, source, "raw_exchange", glob, max_files).writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{work}/_checkpoints/raw_exchange"), "raw_exchange", trigger_interval)
     if trigger_interval:
-        return started[0]
-    return spark.read.parquet(f"{work}/exchange_typed")
+        return query
+    if not store.exists(spark, typed):
+        return spark.createDataFrame([], VALID_EXCHANGE_SCHEMA)
+    return spark.read.schema(VALID_EXCHANGE_SCHEMA).parquet(f"{typed}/batch_id=*")
 
 
 # --- landing: each micro-batch stored under its calls --------------------------------
