@@ -1,9 +1,9 @@
 """Runnable queries: each takes a session and the folder holding the tables.
 
 These are the entry points a scheduler or notebook calls.  Each reads the
-tables it needs with their fixed schemas and returns a DataFrame; nothing is
-collected to the driver except one-row guards (the newest fare batch size,
-the home temperature).  Jobs that write (snapshot appends, the daily run,
+tables it needs with their fixed schemas and returns a DataFrame; no table
+rows reach the driver, only one-row guards (the newest fare batch size, the
+home temperature) and a bounded key sample that places numbering buckets.  Jobs that write (snapshot appends, the daily run,
 streams) live in :mod:`tripcast.jobs` and :mod:`tripcast.streaming`.
 """
 
