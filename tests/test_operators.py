@@ -39,3 +39,20 @@ def test_parse_number_edge_cases(spark):
 def test_truncate_toward_zero(spark):
     df = spark.createDataFrame([(2.9,), (-2.9,), (None,), (-0.5,)], "x double")
     assert [r[0] for r in df.select(truncate_int(F.col("x"))).collect()] == [2, -2, None, 0]
+
+
+def test_parse_number_against_python_rule(spark):
+    import re
+    rnd = random.Random(11)
+    alphabet = "0123456789" * 3 + "+-.,,  \t" + "eEdN"
+    # Made-up rate texts: random mixes of digits, signs, separators, spaces and letters.
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9))) for _ in range(3000)]
+
+    def rule(t):
+        s = t.replace(",", "").strip(" \t\n\r\f\v")
+        return float(s) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", s) else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_number(F.col("t")).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == rule(t), (t, got[i], rule(t))
