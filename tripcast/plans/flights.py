@@ -83,9 +83,14 @@ def checked_batch(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS):
 
 
 def flight_batch_guard(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
-    """The newest call's id, row count and newest write; raises when it has under ``minimum`` rows."""
-    checked_batch(quotes, minimum)
-    return newest_batch_stats(quotes)
+    """The newest call's id, row count and newest write; raises when it has under ``minimum`` rows.
+
+    The one row the check computes is returned as is, so the quotes are not read twice.
+    """
+    row = checked_batch(quotes, minimum)
+    return quotes.sparkSession.createDataFrame(
+        [(row["apiCallId"], row["rows"], row["newestWrite"])],
+        "apiCallId string, rows bigint, newestWrite timestamp_ntz")
 
 
 def with_call_times(batch: DataFrame, as_of: datetime | None) -> DataFrame:
