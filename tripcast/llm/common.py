@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripcast.session import shared_dir
 
+LOT_BYTES = 1 << 17  # enough to outweigh the cost of a call, and little enough for a CPU cache
 NO_ID = 2**63 - 1  # documents without an id are ordered after all others
 
 
@@ -40,16 +43,34 @@ def id_or_last(column: str) -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
-def text_bytes(column: pa.Array) -> list[np.ndarray]:
-    """The UTF-8 bytes of each text as a view into the Arrow buffer; nulls are empty."""
+class Lot(NamedTuple):
+    """Neighbouring texts of a batch that are worked on together."""
+
+    rows: slice
+    text: np.ndarray  # their UTF-8 bytes, one after the other
+    ends: np.ndarray  # where each text ends
+
+
+def text_lots(column: pa.Array, size: int = LOT_BYTES) -> Iterator[Lot]:
+    """Texts in lots of about ``size`` bytes; a longer text is a lot of its own.  Nulls are
+    empty.  The bytes are views into the Arrow buffer."""
     binary = column.cast(pa.large_string()).cast(pa.large_binary())
-    offsets = np.frombuffer(binary.buffers()[1], np.int64, len(binary) + 1 + binary.offset)
-    offsets = offsets[binary.offset:].tolist()
+    if binary.null_count:
+        binary = binary.fill_null(b"")
+    ends = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset:binary.offset + len(binary) + 1]
     held = binary.buffers()[2]
     data = np.frombuffer(held, np.uint8) if held is not None and held.size else np.empty(0, np.uint8)
-    valid = binary.is_valid().to_pylist() if binary.null_count else None
-    return [data[a:b] if valid is None or valid[i] else data[:0]
-            for i, (a, b) in enumerate(zip(offsets, offsets[1:]))]
+    at = 0
+    while at < len(binary):
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
+        yield Lot(slice(at, stop), data[ends[at]:ends[stop]], ends[at + 1:stop + 1] - ends[at])
+        at = stop
+
+
+def text_bytes(column: pa.Array) -> list[np.ndarray]:
+    """The UTF-8 bytes of each text; nulls are empty."""
+    return [lot.text[a:b] for lot in text_lots(column)
+            for a, b in zip([0, *lot.ends[:-1].tolist()], lot.ends.tolist())]
 
 
 def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:

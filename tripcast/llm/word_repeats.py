@@ -13,15 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.anchors import Sums, Stretches, as_long, covered, mixed, stretches
-from tripcast.llm.common import NO_ID, dealt, id_or_last, text_bytes
+from tripcast.llm.anchors import Sums, as_long, covered, flat, in_document, mixed, repeated, stretches, whole_windows
+from tripcast.llm.common import NO_ID, Lot, dealt, id_or_last, text_lots
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-TEXTS_AT_ONCE = 512
 
 _blank = np.zeros(256, bool)
 _blank[[9, 10, 11, 12, 13, 32]] = True
@@ -29,12 +28,26 @@ _byte_values = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 class Words:
-    """The words of a text, split at ASCII white space, with their hashes."""
+    """The words of a text, or of several that end at ``ends``, with their hashes.
 
-    def __init__(self, text: np.ndarray):
-        edge = np.diff(~_blank[text], prepend=False, append=False)
-        self.text, cuts = text, np.flatnonzero(edge)
-        self.start, self.end = cuts[::2], cuts[1::2]
+    White space is that of ASCII.
+    """
+
+    def __init__(self, text: np.ndarray, ends: np.ndarray | None = None):
+        inside = np.zeros(len(text) + 1, bool)
+        np.logical_not(_blank[text], out=inside[:-1])
+        edge = np.diff(inside, prepend=False)
+        if ends is None:
+            cuts = np.flatnonzero(edge)
+            self.start, self.end = cuts[::2], cuts[1::2]
+        else:  # a word may end where a text ends and the next begins
+            joint = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(text))]
+            joint = np.unique(joint[inside[joint] & inside[joint - 1]])
+            cuts = np.flatnonzero(edge)
+            self.start, self.end = cuts[::2], cuts[1::2]
+            if len(joint):
+                self.start, self.end = (np.sort(np.concatenate([x, joint])) for x in (self.start, self.end))
+        self.text = text
 
     def __len__(self) -> int:
         return len(self.start)
@@ -42,75 +55,71 @@ class Words:
     def sums(self) -> Sums:
         return Sums(Sums(_byte_values[self.text]).between(self.start, self.end))
 
-    def joined(self, keep: np.ndarray) -> bytes:
-        """The kept words with single spaces between them."""
-        text = self.text.tobytes()
-        if keep.all():
-            return b" ".join(text.split())
-        return b" ".join([text[a:b] for a, b in zip(self.start[keep].tolist(), self.end[keep].tolist())])
 
+class Paths:
+    """The compacted paths of a lot of documents."""
 
-def _paths(words: Words, window: int, gram: int) -> tuple[Sums, Stretches] | None:
-    if len(words) < window:
-        return None
-    sums = words.sums()
-    return sums, stretches(sums, window, gram)
+    def __init__(self, lot: Lot, window: int, gram: int):
+        self.words = Words(lot.text, lot.ends)
+        self.ends = np.searchsorted(self.words.start, lot.ends)  # in words
+        self.sums = self.words.sums()
+        self.found = stretches(self.sums, window, gram, self.ends)
 
+    def owner(self, at: np.ndarray) -> np.ndarray:
+        """Which document of the lot holds the word at ``at``."""
+        return np.searchsorted(self.ends, at, side="right")
 
-def _edges_of(paths: Stretches, chosen: np.ndarray) -> np.ndarray:
-    """Window starts of the chosen paths."""
-    mark = np.zeros(paths.last[-1] + 2, np.int32)
-    mark[paths.first[chosen]] += 1
-    mark[paths.last[chosen] + 1] -= 1
-    return np.flatnonzero(np.cumsum(mark))
-
-
-def _longs(names: list[str], *columns: np.ndarray | list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(c) if len(c) else np.empty(0, np.int64), pa.int64()) for c in columns], names=names)
+    def edges(self, chosen: np.ndarray) -> np.ndarray:
+        """Window starts of the chosen paths."""
+        mark = np.zeros(len(self.words) + 1, np.int32)
+        mark[self.found.first[chosen]] += 1
+        mark[self.found.last[chosen] + 1] -= 1
+        return np.flatnonzero(np.cumsum(mark))
 
 
 def repeated_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
-    """``(id, hash)``: paths and single edges of a document that an earlier document has."""
+    """``(id, paths, edges)``: hashes of the whole paths and of the single edges that an
+    earlier document has too."""
     def emit_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch, out = whole.slice(at, TEXTS_AT_ONCE), ([], [], [])
-                for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                    if made := _paths(Words(text), window, gram):
-                        content, where = np.unique(made[1].content, return_index=True)
-                        for column, values in zip(out, (as_long(made[1].anchor[where]), as_long(content),
-                                                        np.full(len(where), key))):
-                            column.append(values)
-                yield _longs(["anchor", "path", "id"], *out)
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                paths = Paths(lot, window, gram)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(as_long(paths.found.anchor)), pa.array(as_long(paths.found.content)),
+                     pa.array(ids[lot.rows][paths.owner(paths.found.first)])], names=["anchor", "path", "id"])
 
     def emit_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch, out = whole.slice(at, TEXTS_AT_ONCE), ([], [])
-                branching = batch.column(2).to_pylist()
-                for key, text, anchors in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), branching):
-                    if made := _paths(Words(text), window, gram):
-                        chosen = np.isin(as_long(made[1].anchor), np.array(anchors, np.int64))
-                        starts = _edges_of(made[1], chosen)
-                        edges = np.unique(as_long(made[0].between(starts, starts + window)))
-                        out[0].append(edges)
-                        out[1].append(np.full(len(edges), key))
-                yield _longs(["edge", "id"], *out)
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                paths = Paths(lot, window, gram)
+                anchors, row = flat(batch.column(2)[lot.rows])
+                branching = np.isin(in_document(paths.found.anchor, paths.owner(paths.found.first)),
+                                    in_document(anchors.to_numpy(), row))
+                starts = paths.edges(branching)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(as_long(paths.sums.between(starts, starts + window))),
+                     pa.array(ids[lot.rows][paths.owner(starts)])], names=["edge", "id"])
 
     paths = docs.mapInArrow(emit_paths, "anchor long, path long, id long")
     shared = (paths.groupBy("anchor")
               .agg(F.min("path").alias("low"), F.max("path").alias("high"),
                    F.min("id").alias("earliest"), F.max("id").alias("latest"))
               .where("latest > earliest").drop("latest"))
-    met = paths.join(dealt(shared), "anchor")
-    whole = met.where("low = high and id > earliest").select("id", F.col("path").alias("hash"))
-    branching = met.where("low != high").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    edges = docs.join(branching, "id").select("id", "text", "anchors").mapInArrow(emit_edges, "edge long, id long")
+    branches = F.col("low") != F.col("high")
+    # One list for both kinds, so that the join above it is made once for both uses below.
+    met = (paths.join(dealt(shared), "anchor").where(branches | (F.col("id") > F.col("earliest"))).groupBy("id")
+           .agg(F.collect_set(F.struct(branches.alias("branches"), F.when(branches, F.col("anchor")).otherwise(F.col("path")).alias("hash"))).alias("met")))
+
+    def of_kind(branching: bool) -> Column:
+        return F.transform(F.filter("met", lambda m: m["branches"] == branching), lambda m: m["hash"])
+
+    edges = docs.join(met, "id").select("id", "text", of_kind(True).alias("anchors")).mapInArrow(emit_edges, "edge long, id long")
     source = (edges.groupBy("edge").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
               .where("latest > earliest").select("edge", "earliest"))
-    single = edges.join(dealt(source), "edge").where("id > earliest").select("id", F.col("edge").alias("hash"))
-    return whole.union(single)
+    single = (edges.join(dealt(source), "edge").where("id > earliest").groupBy("id").agg(F.collect_set("edge").alias("edges")))
+    return met.join(single, "id", "left").select("id", of_kind(False).alias("paths"), "edges")
 
 
 def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -128,31 +137,47 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not 0 < gram <= window:
         raise ValueError("an anchor must fit into a window")
     rows = docs.select(id_or_last(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    known = repeated_passages(rows, window, gram).groupBy("id").agg(F.collect_set("hash").alias("known"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch, out = whole.slice(at, TEXTS_AT_ONCE), []
-                for text, hashes in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
-                    words = Words(text)
-                    gone = np.zeros(len(words), bool)
-                    if made := _paths(words, window, gram):
-                        sums, paths = made
-                        edges = as_long(sums.grams(window))
-                        later = np.ones(len(edges), bool)
-                        later[np.unique(edges, return_index=True)[1]] = False
-                        if hashes:
-                            seen = np.array(hashes, np.int64)
-                            later |= np.isin(edges, seen)
-                            later[_edges_of(paths, np.isin(as_long(paths.content), seen))] = True
-                        gone = covered(later, window, len(words))
-                    out.append((len(words), int(gone.sum()), words.joined(~gone)))
-                counts, removed, kept = zip(*out) if out else ((), (), ())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                     pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "n_removed", "kept"])
-
-    return (rows.join(known, "id", "left").select("id", "text", "known")
+        for batch in batches:
+            for lot in text_lots(batch.column(1)):
+                paths = Paths(lot, window, gram)
+                later = np.zeros(len(paths.words), bool)
+                starts = np.flatnonzero(whole_windows(paths.ends, window))
+                owner = paths.owner(starts)
+                edges = in_document(paths.sums.between(starts, starts + window), owner)
+                again = repeated(edges)
+                later[starts[again]] = True
+                later[starts[again[np.unique(edges[again], return_index=True)[1]]]] = False
+                known, row = flat(batch.column(3)[lot.rows])
+                if len(known):
+                    later[starts[np.isin(edges, in_document(known.to_numpy(), row))]] = True
+                known, row = flat(batch.column(2)[lot.rows])
+                if len(known):
+                    own = in_document(paths.found.content, paths.owner(paths.found.first))
+                    later[paths.edges(np.isin(own, in_document(known.to_numpy(), row)))] = True
+                gone = covered(later[:max(0, len(later) - window + 1)], window, len(later))
+                yield _kept(batch.column(0)[lot.rows], lot, paths, gone)
+
+    return (rows.join(repeated_passages(rows, window, gram), "id", "left").select("id", "text", "paths", "edges")
             .mapInArrow(apply, "id long, n_words long, n_removed long, kept string")
             .withColumn("id", F.nullif("id", F.lit(NO_ID))))
+
+
+def _kept(ids: pa.Array, lot: Lot, paths: Paths, gone: np.ndarray) -> pa.RecordBatch:
+    """Each document's remaining words, with single spaces between them."""
+    text, begin, first = lot.text.tobytes(), 0, 0
+    total = np.concatenate([[0], np.cumsum(gone)])
+    removed = np.diff(total[paths.ends], prepend=0)
+    kept = []
+    for end, last, less in zip(lot.ends.tolist(), paths.ends.tolist(), removed.tolist()):
+        if less:
+            stay = first + np.flatnonzero(~gone[first:last])
+            words = [text[a:b] for a, b in zip(paths.words.start[stay].tolist(), paths.words.end[stay].tolist())]
+        else:
+            words = text[begin:end].split()
+        kept.append(b" ".join(words))
+        begin, first = end, last
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(np.diff(paths.ends, prepend=0)), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
+        names=["id", "n_words", "n_removed", "kept"])
