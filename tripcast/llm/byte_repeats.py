@@ -9,20 +9,21 @@ the windows that do repeat.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.anchors import Stretches, Sums, as_long, covered, mixed, stretches
-from tripcast.llm.common import dealt, text_bytes
+from tripcast.llm.anchors import Stretches, Sums, as_long, covered, flat, in_document, mixed, repeated, stretches, whole_windows
+from tripcast.llm.common import Lot, dealt, text_lots
 from tripcast.llm.suffixes import suffix_array
 
 WINDOW_BYTES = 400
-TEXTS_AT_ONCE = 256
+NO_END = 2**62  # to the end of a range; also the place of documents without an id
 SYMBOLS_AT_ONCE = 50_000  # how much text one suffix array takes, unless a core has more
 
 _values = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -50,11 +51,17 @@ class Ranges(NamedTuple):
     content: np.ndarray  # hash of all that the windows cover
 
 
-def _stretches(text: np.ndarray, cut: Cut) -> tuple[Sums, Stretches] | None:
-    if len(text) < cut.window:
-        return None
-    sums = Sums(_values[text])
-    return sums, stretches(sums, cut.window, cut.gram)
+class Strings:
+    """The stretches of a lot of documents."""
+
+    def __init__(self, lot: Lot, cut: Cut):
+        self.ends = lot.ends
+        self.sums = Sums(_values[lot.text])
+        self.found = stretches(self.sums, cut.window, cut.gram, lot.ends)
+
+    def owner(self, at: np.ndarray) -> np.ndarray:
+        """Which document of the lot holds the byte at ``at``."""
+        return np.searchsorted(self.ends, at, side="right")
 
 
 def _ranges(sums: Sums, found: Stretches, chosen: np.ndarray, cut: Cut) -> Ranges:
@@ -101,38 +108,38 @@ def _repeated_starts(rows: list[tuple], cut: Cut) -> Iterator[tuple[int, int, in
 
 
 def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
-    """``(id, hash, from, to)``: window starts within a stretch or range, by its content
-    hash, whose string another document has too."""
+    """``(id, whole, parts)``: what another document has too, by content hash: whole
+    stretches, and window starts ``from`` .. ``to`` within ranges."""
     def emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch, out = whole.slice(at, TEXTS_AT_ONCE), [np.empty((3, 0), np.int64)]
-                for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                    if made := _stretches(text, cut):
-                        content, where = np.unique(made[1].content, return_index=True)
-                        out.append(np.stack([as_long(made[1].anchor[where]), as_long(content),
-                                             np.full(len(where), key)]))
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(out, axis=1))),
-                                                 names=["anchor", "content", "id"])
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                strings = Strings(lot, cut)
+                found, owner = strings.found, strings.owner(strings.found.first)
+                # Once per document: what repeats within it is left for later.
+                where = np.unique(in_document(found.content, owner), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(as_long(found.anchor[where])), pa.array(as_long(found.content[where])),
+                     pa.array(ids[lot.rows][owner[where]])], names=["anchor", "content", "id"])
 
     def emit_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch, out = whole.slice(at, TEXTS_AT_ONCE), []
-                wanted = batch.column(2).to_pylist()
-                for key, text, anchors in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), wanted):
-                    if made := _stretches(text, cut):
-                        chosen = np.isin(as_long(made[1].anchor), np.array(anchors, np.int64))
-                        ranges, string = _ranges(*made, chosen, cut), text.tobytes()
-                        where = np.unique(ranges.content, return_index=True)[1]
-                        after = ranges.core[where] + cut.window - cut.starts + 1
-                        out += zip(as_long(ranges.key[where]).tolist(), as_long(ranges.content[where]).tolist(),
-                                   [key] * len(where),
-                                   [string[a:b] for a, b in zip(ranges.first[where].tolist(), ranges.core[where].tolist())],
-                                   [string[a:b] for a, b in zip(after.tolist(), (ranges.last[where] + cut.window).tolist())])
-                columns = list(zip(*out)) or [()] * 5
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                strings = Strings(lot, cut)
+                anchors, row = flat(batch.column(2)[lot.rows])
+                chosen = np.isin(in_document(strings.found.anchor, strings.owner(strings.found.first)),
+                                 in_document(anchors.to_numpy(), row))
+                ranges = _ranges(strings.sums, strings.found, chosen, cut)
+                owner = strings.owner(ranges.first)
+                where = np.unique(in_document(ranges.content, owner), return_index=True)[1]
+                first, core, last = (x[where] for x in (ranges.first, ranges.core, ranges.last))
+                text, after = lot.text.tobytes(), core + cut.window - cut.starts + 1
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.binary()) for c in columns[3:])],
+                    [pa.array(as_long(ranges.key[where])), pa.array(as_long(ranges.content[where])),
+                     pa.array(ids[lot.rows][owner[where]]),
+                     pa.array([text[a:b] for a, b in zip(first.tolist(), core.tolist())], pa.binary()),
+                     pa.array([text[a:b] for a, b in zip(after.tolist(), (last + cut.window).tolist())], pa.binary())],
                     names=["core", "content", "id", "before", "after"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +148,10 @@ def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
                 yield from zip(*(c.to_pylist() for c in batch.columns))
 
         def settled(held: list[tuple]) -> pa.RecordBatch:
-            found = list(zip(*_repeated_starts(held, cut))) or [()] * 3
+            size = Counter(row[0] for row in held)
+            several = [row for row in held if size[row[0]] > 1]
+            whole = [(content, 0, NO_END) for _, content, n, _, _ in held if n > 1]
+            found = list(zip(*whole, *_repeated_starts(several, cut))) or [()] * 3
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["hash", "from", "to"])
 
         held, symbols = [], 0
@@ -155,29 +165,28 @@ def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
             yield settled(held)
 
     def compared(rows: DataFrame, key: str) -> DataFrame:
-        """Rows whose key occurs again; ``low = high`` if all its rows have the same content."""
-        shared = (rows.groupBy(key).agg(F.min("content").alias("low"), F.max("content").alias("high"),
-                                        F.count("*").alias("n")).where("n > 1").drop("n"))
+        """Rows whose key occurs again, and whether these rows differ in content."""
+        shared = (rows.groupBy(key).agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("n"))
+                  .where("n > 1").select(key, (F.col("low") != F.col("high")).alias("differ")))
         return rows.select(key, "content", "id").join(dealt(shared), key)
 
-    whole = [F.col("content").alias("hash"), F.lit(0).cast("long").alias("from"), F.lit(NO_END).alias("to")]
-    met = compared(docs.mapInArrow(emit_stretches, "anchor long, content long, id long"), "anchor")
-    differing = met.where("low != high").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    ranges = docs.join(differing, "id").select("id", "text", "anchors").mapInArrow(
+    # One list for both kinds, so that the join below it is made once for both uses.
+    met = (compared(docs.mapInArrow(emit_stretches, "anchor long, content long, id long"), "anchor").groupBy("id")
+           .agg(F.collect_list(F.struct("differ", F.when(F.col("differ"), F.col("anchor")).otherwise(F.col("content")).alias("hash"))).alias("met")))
+
+    def of_kind(differ: bool) -> Column:
+        return F.transform(F.filter("met", lambda m: m["differ"] == differ), lambda m: m["hash"])
+
+    ranges = docs.join(met, "id").select("id", "text", of_kind(True).alias("anchors")).mapInArrow(
         emit_ranges, "core long, content long, id long, before binary, after binary")
-    edges = compared(ranges, "core")
     distinct = (ranges.groupBy("core", "content")
                 .agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("after").alias("after")))
-    unsettled = edges.where("low != high").select("core").distinct()
-    partial = (distinct.join(unsettled, "core").select("core", "content", "n", "before", "after")
-               .repartition("core").sortWithinPartitions("core").mapInArrow(settle, "hash long, from long, to long"))
-    again = distinct.where("n > 1").select(*whole)
-    return (met.where("low = high").select("id", *whole)
-            .union(edges.select("id", F.col("content").alias("hash")).join(dealt(partial.union(again)), "hash")
-                   .select("id", "hash", "from", "to")))
-
+    repeats = (distinct.repartition("core").sortWithinPartitions("core")
+               .mapInArrow(settle, "hash long, from long, to long"))
+    parts = (ranges.select("id", F.col("content").alias("hash")).join(dealt(repeats), "hash")
+             .groupBy("id").agg(F.collect_set(F.struct("hash", "from", "to")).alias("parts")))
+    return met.join(parts, "id", "left").select("id", of_kind(False).alias("whole"), "parts")
 
-NO_END = 2**62  # the whole stretch
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -195,48 +204,56 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     cut = Cut(window)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_END)).alias("id"),
                        F.col(text_col).cast("string").alias("text"))
-    known = (repeated_elsewhere(rows, cut).groupBy("id")
-             .agg(F.collect_set(F.struct("hash", "from", "to")).alias("known")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch, out = whole.slice(at, TEXTS_AT_ONCE), []
-                lists = batch.column(2)
-                for k, text in enumerate(text_bytes(batch.column(1))):
-                    gone = np.zeros(len(text), bool)
-                    if made := _stretches(text, cut):
-                        again = _again_within(made[0].grams(window))
-                        if lists[k].is_valid:
-                            _mark(again, made, lists[k].values, cut)
-                        gone = covered(again, window, len(text))
-                    spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
-                    out.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-                columns = list(zip(*out)) or [()] * 4
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                    names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return (rows.join(known, "id", "left").select("id", "text", "known")
+        for batch in batches:
+            for lot in text_lots(batch.column(1)):
+                strings = Strings(lot, cut)
+                again = np.zeros(max(0, len(lot.text) - window + 1), bool)
+                starts = np.flatnonzero(whole_windows(lot.ends, window))
+                again[starts[repeated(in_document(strings.sums.grams(window)[starts], strings.owner(starts)))]] = True
+                hashes, row = flat(batch.column(2)[lot.rows])
+                if len(hashes):
+                    _mark(again, strings, strings.found, in_document(hashes.to_numpy(), row))
+                parts, row = flat(batch.column(3)[lot.rows])
+                if len(parts):
+                    hashes, low, high = (parts.field(k).to_numpy() for k in range(3))
+                    _mark(again, strings, _ranges(strings.sums, strings.found, slice(None), cut),
+                          in_document(hashes, row), low, high)
+                yield _kept(batch.column(0)[lot.rows], lot, covered(again, window, len(lot.text)))
+
+    return (rows.join(repeated_elsewhere(rows, cut), "id", "left").select("id", "text", "whole", "parts")
             .mapInArrow(apply, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumn("id", F.nullif("id", F.lit(NO_END))))
 
 
-def _again_within(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes occur more than once."""
-    _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return counts[inverse] > 1
-
-
-def _mark(again: np.ndarray, made: tuple[Sums, Stretches], known: pa.StructArray, cut: Cut) -> None:
-    """Mark the window starts that ``known`` names by content hash."""
-    hashes, low, high = (known.field(k).to_numpy() for k in range(3))
-    order = np.argsort(hashes, kind="stable")
-    hashes, low, high = hashes[order], low[order], high[order]
-    for part in (made[1], _ranges(*made, slice(None), cut)):
-        content = as_long(part.content)
-        begin, end = np.searchsorted(hashes, content), np.searchsorted(hashes, content, side="right")
-        for k in np.flatnonzero(end > begin):
-            for j in range(begin[k], end[k]):
-                first = part.first[k]
-                again[first + low[j]:min(part.last[k], first + high[j]) + 1] = True
+def _mark(again: np.ndarray, strings: Strings, found: Stretches | Ranges, known: np.ndarray,
+          low: np.ndarray | None = None, high: np.ndarray | None = None) -> None:
+    """Mark window starts ``low`` .. ``high`` of what is ``known``, or all of them."""
+    order = np.argsort(known)
+    own = in_document(found.content, strings.owner(found.first))
+    begin, end = np.searchsorted(known[order], own), np.searchsorted(known[order], own, side="right")
+    hit = np.repeat(np.arange(len(own)), end - begin)
+    first, last = found.first[hit], found.last[hit]
+    if low is not None and len(hit):
+        which = order[np.repeat(begin, end - begin) + np.arange(len(hit)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin)]
+        first, last = first + low[which], np.minimum(last, first + high[which])
+    edge = np.zeros(len(again) + 1, np.int64)
+    np.add.at(edge, first, 1)
+    np.add.at(edge, last + 1, -1)
+    again |= np.cumsum(edge[:-1]) > 0
+
+
+def _kept(ids: pa.Array, lot: Lot, gone: np.ndarray) -> pa.RecordBatch:
+    """Each document's remaining bytes, and how many runs of bytes have gone."""
+    opens = gone.copy()
+    opens[1:] &= ~gone[:-1]
+    starts = np.concatenate([[0], lot.ends[:-1]])
+    inner = starts[starts < len(gone)]
+    opens[inner] = gone[inner]
+    removed, spans = (np.diff(np.concatenate([[0], np.cumsum(flags)])[lot.ends], prepend=0) for flags in (gone, opens))
+    left, at = lot.text[~gone].tobytes(), np.concatenate([[0], np.cumsum(np.diff(lot.ends, prepend=0) - removed)]).tolist()
+    return pa.RecordBatch.from_arrays(
+        [ids, *map(pa.array, (np.diff(lot.ends, prepend=0), removed, spans)),
+         pa.array([left[a:b] for a, b in zip(at, at[1:])], pa.binary())],
+        names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
