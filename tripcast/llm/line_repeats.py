@@ -17,61 +17,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tripcast.llm.anchors import Sums, as_long, mixed
-from tripcast.llm.common import dealt, id_or_last, stored, text_bytes
+from tripcast.llm.anchors import as_long, flat, in_document, mixed, repeated
+from tripcast.llm.common import Lot, dealt, id_or_last, stored, text_bytes, text_lots
 from tripcast.llm.word_repeats import Words
 
 MIN_WORDS = 5  # shorter lines repeat by chance and stay
 EDIT_WORDS = 10  # from this length on, one word may differ
-TEXTS_AT_ONCE = 512
 NEWLINE = 10
 
 
 class Lines:
-    """The lines of a text and the hashes of those with enough words."""
-
-    def __init__(self, text: np.ndarray, min_words: int):
-        words = Words(text)
-        self.text, self.sums = text, words.sums()
-        self.ends = np.append(np.flatnonzero(text == NEWLINE), len(text))
-        last = np.searchsorted(words.start, self.ends)
+    """The lines of a lot of texts, and the hashes of those with enough words."""
+
+    def __init__(self, lot: Lot, min_words: int):
+        words = Words(lot.text, lot.ends)
+        self.lot, self.sums = lot, words.sums()
+        breaks = np.flatnonzero(lot.text == NEWLINE)
+        order = np.argsort(np.concatenate([2 * lot.ends, 2 * breaks + 1]), kind="stable")
+        self.end = np.concatenate([lot.ends, breaks])[order]
+        is_break = order >= len(lot.ends)
+        self.start = np.concatenate([[0], (self.end + is_break)[:-1]])
+        self.document = np.concatenate([[0], np.cumsum(~is_break)[:-1]])
+        last = np.searchsorted(words.start, self.end)
         first = np.concatenate([[0], last[:-1]])
         self.at = np.flatnonzero(last - first >= min_words)
         self.first, self.last = first[self.at], last[self.at]
-        self.hash = as_long(self.sums.between(self.first, self.last))
+        self.hash = self.sums.between(self.first, self.last)
+        self.owner = self.document[self.at]
 
     def halves(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """``(line, key)``: the first and last half of each line, for its own length and
-        for one word less.  Lines one word edit apart share one of these keys."""
-        long = self.last - self.first >= min_words
-        first, last, lines, keys = self.first[long], self.last[long], [], []
+        """``(which line, key)``: the first and last half of each line, for its own length
+        and for one word less.  Lines one word edit apart share one of these keys."""
+        long = np.flatnonzero(self.last - self.first >= min_words)
+        first, last, keys = self.first[long], self.last[long], []
         for less in (0, 1):
             size = last - first - less
             for side, start in enumerate((first, last - size // 2)):
-                lines.append(self.hash[long])
-                keys.append(as_long(mixed(self.sums.between(start, start + size // 2)
-                                          + (2 * size + side).astype(np.uint64))))
-        return np.concatenate(lines), np.concatenate(keys)
-
-    def shortened(self, k: int) -> np.ndarray:
-        """Hashes of the k-th line itself and of the line without each of its words."""
-        a, b = self.first[k], self.last[k]
-        total, down = self.sums.total, self.sums.down
-        i = np.arange(a, b)
-        rest = (total[i] - total[a]) + (total[b] - total[i + 1]) * down[1]
-        whole = np.concatenate([total[b:b + 1] - total[a:a + 1], rest]) * down[a]
-        whole[0] += np.uint64(b - a)
-        whole[1:] += np.uint64(b - a - 1)
-        return as_long(mixed(whole))
-
-    def words(self, k: int) -> list[bytes]:
-        at = self.at[k]
-        return self.text[self.ends[at - 1] + 1 if at else 0:self.ends[at]].tobytes().split()
-
-    def kept(self, gone: np.ndarray) -> bytes:
-        text, ends = self.text.tobytes(), self.ends.tolist()
-        starts = [0, *(e + 1 for e in ends)]
-        return b"\n".join([text[a:b] for a, b, drop in zip(starts, ends, gone.tolist()) if not drop])
+                keys.append(mixed(self.sums.between(start, start + size // 2) + (2 * size + side).astype(np.uint64)))
+        return np.tile(long, 4), np.concatenate(keys)
+
+    def known(self, lists: pa.ListArray) -> np.ndarray:
+        """Which lines are named in their document's list of hashes."""
+        hashes, row = flat(lists)
+        return np.isin(in_document(self.hash, self.owner), in_document(hashes.to_numpy(), row))
+
+    def texts_without(self, gone: np.ndarray) -> list[bytes]:
+        text, out, begin = self.lot.text.tobytes(), [], 0
+        drop = np.zeros(len(self.end), bool)
+        drop[self.at[gone]] = True
+        last = np.searchsorted(self.document, np.arange(len(self.lot.ends)), side="right")
+        touched = np.bincount(self.document[drop], minlength=len(last))
+        for k, (end, less) in enumerate(zip(last.tolist(), touched.tolist())):
+            if less:
+                stay = begin + np.flatnonzero(~drop[begin:end])
+                out.append(b"\n".join([text[a:b] for a, b in zip(self.start[stay].tolist(), self.end[stay].tolist())]))
+            else:
+                out.append(text[self.start[begin]:self.end[end - 1]])
+            begin = end
+        return out
+
+
+def shortened(line: np.ndarray) -> np.ndarray:
+    """Hashes of a line itself and of the line without each of its words."""
+    sums = Words(line).sums()
+    total, n = sums.total, len(sums.total) - 1
+    whole = np.concatenate([total[-1:], total[:-1] + (total[-1] - total[1:]) * sums.down[1]])
+    return as_long(mixed(whole + np.array([n] + [n - 1] * n, np.uint64)))
 
 
 def one_word_apart(a: list[str], b: list[str]) -> bool:
@@ -82,95 +93,91 @@ def one_word_apart(a: list[str], b: list[str]) -> bool:
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(at, TEXTS_AT_ONCE)
-
-
-def _longs(names: list[str], rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[np.empty(0, np.int64)]] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in columns], names=names)
-
-
 def repeated_lines(docs: DataFrame, min_words: int, edit_words: int) -> DataFrame:
-    """``(id, line)``: hashes of the lines of a document that another one has first, or
-    that are one word apart from a line that stands earlier."""
-    def emit_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            rows = []
-            for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                own = np.unique(Lines(text, min_words).hash)
-                rows.append((own, np.full(len(own), key)))
-            yield _longs(["line", "id"], rows)
-
-    def emit_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            rows = []
-            for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                lines, halves = Lines(text, min_words).halves(edit_words)
-                rows.append((halves, lines, np.full(len(lines), key)))
-            yield _longs(["half", "line", "id"], rows)
+    """``(id, known)``: hashes of the lines of a document that an earlier one has, or that
+    are one word apart from a line that stands earlier."""
+    def emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each line under its own hash and under its halves."""
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                lines = Lines(lot, min_words)
+                which, halves = lines.halves(edit_words)
+                which = np.concatenate([np.arange(len(lines.hash)), which])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(as_long(np.concatenate([lines.hash, halves]))), pa.array(as_long(lines.hash[which])),
+                     pa.array(ids[lot.rows][lines.owner[which]])], names=["key", "line", "id"])
 
     def emit_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Candidate lines with all their variants and the words to verify them by."""
-        for batch in _batches(batches):
-            rows = []
-            for key, text, wanted in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)),
-                                         batch.column(2).to_pylist()):
-                lines = Lines(text, min_words)
-                hashes, where = np.unique(lines.hash, return_index=True)
-                for k in where[np.isin(hashes, np.array(wanted, np.int64))].tolist():
-                    rows.append((int(lines.hash[k]), key, int(lines.at[k]), b" ".join(lines.words(k)), lines.shortened(k)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary()).cast(pa.string()),
-                 pa.array(columns[4], pa.list_(pa.int64()))], names=["line", "id", "at", "words", "variants"])
+        """The first occurrence of each line that may have a near neighbour."""
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                lines = Lines(lot, min_words)
+                wanted = np.flatnonzero(lines.known(batch.column(2)[lot.rows]) & ~lines.known(batch.column(3)[lot.rows]))
+                first = np.unique(in_document(lines.hash, lines.owner)[wanted], return_index=True)[1]
+                wanted = wanted[first]
+                text, at = lot.text.tobytes(), lines.at[wanted]
+                words = [b" ".join(text[a:b].split()) for a, b in zip(lines.start[at].tolist(), lines.end[at].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(as_long(lines.hash[wanted])), pa.array(ids[lot.rows][lines.owner[wanted]]),
+                     pa.array(at - np.searchsorted(lines.document, lines.owner[wanted])),
+                     pa.array(words, pa.binary()).cast(pa.string())], names=["line", "id", "at", "words"])
+
+    keys = docs.mapInArrow(emit_keys, "key long, line long, id long")
+    shared = (keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"),
+                                      F.min("id").alias("earliest"), F.max("id").alias("latest"))
+              .where("low != high or latest > earliest").select("key", "earliest", (F.col("low") != F.col("high")).alias("near")))
+    met = (keys.join(dealt(shared), "key").where("near or key = line and id > earliest").groupBy("id")
+           .agg(F.collect_set(F.when(F.col("near"), F.col("line"))).alias("near"),
+                F.collect_set(F.when(~F.col("near"), F.col("line"))).alias("later")))
+    met = stored(met)
+    candidates = stored(docs.join(met.where("size(near) > 0"), "id").select("id", "text", "near", "later")
+                        .mapInArrow(emit_candidates, "line long, id long, at long, words string"))
+    near = near_earlier_lines(candidates).groupBy("id").agg(F.collect_set("line").alias("edited"))
+    return (met.select("id", "later").join(near, "id", "full")
+            .select("id", F.concat(F.coalesce("later", F.array().cast("array<long>")),
+                                   F.coalesce("edited", F.array().cast("array<long>"))).alias("known")))
+
+
+def near_earlier_lines(lines: DataFrame) -> DataFrame:
+    """``(id, line)`` for lines that are one word apart from a line with an earlier place.
+
+    Lines that give the same variant by deleting a word at the same gap, or none, are one
+    edit apart.  So the earliest line of each gap is all that the others have to be compared
+    with: no group is ever turned into pairs.
+    """
+    def emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                variants = [shortened(t) for t in text_bytes(part.column(1))]
+                sizes = list(map(len, variants))
+                none = [np.empty(0, np.int64)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(none + variants)), pa.array(np.concatenate(none + [np.arange(n) for n in sizes])),
+                     pa.array(np.repeat(part.column(0).to_numpy(), sizes))], names=["variant", "gap", "line"])
 
     @F.arrow_udf(BooleanType())
     def verified(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([one_word_apart(x.split(" "), y.split(" ")) for x, y in zip(a.to_pylist(), b.to_pylist())])
-
-    own = docs.mapInArrow(emit_lines, "line long, id long")
-    source = (own.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("last > first").select("line", "first"))
-    exact = own.join(dealt(source), "line").where("id > first").select("id", "line")
-
-    halves = docs.mapInArrow(emit_halves, "half long, line long, id long")
-    shared = (halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-              .where("low != high").select("half"))
-    candidates = halves.join(dealt(shared), "half").groupBy("id").agg(F.collect_set("line").alias("lines"))
-    met = docs.join(candidates, "id").select("id", "text", "lines").mapInArrow(
-        emit_candidates, "line long, id long, at long, words string, variants array<long>")
-    lines = stored(met.groupBy("line").agg(F.min(F.struct("id", "at")).alias("place"), F.first("words").alias("words"),
-                                           F.first("variants").alias("variants")))
-    near = near_earlier_lines(lines, verified)
-    return exact.union(own.join(dealt(near), "line").select("id", "line"))
-
-
-def near_earlier_lines(lines: DataFrame, verified) -> DataFrame:
-    """Lines that are one word apart from a line with an earlier place.
-
-    A variant made by deleting at one gap, or not deleting at all, stands for lines that
-    are one edit apart.  So the earliest line of each gap, and of each variant, is all that
-    the others have to be compared with: no group is ever turned into pairs.
-    """
-    keys = lines.select("line", "place", F.posexplode("variants").alias("gap", "variant"))  # gap 0: the line itself
-    first = F.min(F.struct("place", "line")).alias("source")
-    by_gap = keys.groupBy("variant", "gap").agg(first)
-    shortened = by_gap.where("gap > 0")
-    replaced = keys.where("gap > 0").join(dealt(shortened), ["variant", "gap"])
+        return pa.array([one_word_apart(x.split(" "), y.split(" ")) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+
+    variants = lines.select("line", "words").mapInArrow(emit_variants, "variant long, gap long, line long")
+    shared = (variants.groupBy("variant").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+              .where("low != high").select("variant"))
+    places = lines.groupBy("line").agg(F.min(F.struct("id", "at")).alias("place"), F.first("words").alias("words"))
+    keys = stored(variants.join(dealt(shared), "variant").join(places.select("line", "place"), "line"))
+    by_gap = keys.groupBy("variant", "gap").agg(F.min(F.struct("place", "line")).alias("source"))
+    cut = by_gap.where("gap > 0")  # gap 0: no word deleted
+    replaced = keys.where("gap > 0").join(dealt(cut), ["variant", "gap"])
     inserted = keys.where("gap > 0").join(dealt(by_gap.where("gap = 0").drop("gap")), "variant")
-    deleted = keys.where("gap = 0").join(
-        dealt(shortened.groupBy("variant").agg(F.min("source").alias("source"))), "variant")
-    pairs = None
-    for part in (replaced, inserted, deleted):
-        part = part.where("source.place < place").select("line", F.col("source.line").alias("source"))
-        pairs = part if pairs is None else pairs.union(part)
-    texts = lines.select("line", "words")
-    return (pairs.distinct().join(texts, "line")
+    deleted = keys.where("gap = 0").join(dealt(cut.groupBy("variant").agg(F.min("source").alias("source"))), "variant")
+    pairs = [part.where("source.place < place").select("line", "place.id", F.col("source.line").alias("source"))
+             for part in (replaced, inserted, deleted)]
+    texts = places.select("line", "words")
+    return (pairs[0].union(pairs[1]).union(pairs[2]).distinct().join(texts, "line")
             .join(dealt(texts.select(F.col("line").alias("source"), F.col("words").alias("earlier"))), "source")
-            .where(verified("words", "earlier")).select("line").distinct())
+            .where(verified("words", "earlier")).select("id", "line").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -193,25 +200,21 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(id_or_last(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
     slim = rows.select("id", "text")
-    known = repeated_lines(slim, min_words, edit_words).groupBy("id").agg(F.collect_set("line").alias("known"))
+    known = repeated_lines(slim, min_words, edit_words)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            out = []
-            for text, present, hashes in zip(text_bytes(batch.column(1)), batch.column(1).is_valid().to_pylist(),
-                                             batch.column(2).to_pylist()):
-                lines = Lines(text, min_words)
-                later = np.ones(len(lines.hash), bool)
-                later[np.unique(lines.hash, return_index=True)[1]] = False
-                if hashes:
-                    later |= np.isin(lines.hash, np.array(hashes, np.int64))
-                gone = np.zeros(len(lines.ends), bool)
-                gone[lines.at[later]] = True
-                out.append((lines.kept(gone) if present else None, len(gone) if present else 0, int(gone.sum())))
-            text, total, removed = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(text, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
-                 pa.array(removed, pa.int64())], names=["row", "text", "n_lines", "n_removed"])
+        for batch in batches:
+            for lot in text_lots(batch.column(1)):
+                lines = Lines(lot, min_words)
+                gone, own = lines.known(batch.column(2)[lot.rows]), in_document(lines.hash, lines.owner)
+                again = repeated(own)
+                gone[np.setdiff1d(again, again[np.unique(own[again], return_index=True)[1]])] = True
+                kept = pa.array(lines.texts_without(gone), pa.binary()).cast(pa.string())
+                null = batch.column(1)[lot.rows].is_null().to_numpy(zero_copy_only=False)
+                total = np.bincount(lines.document, minlength=len(lot.ends)) * ~null
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[lot.rows], pa.array(kept.to_numpy(zero_copy_only=False), pa.string(), mask=null), pa.array(total),
+                     pa.array(np.bincount(lines.owner[gone], minlength=len(lot.ends)))], names=["row", "text", "n_lines", "n_removed"])
 
     schema = rows.select("row", "text").withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     done = rows.join(known, "id", "left").select("row", "text", "known").mapInArrow(apply, schema)
