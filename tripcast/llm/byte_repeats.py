@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.anchors import Stretches, Sums, as_long, covered, flat, in_document, mixed, repeated, stretches, whole_windows
+from tripcast.llm.anchors import Stretches, Sums, as_long, covered, flat, in_document, mixed, repeated, stretches
 from tripcast.llm.common import Lot, dealt, text_lots
 from tripcast.llm.suffixes import suffix_array
 
@@ -63,6 +63,12 @@ class Strings:
         """Which document of the lot holds the byte at ``at``."""
         return np.searchsorted(self.ends, at, side="right")
 
+    def repeating(self) -> np.ndarray:
+        """Window starts whose anchor occurs again in the same document."""
+        own = repeated(in_document(self.found.anchor, self.owner(self.found.first)))
+        size = self.found.last[own] - self.found.first[own] + 1
+        return np.repeat(self.found.first[own] - np.cumsum(size) + size, size) + np.arange(size.sum())
+
 
 def _ranges(sums: Sums, found: Stretches, chosen: np.ndarray, cut: Cut) -> Ranges:
     """Split stretches into ranges by the distance between window start and anchor."""
@@ -210,8 +216,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for lot in text_lots(batch.column(1)):
                 strings = Strings(lot, cut)
                 again = np.zeros(max(0, len(lot.text) - window + 1), bool)
-                starts = np.flatnonzero(whole_windows(lot.ends, window))
-                again[starts[repeated(in_document(strings.sums.grams(window)[starts], strings.owner(starts)))]] = True
+                starts = strings.repeating()
+                again[starts[repeated(in_document(strings.sums.between(starts, starts + window), strings.owner(starts)))]] = True
                 hashes, row = flat(batch.column(2)[lot.rows])
                 if len(hashes):
                     _mark(again, strings, strings.found, in_document(hashes.to_numpy(), row))
