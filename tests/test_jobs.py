@@ -98,7 +98,8 @@ def test_conform_all_counts(spark, odd, scratch):
     typed = spark.read.parquet(store.resolve(spark, table_path(scratch, "raw_exchange_typed")))
     assert typed.count() == counts["raw_exchange"]["valid"]
     assert set(counts["raw_flight_quotes"]) <= {"valid", "missing_write", "missing_airport",
-                                                "missing_departure", "missing_price", "bad_price"}
+                                                "missing_departure", "missing_price", "bad_price",
+                                                "copies_removed"}
 
 
 def test_climate_merge_counts(spark, sf001, scratch):

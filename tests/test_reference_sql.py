@@ -12,6 +12,8 @@ from compare import assert_same_rows, duckdb_result
 SQL_DIR = Path(exchange.__file__).parent
 # Columns that identify a row of each result.
 KEYS = {
+    "climate_station_outliers": ["rawWeatherGlobalSummaryId", "measure"],
+    "fare_trend_per_airport": ["airportId", "apiCallId"],
     "exchange_summary": ["currencyUnit"], "recent_rate_means": ["currencyUnit"],
     "recent_rate_points": ["currencyUnit"], "rate_labels": ["currencyUnit"],
     "currency_latest_name": ["currencyUnit"], "currency_code_collisions": ["code"],

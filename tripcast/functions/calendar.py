@@ -27,6 +27,11 @@ def ts_literal(value: datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def naive_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a naive timestamp as stored, whatever the session's time zone."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def day_start(ts: Column) -> Column:
     """Midnight of a naive timestamp, as a naive timestamp (no time zone involved)."""
     return F.to_date(ts).cast("timestamp_ntz")
@@ -37,7 +42,7 @@ def sequence_id(prefix: str, position: Column, as_of: datetime | Column) -> Colu
     if isinstance(as_of, datetime):
         stamp = F.lit(run_stamp(as_of))
     else:
-        stamp = F.date_format(as_of, "yyyyMMddHHmmss")
+        stamp = F.regexp_replace(naive_text(as_of), "[^0-9]", "")
     return F.format_string("%s_%04d_%s", F.lit(prefix), position.cast("long"), stamp)
 
 

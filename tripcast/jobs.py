@@ -9,6 +9,7 @@ replacements go through :func:`tripcast.sources.store.publish`.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
-from tripcast.functions.calendar import ts_literal
+from tripcast.functions.calendar import run_stamp, ts_literal
 from tripcast.plans import climate, destination, exchange, flights, quality
 from tripcast.operators.ranking import latest_per_key
 from tripcast.sources import store
@@ -48,13 +49,23 @@ def run_summaries(tables: Tables, as_of: datetime) -> dict[str, DataFrame]:
     }
 
 
+def missing_rows(df: DataFrame, table: str, name: str, as_of: datetime) -> DataFrame:
+    """A run's rows that ``table`` does not hold yet: all of them, or what a stopped append left out.
+
+    A run's ids depend only on its input and ``as_of``, so they tell which rows are there.
+    """
+    spark, schema = df.sparkSession, SCHEMAS.get(name, DESTINATION_SCHEMA)
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if not store.exists(spark, table):
+        return rows
+    key = SNAPSHOT_IDS.get(name, DESTINATION_SCHEMA.fieldNames()[0])
+    stored = spark.read.schema(schema).parquet(store.resolve(spark, table))
+    return rows.join(stored.where(F.col("created") == ts_literal(as_of)).select(key), key, "left_anti").select(*rows.columns)
+
+
 def append_once(df: DataFrame, table: str, name: str, as_of: datetime) -> int:
-    """Append a run's rows unless ``table`` already holds rows created at ``as_of``."""
-    spark = df.sparkSession
-    if store.has_run(spark, table, SCHEMAS.get(name, DESTINATION_SCHEMA), as_of):
-        return 0
-    schema = SCHEMAS.get(name, DESTINATION_SCHEMA)
-    return store.append_rows(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), table)
+    """Append those of a run's rows that ``table`` does not hold yet."""
+    return store.append_rows(missing_rows(df, table, name, as_of), table)
 
 
 def _total(spark: SparkSession, table: str, name: str) -> int:
@@ -115,15 +126,31 @@ def daily_destination_refresh(tables: Tables, lake: str, as_of: datetime = DEFAU
     """The daily run: three summaries appended to the lake's snapshots, then
     destination scores from the enlarged snapshots, appended to the score table.
 
-    Guards run before any write; each append is skipped when the table already
-    holds this run, so a rerun with the same ``as_of`` completes a stopped run
-    without adding rows twice.  Returns the run's destination rows.
+    All four results are computed and stored aside first, so a run that fails leaves
+    every table as it was.  Only then are their rows appended; a rerun with the same
+    ``as_of`` adds what a stopped run left out, and nothing twice.  Returns the run's
+    destination rows.
     """
     spark = tables.spark
-    counts = append_run_snapshots(tables, lake, as_of)
-    for row in counts.collect():
-        log.info("%s: appended %d, total %d", row.table, row.appended, row.total)
-    append_destination_scores(tables, lake, as_of)
+    aside = f"{lake.rstrip('/')}/_runs/{run_stamp(as_of)}-{uuid.uuid4().hex[:8]}"
+
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        schema = SCHEMAS.get(name, DESTINATION_SCHEMA)
+        df.write.parquet(f"{aside}/{name}")
+        return spark.read.schema(schema).parquet(f"{aside}/{name}")
+
+    results, enlarged = {}, {}
+    for name, summary in run_summaries(tables, as_of).items():
+        results[name] = staged(name, missing_rows(summary, table_path(lake, name), name, as_of))
+        stored = Tables(spark, lake, {name: table_path(lake, name)})
+        enlarged[name] = stored[name].unionByName(results[name]) if store.exists(spark, table_path(lake, name)) \
+            else results[name]
+    scores = destination.destination_score(tables["place_static"], enlarged["weather_snapshots"],
+                                           enlarged["exchange_snapshots"], enlarged["fare_snapshots"], as_of)
+    results[DESTINATION_TABLE] = staged(
+        DESTINATION_TABLE, missing_rows(scores, table_path(lake, DESTINATION_TABLE), DESTINATION_TABLE, as_of))
+    for name, rows in results.items():
+        log.info("%s: appended %d rows", name, store.append_rows(rows, table_path(lake, name)))
     stored_scores = store.resolve(spark, table_path(lake, DESTINATION_TABLE))
     out = spark.read.schema(DESTINATION_SCHEMA).parquet(stored_scores)
     return out.where(F.col("created") == ts_literal(as_of))
@@ -149,15 +176,17 @@ def compact_stored_table(spark: SparkSession, lake: str, name: str) -> int:
 
 
 def store_conformed(conformed: DataFrame, valid: str, quarantine: str, reason: str = "reason",
-                    partition_by: list[str] | None = None) -> dict[str, int]:
+                    partition_by: list[str] | None = None, keep_flagged: bool = False) -> dict[str, int]:
     """Write usable rows to ``valid`` and rejected rows to ``quarantine``; return counts per reason.
 
+    With ``keep_flagged`` the typed table holds every row, with its reason.
+
     Two passes over the input instead of caching it: at scale a re-scan is
     cheaper than holding the whole conformed input.  Per-reason counts come
     from the quarantine table, which holds only rejected rows.
     """
     spark = conformed.sparkSession
-    usable = conformed.where(F.col(reason).isNull()).drop(reason)
+    usable = conformed if keep_flagged else conformed.where(F.col(reason).isNull()).drop(reason)
     if partition_by:
         # Range partitioning on (partition value, row hash) writes each partition
         # value into few files while a large value still spreads over several tasks.
@@ -178,12 +207,18 @@ CONFORM_JOBS = {
 }
 
 
+# Tables whose flagged rows are still of use and stay in the typed table.
+KEEP_FLAGGED = {"raw_seoul_weather", "place_static"}
+
+
 def conform_all(tables: Tables, lake: str) -> dict[str, dict[str, int]]:
     """Run every conform job into ``<lake>/<table>_typed`` and ``<lake>/<table>_quarantine``."""
     out = {}
     for name, (job, reason, parts) in CONFORM_JOBS.items():
         out[name] = store_conformed(job(tables[name]), table_path(lake, f"{name}_typed"),
-                                    table_path(lake, f"{name}_quarantine"), reason, parts)
+                                    table_path(lake, f"{name}_quarantine"), reason, parts, name in KEEP_FLAGGED)
+        if name == "raw_flight_quotes":  # quotes delivered twice are stored once
+            out[name]["copies_removed"] = tables[name].count() - sum(out[name].values())
     return out
 
 
@@ -242,11 +277,13 @@ def merge_climate(batch: DataFrame, curated: str) -> dict[str, int]:
     return {"inserted": diff["inserted"], "replaced": diff["replaced"]}
 
 
+EMPTY_DAYS = "_empty"  # below a backfill's folder: a folder for each finished day without rows
+
+
 def _stored_days(spark: SparkSession, out_dir: str) -> set[date]:
-    if not store.exists(spark, out_dir):
-        return set()
-    days = spark.read.parquet(out_dir).select("day").distinct().collect()
-    return {r.day for r in days}
+    """Days with a folder of their own, and days that were found to have no rows."""
+    return {date.fromisoformat(name[4:]) for folder in (out_dir, f"{out_dir}/{EMPTY_DAYS}")
+            for name in store.list_folders(spark, folder) if name.startswith("day=")}
 
 
 def _missing_chunks(done: set[date], first: date, last: date, chunk_days: int) -> list[tuple[date, date]]:
@@ -272,6 +309,8 @@ def backfill(compute, spark: SparkSession, out_dir: str, first: date, last: date
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for lo, hi in chunks:
         compute(lo, hi).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+        for day in set(exchange.day_range(lo, hi)) - _stored_days(spark, out_dir):
+            store.make_folder(spark, f"{out_dir}/{EMPTY_DAYS}/day={day}")
         log.info("stored days %s..%s", lo, hi)
     return chunks
 

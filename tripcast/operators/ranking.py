@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+NUMBERING_BUCKETS = 256  # tasks that share the numbering of a large table
+SALTS = 32  # parts into which a key's rows are split for a first top-n
+
+
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
@@ -31,6 +35,17 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return rank_within(df, keys, order, name).where(F.col(name) <= F.lit(n))
 
 
+def top_n_spread(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int, row_id: str,
+                 name: str = "rn") -> DataFrame:
+    """:func:`top_n_per_key` for keys that may hold a large share of all rows.
+
+    The first ``n`` of each of a key's :data:`SALTS` parts are found first, so no task
+    ranks more than ``SALTS * n`` rows of a key afterwards.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    return top_n_per_key(top_n_per_key(salted, [*keys, "_salt"], order, n, "_rn").drop("_salt", "_rn"), keys, order, n, name)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key in ``order`` (for example newest ``created``, then greatest id)."""
     return top_n_per_key(df, keys, order, 1, "_rn").drop("_rn")
@@ -66,7 +81,7 @@ def order_buckets(df: DataFrame, key: str, buckets: int, per_bucket: int = 64) -
 
 
 def number_rows_distributed(df: DataFrame, key: str, name: str = "position",
-                            buckets: int | None = None) -> DataFrame:
+                            buckets: int = NUMBERING_BUCKETS) -> DataFrame:
     """Gap-free 1..n positions in ascending ``key`` without moving all rows into one task.
 
     Boundary values sampled once on the driver (a bounded sample) become
@@ -75,11 +90,9 @@ def number_rows_distributed(df: DataFrame, key: str, name: str = "position",
     count (one small row per bucket) gives the offsets.  ``key`` must be
     unique and not NULL.
     """
-    n = buckets or df.sparkSession.sparkContext.defaultParallelism
-    bounds = order_buckets(df, key, n)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(key) > F.lit(b)).cast("int")
+    bounds = order_buckets(df, key, buckets)
+    # One flat expression over a constant array, however many buckets there are.
+    bucket = F.size(F.filter(F.lit(bounds), lambda b: F.col(key) > b)) if bounds else F.lit(0)
     keyed = df.withColumn("_bucket", bucket)
     local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -92,16 +105,3 @@ def number_rows_distributed(df: DataFrame, key: str, name: str = "position",
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_local", "_offset"))
 
-
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than cores.
-
-    Used before work that multiplies rows (repeating quotes per day): a small
-    file gives one or two splits, which would leave the rest of the cluster
-    idle.  Large inputs already have many splits and are left as they are, so
-    no shuffle is added at scale.  Counting splits plans the scan; it runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df

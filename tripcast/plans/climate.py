@@ -298,3 +298,24 @@ def refresh_weather(snapshots: DataFrame, seoul_today: float | None, as_of: date
 def weather_refresh(snapshots: DataFrame, seoul: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every stored weather row refreshed with today's home temperature."""
     return refresh_weather(snapshots, home_temperature(seoul), as_of)
+
+
+def climate_station_outliers(rows: DataFrame, limit: float = 4) -> DataFrame:
+    """Measures of a station's month that lie more than ``limit`` spreads from the mean of
+    their region and calendar month.  The spread is that of all regions together, so that
+    regions with few stations are judged as well."""
+    key = ["country", "state", "calendarMonth"]
+    usable = (rows.where((F.col("measureDate") > ts_literal(CUTOFF)) & F.col("country").isNotNull() & F.col("state").isNotNull())
+              .withColumn("calendarMonth", F.month("measureDate"))
+              .withColumns({m: F.when(~F.isnan(m) & (F.abs(m) < float("inf")), F.col(m)) for m in SCORED_MEASURES}))
+    means = usable.groupBy(*key).agg(*[F.avg(m).alias(f"mean_{m}") for m in SCORED_MEASURES])
+    joined = usable.join(means, key)
+    spread = joined.agg(*[F.sqrt(F.avg((F.col(m) - F.col(f"mean_{m}")) ** 2)).alias(f"spread_{m}") for m in SCORED_MEASURES])
+    measured = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"mean_{m}").alias("regionMean"),
+                         F.try_divide(F.col(m) - F.col(f"mean_{m}"), F.col(f"spread_{m}")).alias("deviation"))
+                for m in SCORED_MEASURES]
+    columns = ["rawWeatherGlobalSummaryId", "station", "country", "state", "measureDate"]
+    far = F.filter(F.array(*measured), lambda x: F.abs(x["deviation"]) > limit)
+    return (joined.crossJoin(F.broadcast(spread))  # one row
+            .select(*columns, F.explode(far).alias("m")).select(*columns, "m.*")
+            .dropDuplicates(["rawWeatherGlobalSummaryId", "measure"]))

@@ -21,7 +21,7 @@ from tripcast import DEFAULT_AS_OF
 from tripcast.functions.calendar import sequence_id, stamp_run, ts_literal
 from tripcast.functions.numbers import parse_number, parse_rate_decimal
 from tripcast.functions.sentences import RATE_LEVEL, RATE_TREND
-from tripcast.operators.ranking import number_rows, spread_small_input, top_n_per_key
+from tripcast.operators.ranking import number_rows, top_n_per_key, top_n_spread
 
 
 def newest_first() -> list[Column]:
@@ -48,7 +48,7 @@ def rated_quotes(raw: DataFrame, *extra: str) -> DataFrame:
 
 def ranked_quotes(raw: DataFrame, n: int = WINDOW, keys: Sequence[str] = ()) -> DataFrame:
     """The newest ``n`` quotes of each currency (per extra ``keys``), with position ``rn``."""
-    return top_n_per_key(rated_quotes(raw, *keys), [*keys, "currencyUnit"], newest_first(), n)
+    return top_n_spread(rated_quotes(raw, *keys), [*keys, "currencyUnit"], newest_first(), n, "rawExchangeId")
 
 
 def recent_rows_per_currency(raw: DataFrame, n: int = WINDOW) -> DataFrame:
@@ -235,7 +235,8 @@ def exchange_quote_lateness(raw: DataFrame) -> DataFrame:
     """How late quotes are written after their rate time, per currency."""
     rows = raw.where(F.col("currencyUnit").isNotNull() & F.col("rateDate").isNotNull()
                      & F.col("writeDate").isNotNull())
-    delay_hours = F.expr("timestampdiff(HOUR, rateDate, writeDate)")
+    late = F.col("writeDate") - F.col("rateDate")  # naive times: no zone is involved
+    delay_hours = F.extract(F.lit("DAY"), late) * 24 + F.extract(F.lit("HOUR"), late)
     return rows.groupBy("currencyUnit").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.count_if(F.col("writeDate") > F.col("rateDate") + F.expr("INTERVAL 1 DAY")).alias("late"),
@@ -250,23 +251,20 @@ def day_range(first: date, last: date) -> list[date]:
 def backfill_candidates(rated: DataFrame, first: date, last: date, n: int = WINDOW) -> DataFrame:
     """Quotes that can rank among a currency's newest ``n`` on some day in [first, last].
 
-    ``rated`` is :func:`rated_quotes` output carrying ``writeDate``.  A quote
-    visible on the first day but outside that day's newest ``n`` has at least
-    ``n`` quotes ahead of it on every later day too, so only the first day's
-    newest ``n`` and the quotes written later can matter.  Each candidate is
-    repeated for every day on which it is visible (written by noon).
+    ``rated`` is :func:`rated_quotes` output carrying ``writeDate``.  Quotes that
+    become visible on the same day (written by noon) appear together on every later
+    day too, so only the newest ``n`` of them can ever rank.  These are repeated for
+    every day on which they are visible.
     """
-    noon_first = datetime.combine(first, time(12))
     noon_last = datetime.combine(last, time(12))
     rows = rated.where(F.col("writeDate").isNotNull() & (F.col("writeDate") <= ts_literal(noon_last)))
-    base = top_n_per_key(rows.where(F.col("writeDate") <= ts_literal(noon_first)),
-                         ["currencyUnit"], newest_first(), n).drop("rn")
-    later = rows.where(F.col("writeDate") > ts_literal(noon_first))
     # First day whose noon is at or after the write time.
     first_day = F.greatest(F.lit(first), F.to_date(
         F.col("writeDate") + F.expr("INTERVAL 12 HOURS") - F.expr("INTERVAL 1 MICROSECOND")))
-    return (base.unionByName(later)
-            .withColumn("day", F.explode(F.sequence(first_day, F.lit(last)))).drop("writeDate"))
+    newest = top_n_spread(rows.withColumn("first_day", first_day), ["currencyUnit", "first_day"], newest_first(), n,
+                          "rawExchangeId")
+    return (newest.withColumn("day", F.explode(F.sequence("first_day", F.lit(last))))
+            .drop("writeDate", "first_day", "rn"))
 
 
 def exchange_backfill(raw: DataFrame, first: date = date(2023, 11, 1),
@@ -275,7 +273,7 @@ def exchange_backfill(raw: DataFrame, first: date = date(2023, 11, 1),
 
     Rates are parsed once per quote, before candidates are repeated per day.
     """
-    rated = spread_small_input(rated_quotes(raw, "writeDate"), "rawExchangeId")
+    rated = rated_quotes(raw, "writeDate")
     candidates = backfill_candidates(rated, first, last)
     ranked = top_n_per_key(candidates, ["day", "currencyUnit"], newest_first(), WINDOW)
     stats = window_stats(ranked, ["day", "currencyUnit"], SUMMARY_SIZES)
@@ -295,7 +293,7 @@ def parse_rate_text(raw: DataFrame) -> DataFrame:
 
 
 def exchange_rate_daily(raw: DataFrame) -> DataFrame:
-    """Per currency and rate day: the closing rate (newest quote of the day), the day's
+    """Per currency and rate day: the closing rate (newest readable quote of the day), the day's
     low and high parsed rate and the number of quotes, for rate charts.
 
     One aggregate keyed by (unit, day) that combines map-side, so a hot
@@ -303,6 +301,6 @@ def exchange_rate_daily(raw: DataFrame) -> DataFrame:
     """
     rated = rated_quotes(raw).where(F.col("rateDate").isNotNull())
     return rated.groupBy("currencyUnit", F.to_date("rateDate").alias("day")).agg(
-        F.max_by("rate", F.struct("rateDate", "rawExchangeId")).alias("closeRate"),
+        F.max_by("rate", F.when(F.col("rate").isNotNull(), F.struct("rateDate", "rawExchangeId"))).alias("closeRate"),
         F.min("rate").alias("lowRate"), F.max("rate").alias("highRate"),
         F.count(F.lit(1)).alias("quotes"))

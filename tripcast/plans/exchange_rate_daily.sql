@@ -7,5 +7,5 @@ WITH q AS (
 SELECT currencyUnit, CAST(rateDate AS DATE) AS day,
        max(rate) FILTER (WHERE rn = 1) AS closeRate, min(rate) AS lowRate, max(rate) AS highRate, count(*) AS quotes
 FROM (SELECT *, row_number() OVER (PARTITION BY currencyUnit, CAST(rateDate AS DATE)
-                                   ORDER BY rateDate DESC, rawExchangeId DESC) AS rn FROM q)
+                                   ORDER BY rate IS NULL, rateDate DESC, rawExchangeId DESC) AS rn FROM q)
 GROUP BY 1, 2

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
-from tripcast.functions.calendar import day_start, sequence_id, stamp_run, ts_literal
+from tripcast.functions.calendar import day_start, naive_text, sequence_id, stamp_run, ts_literal
 from tripcast.functions.numbers import nan_to_null
 from tripcast.functions.sentences import FARE_TEMPLATE
 from tripcast.operators.guards import NotEnoughRows
@@ -93,14 +93,16 @@ def flight_batch_guard(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> Data
         "apiCallId string, rows bigint, newestWrite timestamp_ntz")
 
 
-def with_call_times(batch: DataFrame, as_of: datetime | None) -> DataFrame:
-    """Attach each call's newest write ``_W`` and its run time ``_as_of``.
+def timed_latest_call(quotes: DataFrame, as_of: datetime) -> DataFrame:
+    """The newest call's rows with its newest write ``_W`` and the run time ``_as_of``."""
+    call = newest_call(quotes).select("apiCallId", F.col("W").alias("_W"))
+    return quotes.join(F.broadcast(call), "apiCallId").withColumn("_as_of", ts_literal(as_of))  # one row
 
-    ``as_of`` None means every call runs at its own newest write time.
-    """
-    w = batch.groupBy("apiCallId").agg(F.max("writeDate").alias("_W"))
-    run = F.col("_W") if as_of is None else ts_literal(as_of)
-    return batch.join(w, "apiCallId").withColumn("_as_of", run)
+
+def timed_usable_calls(quotes: DataFrame, minimum: int) -> DataFrame:
+    """All usable calls' rows; each call runs at its own newest write time."""
+    calls = usable_calls(quotes, minimum).where("usable").select("apiCallId", F.col("lastWrite").alias("_W"))
+    return quotes.join(calls, "apiCallId").withColumn("_as_of", F.col("_W"))
 
 
 def _outbound_filter() -> Column:
@@ -117,7 +119,7 @@ def outbound_quotes(timed: DataFrame) -> DataFrame:
 
 
 def outbound_window_quotes(quotes: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    timed = with_call_times(latest_flight_call(quotes), as_of)
+    timed = timed_latest_call(quotes, as_of)
     return outbound_quotes(timed).select(
         "rawFlightQuotesId", "apiCallId", "minPrice", "queryOriginPlace", "queryDestinationPlace",
         "quoteFirstDepartureDate", "writeDate")
@@ -127,7 +129,7 @@ def cheapest_returns(batch: DataFrame) -> DataFrame:
     """One row per (call, origin, departure): the lowest real price, NULL when none."""
     return (batch.where(F.col("queryOriginPlace").isNotNull()
                         & F.col("quoteFirstDepartureDate").isNotNull())
-            .groupBy("apiCallId", F.col("queryOriginPlace").alias("_ret_origin"),
+            .groupBy(F.col("apiCallId").alias("_ret_call"), F.col("queryOriginPlace").alias("_ret_origin"),
                      F.col("quoteFirstDepartureDate").alias("_ret_departure"))
             .agg(F.min(nan_to_null(F.col("minPrice"))).alias("_ret_price")))
 
@@ -138,17 +140,16 @@ def pair_round_trips(outbound: DataFrame, batch: DataFrame, stay_days: int = STA
     returns = cheapest_returns(batch)
     back = F.col("quoteFirstDepartureDate") + F.expr(f"INTERVAL {stay_days} DAYS")
     keyed = outbound.withColumn("_back", back)
-    cond = [keyed["apiCallId"] == returns["apiCallId"],
+    cond = [keyed["apiCallId"] == returns["_ret_call"],
             keyed["queryDestinationPlace"] == returns["_ret_origin"],
             keyed["_back"] == returns["_ret_departure"]]
-    joined = keyed.join(returns, cond, "left").drop(returns["apiCallId"])
-    fmt = "yyyy-MM-dd HH:mm:ss"
+    joined = keyed.join(returns, cond, "left").drop("_ret_call")
     return joined.select(
         "*",
         F.when(F.col("_ret_departure").isNull(),
-               F.concat(F.date_format("quoteFirstDepartureDate", fmt), F.lit("no")))
-        .otherwise(F.concat_ws("_", F.date_format("quoteFirstDepartureDate", fmt),
-                               F.date_format("_ret_departure", fmt))).alias("roundTripDate"),
+               F.concat(naive_text(F.col("quoteFirstDepartureDate")), F.lit("no")))
+        .otherwise(F.concat_ws("_", naive_text(F.col("quoteFirstDepartureDate")),
+                               naive_text(F.col("_ret_departure")))).alias("roundTripDate"),
         (nan_to_null(F.col("minPrice")) + F.col("_ret_price")).alias("roundTripPrice"),
         F.col("queryDestinationPlace").alias("airportId"),
     )
@@ -156,8 +157,8 @@ def pair_round_trips(outbound: DataFrame, batch: DataFrame, stay_days: int = STA
 
 def round_trip_fares(quotes: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One priced (or unpriced) round trip per outbound quote of the newest call."""
-    batch = latest_flight_call(quotes)
-    trips = pair_round_trips(outbound_quotes(with_call_times(batch, as_of)), batch)
+    batch = timed_latest_call(quotes, as_of)
+    trips = pair_round_trips(outbound_quotes(batch), batch)
     return trips.select("rawFlightQuotesId", "airportId", "roundTripDate", "roundTripPrice")
 
 
@@ -215,14 +216,23 @@ def usable_calls(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
 
 def fare_summary_per_call(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
     """The fare summary of every usable call, each run at its own newest write time."""
-    keep = usable_calls(quotes, minimum).where("usable").select("apiCallId")
-    batch = quotes.join(keep, "apiCallId", "left_semi")
-    timed = with_call_times(batch, None)
-    trips = pair_round_trips(outbound_quotes(timed), batch).withColumn("_run", F.col("_as_of"))
+    batch = timed_usable_calls(quotes, minimum)
+    trips = pair_round_trips(outbound_quotes(batch), batch).withColumn("_run", F.col("_as_of"))
     summary = _fare_summary(trips, F.col("_run"), ("apiCallId", "_run"))
     return summary.select("apiCallId", *SUMMARY_COLUMNS)
 
 
+def fare_trend_per_airport(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
+    """The lowest priced one-week round trip per airport of every usable call, for fare charts."""
+    batch = timed_usable_calls(quotes, minimum)
+    outbound = outbound_quotes(batch).where(F.col("queryDestinationPlace").isNotNull())
+    trips = pair_round_trips(outbound, batch).where(F.col("roundTripPrice").isNotNull())
+    best = F.min(F.struct("roundTripPrice", "quoteFirstDepartureDate"))
+    return (trips.groupBy("airportId", "apiCallId", F.col("_W").alias("calledAt")).agg(best.alias("best"))
+            .select("airportId", "apiCallId", "calledAt", F.col("best.roundTripPrice").cast("int").alias("lowestFare"),
+                    F.col("best.quoteFirstDepartureDate").alias("departure")))
+
+
 def calls_too_small(quotes: DataFrame, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
     """Calls skipped by :func:`fare_summary_per_call`, with their row counts."""
     return usable_calls(quotes, minimum).where(~F.col("usable")).select("apiCallId", "rows")

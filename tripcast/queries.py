@@ -9,6 +9,7 @@ streams) live in :mod:`tripcast.jobs` and :mod:`tripcast.streaming`.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tripcast.session import shared_dir
 from tripcast.sources.tables import Tables
 from tripcast.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
@@ -283,38 +286,40 @@ def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
 # --- streams (run until caught up over the files in ``root``) ----------------------
 
 
+def arriving(root: str, name: str) -> str:
+    """A stream source for table ``name``, whether it is one file or a folder of part files.
+
+    A file stream needs a pattern to accept a single file as its source.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _stream_work(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stream_raw_exchange(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_raw_exchange(spark, root, _stream_work(spark, "raw_exchange"),
-                                       glob="raw_exchange.parquet")
+    return streams.stream_raw_exchange(spark, arriving(root, "raw_exchange"), _stream_work(spark, "raw_exchange"))
 
 
 def stream_flight_calls(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_flight_calls(spark, root, _stream_work(spark, "flight_calls"),
-                                       glob="raw_flight_quotes.parquet")
+    return streams.stream_flight_calls(spark, arriving(root, "raw_flight_quotes"), _stream_work(spark, "flight_calls"))
 
 
 def stream_exchange_summary(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_exchange_summary(spark, root, _stream_work(spark, "exchange_summary"),
-                                           glob="raw_exchange.parquet")
+    return streams.stream_exchange_summary(spark, arriving(root, "raw_exchange"), _stream_work(spark, "exchange_summary"))
 
 
 def stream_seoul_latest(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_seoul_latest(spark, root, _stream_work(spark, "seoul_latest"),
-                                       glob="raw_seoul_weather.parquet")
+    return streams.stream_seoul_latest(spark, arriving(root, "raw_seoul_weather"), _stream_work(spark, "seoul_latest"))
 
 
 def stream_flight_fare_summary(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_flight_fare_summary(spark, root, _stream_work(spark, "fare_summary"),
-                                              glob="raw_flight_quotes.parquet")
+    return streams.stream_flight_fare_summary(spark, arriving(root, "raw_flight_quotes"), _stream_work(spark, "fare_summary"))
 
 
 def stream_climate_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_climate_upsert(spark, root, _stream_work(spark, "climate_upsert"),
-                                         glob="raw_climate_summary.parquet")
+    return streams.stream_climate_upsert(spark, arriving(root, "raw_climate_summary"), _stream_work(spark, "climate_upsert"))
 
 
 # --- further queries -----------------------------------------------------------------
@@ -326,3 +331,15 @@ def exchange_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def destination_rank_daily(spark: SparkSession, root: str) -> DataFrame:
     return destination.destination_rank_daily(*_snapshots(spark, root))
+
+
+def fare_trend_per_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Also logs the calls that are left out because they are too small."""
+    quotes = _t(spark, root)["raw_flight_quotes"]
+    for call in flights.calls_too_small(quotes).toLocalIterator():
+        log.warning("call %s skipped: %d rows", call["apiCallId"], call["rows"])
+    return flights.fare_trend_per_airport(quotes)
+
+
+def climate_station_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return climate.climate_station_outliers(_t(spark, root)["raw_climate_summary"])

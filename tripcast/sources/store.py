@@ -99,15 +99,6 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     return rows
 
 
-def has_run(spark: SparkSession, table: str, schema, created: datetime) -> bool:
-    """Whether ``table`` already holds rows stamped ``created`` (a run already appended)."""
-    if not exists(spark, table):
-        return False
-    stored = spark.read.schema(schema).parquet(resolve(spark, table))
-    from tripcast.functions.calendar import ts_literal
-    return stored.where(F.col("created") == ts_literal(created)).limit(1).count() > 0
-
-
 # --- tables kept per partition ---------------------------------------------------------
 #
 # A partitioned table keeps one pointer per partition under ``<table>/_parts/<value>``.
@@ -118,7 +109,7 @@ def has_run(spark: SparkSession, table: str, schema, created: datetime) -> bool:
 PARTS = "_parts"
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     fs = _fs(spark, path)
     p = _hadoop_path(spark, path)
     if not fs.exists(p):
@@ -126,10 +117,14 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    _fs(spark, path).mkdirs(_hadoop_path(spark, path))
+
+
 def partition_paths(spark: SparkSession, table: str, values: list[str] | None = None) -> list[str]:
     """Current data folders of the table's partitions (all, or only ``values``)."""
     root = table.rstrip("/")
-    names = _list_dirs(spark, f"{root}/{PARTS}") if values is None else [str(v) for v in values]
+    names = list_folders(spark, f"{root}/{PARTS}") if values is None else [str(v) for v in values]
     paths = []
     for name in names:
         target = _pointer_text(spark, f"{root}/{PARTS}/{name}")
@@ -147,7 +142,7 @@ def publish_partitions(df: DataFrame, table: str, column: str) -> int:
     root = table.rstrip("/")
     version = f"v-{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows = counted_write(df, f"{root}/{version}", "overwrite", [column])
-    for part in _list_dirs(spark, f"{root}/{version}"):
+    for part in list_folders(spark, f"{root}/{version}"):
         if part.startswith(f"{column}="):
             value = part[len(column) + 1:]
             _write_pointer(spark, f"{root}/{PARTS}/{value}", f"{version}/{part}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
 from tripcast.jobs import merge_climate, read_curated_climate
-from tripcast.operators.guards import NotEnoughRows
+from tripcast.operators.guards import MissingInput, NotEnoughRows
 from tripcast.operators.ranking import top_n_per_key
 from tripcast.plans import climate, exchange, flights, quality
 from tripcast.sources import store
@@ -25,12 +25,9 @@ from tripcast.sources.tables import SCHEMAS
 log = logging.getLogger(__name__)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
-                 max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream of the parquet files of table ``name`` arriving in ``folder``."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -65,8 +62,7 @@ VALID_EXCHANGE_SCHEMA = ("rawExchangeId string, unit string, currencyName string
                          "rateDate timestamp_ntz, writeDate timestamp_ntz, result int")
 
 
-def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None,
+def stream_raw_exchange(spark: SparkSession, source: str, work: str, trigger_interval: str | None = None,
                         max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Type arriving exchange quotes into a table of valid rows and a quarantine table.
 
@@ -87,7 +83,7 @@ def stream_raw_exchange(spark: SparkSession, source: str, work: str, glob: str |
             conformed.unpersist()
 
     query = run_until_caught_up(
-        table_stream(spark, source, "raw_exchange", glob, max_files).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_exchange", max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/raw_exchange"), "raw_exchange", trigger_interval)
     if trigger_interval:
         return query
@@ -140,8 +136,7 @@ def replace_keys(spark: SparkSession, table: str, fresh: DataFrame, key: str, ke
     store.publish(fresh, table)
 
 
-def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None,
+def stream_flight_calls(spark: SparkSession, source: str, work: str, trigger_interval: str | None = None,
                         max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Per-call quote counts kept current as quotes arrive.
 
@@ -159,7 +154,7 @@ def stream_flight_calls(spark: SparkSession, source: str, work: str, glob: str |
             replace_keys(spark, stats, fresh, "apiCallId", calls)
 
     query = run_until_caught_up(
-        table_stream(spark, source, "raw_flight_quotes", glob, max_files).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_flight_quotes", max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/flight_calls"), "flight_calls", trigger_interval)
     if trigger_interval:
         return query
@@ -174,7 +169,7 @@ def newest_from_call_sizes(sizes: DataFrame):
 
 
 def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
-                               glob: str | None = None, trigger_interval: str | None = None,
+                               trigger_interval: str | None = None,
                                minimum: int = flights.MIN_BATCH_ROWS,
                                max_files: int | None = None) -> DataFrame | StreamingQuery:
     """The fare summary of the newest usable call, recomputed as calls arrive.
@@ -197,6 +192,9 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
         fresh = landed_calls(spark, landing, calls).groupBy("apiCallId").agg(
             F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("lastWrite"))
         replace_keys(spark, sizes, fresh, "apiCallId", calls)
+        # A snapshot for every usable call the batch touched, stored by batch so that a replay replaces it.
+        finished = flights.fare_summary_per_call(landed_calls(spark, landing, calls), minimum)
+        store.publish(finished, f"{log_table}/batch_id={batch_id}")
         newest = newest_from_call_sizes(_read(spark, sizes))
         if newest is None or newest["rows"] < minimum:
             log.warning("batch %d: newest call %s is too small", batch_id, newest)
@@ -204,11 +202,9 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
         newest_rows = landed_calls(spark, landing, [newest["apiCallId"]])
         summary = flights.flight_fare_summary(newest_rows, as_of, minimum)
         store.publish(summary, current)
-        store.publish(summary.withColumn("apiCallId", F.lit(newest["apiCallId"])),
-                      f"{log_table}/batch_id={batch_id}")
 
     query = run_until_caught_up(
-        table_stream(spark, source, "raw_flight_quotes", glob, max_files).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_flight_quotes", max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/fare_summary"), "fare_summary", trigger_interval)
     if trigger_interval:
         return query
@@ -222,7 +218,7 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
 
 
 def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of: datetime = DEFAULT_AS_OF,
-                            glob: str | None = None, trigger_interval: str | None = None,
+                            trigger_interval: str | None = None,
                             max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Each currency's summary kept current as quotes arrive, late ones included.
 
@@ -242,7 +238,7 @@ def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of:
         store.publish(exchange.exchange_summary(_read(spark, window, "raw_exchange"), as_of), summary)
 
     query = run_until_caught_up(
-        table_stream(spark, source, "raw_exchange", glob, max_files).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_exchange", max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/exchange_summary"), "exchange_summary",
         trigger_interval)
     if trigger_interval:
@@ -264,8 +260,7 @@ def best_reading(seoul: DataFrame) -> DataFrame:
     return best.where(F.col("b").isNotNull()).select("b.rawWeatherSeoulId", "b.writeDate", "b.seoulToday")
 
 
-def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                        trigger_interval: str | None = None,
+def stream_seoul_latest(spark: SparkSession, source: str, work: str, trigger_interval: str | None = None,
                         max_files: int | None = None) -> DataFrame | StreamingQuery:
     """The newest valid home reading, kept in the stream's state store across restarts."""
     current = f"{work}/seoul_current"
@@ -274,7 +269,7 @@ def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str |
         store.publish(best, current)
 
     query = run_until_caught_up(
-        best_reading(table_stream(spark, source, "raw_seoul_weather", glob, max_files)).writeStream
+        best_reading(table_stream(spark, source, "raw_seoul_weather", max_files)).writeStream
         .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/seoul_latest"), "seoul_latest", trigger_interval)
     if trigger_interval:
@@ -283,8 +278,7 @@ def stream_seoul_latest(spark: SparkSession, source: str, work: str, glob: str |
 
 
 def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str, work: str,
-                           as_of: datetime = DEFAULT_AS_OF, glob: str | None = None,
-                           trigger_interval: str | None = None,
+                           as_of: datetime = DEFAULT_AS_OF, trigger_interval: str | None = None,
                            max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Refresh the stored weather table whenever the chosen home reading changes.
 
@@ -306,20 +300,21 @@ def stream_weather_refresh(spark: SparkSession, source: str, weather_table: str,
         store.publish(best, applied)
 
     query = run_until_caught_up(
-        best_reading(table_stream(spark, source, "raw_seoul_weather", glob, max_files)).writeStream
+        best_reading(table_stream(spark, source, "raw_seoul_weather", max_files)).writeStream
         .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/weather_refresh"), "weather_refresh",
         trigger_interval)
     if trigger_interval:
         return query
+    if not store.exists(spark, applied):
+        raise MissingInput("no valid home reading has arrived")
     return _read(spark, weather_table, "weather_snapshots")
 
 
 # --- climate upsert -----------------------------------------------------------------
 
 
-def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                          trigger_interval: str | None = None,
+def stream_climate_upsert(spark: SparkSession, source: str, work: str, trigger_interval: str | None = None,
                           max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Merge each arriving batch of station-month rows into the curated climate table."""
     curated = f"{work}/climate_curated"
@@ -329,7 +324,7 @@ def stream_climate_upsert(spark: SparkSession, source: str, work: str, glob: str
         log.info("batch %d: %s", batch_id, counts)
 
     query = run_until_caught_up(
-        table_stream(spark, source, "raw_climate_summary", glob, max_files).writeStream.foreachBatch(update)
+        table_stream(spark, source, "raw_climate_summary", max_files).writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/climate_upsert"),
         "climate_upsert", trigger_interval)
     if trigger_interval:
