@@ -67,7 +67,7 @@ def _subtree(ids: np.ndarray, vectors: np.ndarray) -> tuple:
 
 
 def search(tree: tuple, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query, id, score)`` of all that may be among each query's best ``k``, ties included.
+    """``(query, id, score)`` of each query's best ``k`` in this subtree, ties to smaller ids.
 
     Every query follows its own best-first order; those due at the same page share its scan.
     """
@@ -105,6 +105,10 @@ def search(tree: tuple, queries: np.ndarray, query_ids: np.ndarray, k: int) -> t
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     query, hit, score = map(np.concatenate, zip(*found))
     keep = score >= best[query, 0]
+    query, hit, score = query[keep], hit[keep], score[keep]
+    order = np.lexsort((hit, -score, query))
+    query, hit, score = query[order], hit[order], score[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < k  # equal vectors can tie in any number
     return query[keep], hit[keep], score[keep]
 
 
