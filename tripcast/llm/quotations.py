@@ -32,8 +32,8 @@ def message_lines(messages: DataFrame) -> DataFrame:
 def quotation_links(messages: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(conversation, place, parent, quoted)``: for each reply, the earlier message from
     which most of its quoted lines come (the later one, if two are even)."""
-    lines = (message_lines(messages).where(F.length(F.trim("line")) >= min_chars)
-             .select("conversation", "place", "level", passage_hash(F.col("line")).alias("passage")).distinct())
+    lines = stored(message_lines(messages).where(F.length(F.trim("line")) >= min_chars)
+                   .select("conversation", "place", "level", passage_hash(F.col("line")).alias("passage")).distinct())
     # A line quoted at one level stands in the parent one level further out.
     quoted = lines.where("level > 0").withColumn("level", F.col("level") - 1)
     # Of several messages with the same line, the first one is its origin.
