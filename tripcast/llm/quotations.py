@@ -46,17 +46,18 @@ def quotation_links(messages: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
 def thread_roots(links: DataFrame) -> DataFrame:
     """``(conversation, place, root, depth)`` of each reply, by doubling the steps towards
-    the root until all have arrived."""
-    step = stored(links.select("conversation", "place", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
-    while True:
+    the root.  Replies that have arrived are looked up by others, but look no further."""
+    step = stored(links.select("conversation", "place", F.col("parent").alias("root"),
+                               F.lit(1).cast("long").alias("depth"), F.lit(False).alias("arrived")))
+    while not step.where("not arrived").isEmpty():
         further = dealt(step.select("conversation", F.col("place").alias("root"), F.col("root").alias("next"),
-                                    F.col("depth").alias("more")))
-        moved = stored(step.join(further, ["conversation", "root"], "left")
-                       .select("conversation", "place", F.coalesce("next", "root").alias("root"),
-                               (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        step = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return step
+                                    F.col("depth").alias("more"), F.col("arrived").alias("last")))
+        moved = (step.where("not arrived").join(further, ["conversation", "root"], "left")
+                 .select("conversation", "place", F.coalesce("next", "root").alias("root"),
+                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                         F.coalesce("last", F.lit(True)).alias("arrived")))
+        step = stored(step.where("arrived").union(moved))
+    return step.drop("arrived")
 
 
 def linked_conversations(messages: DataFrame, conversation_col: str = "conv_id", place_col: str = "turn",
