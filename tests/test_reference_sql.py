@@ -42,7 +42,7 @@ KEYS = {
     "rate_momentum": ["currencyUnit"], "impute_weather_score": ["placeId"], "place_sequence_ids": ["placeId"],
     "fare_summary_per_call": ["apiCallId", "airportId"], "destination_score_history": ["day", "placeId"],
     "exchange_backfill_daily": ["day", "currencyUnit"], "destination_rank_daily": ["day", "placeId"],
-    "mirror_source_tables": ["table"],
+    "mirror_source_tables": ["table"], "destination_overview": ["placeId"],
 }
 FILES = {p.stem: p for p in [*SQL_DIR.glob("*.sql"), *SQL_DIR.parent.glob("*.sql")] if hasattr(queries, p.stem)}
 NAMES = sorted(FILES)

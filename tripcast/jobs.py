@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT_TABLES = ["exchange_snapshots", "fare_snapshots", "weather_snapshots"]
 DESTINATION_TABLE = "destination_scores"
+OVERVIEW_TABLE = "destination_overview"
 DESTINATION_SCHEMA = make_schema(("placeMainDescId", S), ("placeId", S), ("score", I), ("created", T),
                              ("dateToShow", T))
 
@@ -156,6 +157,15 @@ def daily_destination_refresh(tables: Tables, lake: str, as_of: datetime = DEFAU
     return out.where(F.col("created") == ts_literal(as_of))
 
 
+def publish_destination_overview(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS_OF) -> int:
+    """Replace the published overview of all destinations; returns the row count."""
+    overview = destination.destination_overview(tables["place_static"], tables["weather_snapshots"],
+                                                tables["exchange_snapshots"], tables["fare_snapshots"], as_of)
+    rows = store.publish(overview, table_path(lake, OVERVIEW_TABLE))
+    log.info("%s: published %d rows", OVERVIEW_TABLE, rows)
+    return rows
+
+
 def refresh_stored_weather(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS_OF) -> int:
     """Replace the lake's weather snapshots with their refreshed form; returns the row count."""
     name = "weather_snapshots"

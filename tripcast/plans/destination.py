@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
 from tripcast.functions.calendar import month_after, sequence_id, stamp_run, ts_literal
+from tripcast.functions.numbers import strip_outer
 from tripcast.operators.ranking import latest_per_key, number_rows_distributed
 
 DEFAULT_SCORE = 100.0
@@ -268,3 +269,24 @@ def destination_rank_daily(places, weather, exchange, fare, first: date = date(2
     return (ranked.join(prev, ["day", "placeId"], "left")
             .select("day", "placeId", "score", "rank", "previousRank",
                     (F.col("previousRank") - F.col("rank")).alias("movement")))
+
+
+def destination_overview(places, weather, exchange, fare, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each destination's titles, score and newest stored texts and figures.
+
+    Texts come from the same snapshot rows as the scores.  A missing score has a default;
+    a missing text stays NULL.  Fails when no destination has a weather score.
+    """
+    w = latest_weather(weather, month=month_after(as_of)).select(
+        F.col("country").alias("countryCode"), F.col("state").alias("stateCode"),
+        F.col("description").alias("weatherDescription"), "rainDays", "placeAverage")
+    e = latest_exchange(exchange).select(
+        "code", F.col("currencyUnit").alias("rateUnit"), "rateDescription", "todayRate", "weekAgoRate", "monthAgoRate")
+    f = latest_fare(fare).select("airportId", "flightPriceDescription", "flightTodayMinimum", "flightTodayAverage")
+    titles = places.select("placeId", "countryName", "titleKor", strip_outer(F.col("titleEng")).alias("titleEng"))
+    keys = place_keys(places).withColumnsRenamed({"currencyUnit": "code", "airport1": "airportId"})
+    texts = (keys.join(w, ["countryCode", "stateCode"], "left").join(e, "code", "left").join(f, "airportId", "left")
+             .drop("countryCode", "stateCode", "code", "airportId"))
+    scores = weighted_destination_score(places, weather, exchange, fare, as_of).select("placeId", "score")
+    return (titles.join(scores, "placeId").join(texts, "placeId")
+            .select("*", *[v.alias(k) for k, v in stamp_run(as_of).items()]))

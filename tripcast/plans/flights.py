@@ -105,10 +105,14 @@ def timed_usable_calls(quotes: DataFrame, minimum: int) -> DataFrame:
     return quotes.join(calls, "apiCallId").withColumn("_as_of", F.col("_W"))
 
 
+def _fresh_outbound() -> Column:
+    return (~F.col("queryDestinationPlace").eqNullSafe(F.lit(HOME_AIRPORT))
+            & (F.col("writeDate") > day_start(F.col("_W"))))
+
+
 def _outbound_filter() -> Column:
     today = F.to_date(F.col("_as_of"))
-    return (~F.col("queryDestinationPlace").eqNullSafe(F.lit(HOME_AIRPORT))
-            & (F.col("writeDate") > day_start(F.col("_W")))
+    return (_fresh_outbound()
             & (F.col("quoteFirstDepartureDate") > F.date_add(today, WINDOW_START_DAYS).cast("timestamp_ntz"))
             & (F.col("quoteFirstDepartureDate") < F.date_add(today, WINDOW_END_DAYS).cast("timestamp_ntz")))
 
@@ -192,19 +196,35 @@ def _fare_summary(trips: DataFrame, run: Column, keys: tuple[str, ...] = ()) ->
         *[v.alias(k) for k, v in stamp_run(run).items()])
 
 
+def checked_latest_call(quotes: DataFrame, as_of: datetime, minimum: int = MIN_BATCH_ROWS) -> DataFrame:
+    """Like :func:`timed_latest_call`, but raises when the call has under ``minimum`` rows.
+
+    The guard's one row (call id, newest write) enters the plan as literals, so reading
+    the batch is a filter on ``apiCallId`` pushed to the scan (partition or row-group
+    pruning) instead of a join.
+    """
+    row = checked_batch(quotes, minimum)
+    return (quotes.where(F.col("apiCallId") == F.lit(row["apiCallId"]))
+            .withColumn("_W", ts_literal(row["newestWrite"])).withColumn("_as_of", ts_literal(as_of)))
+
+
+def monthly_lowest_fares(quotes: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                         minimum: int = MIN_BATCH_ROWS) -> DataFrame:
+    """The newest call's lowest one-week round trip per airport and month of departure."""
+    batch = checked_latest_call(quotes, as_of, minimum)
+    trips = pair_round_trips(batch.where(_fresh_outbound()), batch)
+    month = F.trunc("quoteFirstDepartureDate", "month").alias("month")
+    return trips.groupBy("airportId", month).agg(F.min("roundTripPrice").cast("int").alias("lowestFare"))
+
+
 def flight_fare_summary(quotes: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                         minimum: int = MIN_BATCH_ROWS) -> DataFrame:
     """Cheapest and mean one-week round trip per airport from the newest call.
 
-    The size guard runs first and fails before anything is produced.  Its one
-    row (call id, newest write) then enters the plan as literals, so reading
-    the batch is a filter on ``apiCallId`` pushed to the scan (partition or
-    row-group pruning) instead of a join.
+    The size guard runs first and fails before anything is produced.
     """
-    batch_row = checked_batch(quotes, minimum)
-    batch = quotes.where(F.col("apiCallId") == F.lit(batch_row["apiCallId"]))
-    timed = batch.withColumn("_W", ts_literal(batch_row["newestWrite"])).withColumn("_as_of", ts_literal(as_of))
-    trips = pair_round_trips(outbound_quotes(timed), batch)
+    batch = checked_latest_call(quotes, as_of, minimum)
+    trips = pair_round_trips(outbound_quotes(batch), batch)
     return _fare_summary(trips, ts_literal(as_of))
 
 

@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast import jobs
-from tripcast.plans import climate, destination, exchange, flights, quality
+from tripcast.plans import climate, destination, exchange, flights, quality, trips
 from tripcast.session import shared_dir
-from tripcast.sources.tables import Tables
+from tripcast.sources import store
+from tripcast.sources.tables import Tables, table_path
 from tripcast.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -343,3 +344,15 @@ def fare_trend_per_airport(spark: SparkSession, root: str) -> DataFrame:
 
 def climate_station_outliers(spark: SparkSession, root: str) -> DataFrame:
     return climate.climate_station_outliers(_t(spark, root)["raw_climate_summary"])
+
+
+def destination_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the overview in a new lake folder under the shared working folder and read it."""
+    lake = f"{shared_dir(spark)}/overview-{uuid.uuid4().hex[:12]}"
+    jobs.publish_destination_overview(_t(spark, root), lake)
+    return spark.read.parquet(store.resolve(spark, table_path(lake, jobs.OVERVIEW_TABLE)))
+
+
+def trip_month_planner(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return trips.trip_month_planner(t["place_static"], t["raw_climate_summary"], t["raw_flight_quotes"])
