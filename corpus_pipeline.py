@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import bpe, decontaminate, line_repeats, quality, queries, simhash
-from tripcast.llm.common import read_corpus, stored
+from tripcast.llm.common import free_name, read_corpus, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose lines are mostly junk."""
-    scored = quality.score(docs, queries.quality_model(spark, folder), score_col="quality_score")
-    return scored.where(F.col("quality_score") >= queries.ACCEPTED_SCORE).drop("quality_score")
+    score = free_name(docs.columns, "score")
+    scored = quality.score(docs, queries.quality_model(spark, folder), score_col=score)
+    return scored.where(F.col(score) >= queries.ACCEPTED_SCORE).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines out of a document that an earlier one has."""
-    left = line_repeats.remove_repeated_lines(docs).drop("n_lines", "n_removed")
+    left = line_repeats.remove_repeated_lines(docs)
+    left = left.drop(*left.columns[len(docs.columns):])  # its counts
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
@@ -35,9 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_corpus(spark, folder, "benchmark"))
-    found = leaks.select(F.col("id").alias("leaking")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    return decontaminate.without_leaks(docs, read_corpus(spark, folder, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

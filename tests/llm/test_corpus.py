@@ -144,6 +144,9 @@ def test_near_duplicates(spark):
     got = {r.id: r.component for r in simhash.near_duplicates(docs).collect()}
     assert got == {5: 5, 6: 6, 7: 5, 8: 6, 9: 9}
     assert sorted(r.doc_id for r in simhash.first_of_each_group(docs.union(docs)).collect()) == [5, 6, 9]
+    rows = [(None, "x y z"), (1, "x y z"), (None, "only here"), (None, "only here"), (2, "X y z"), (1, "a second text")]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert set(map(tuple, kept)) == {(1, "x y z"), (None, "only here"), (1, "a second text")} and len(kept) == 3
 
 
 def test_components_of_a_path_and_a_star(spark):
@@ -159,6 +162,36 @@ def test_benchmark_leaks(spark):
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, "")], "item_id long, text string")
     assert {(r.id, r.item) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 1), (1, 1)}
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    clean = decontaminate.without_leaks(unnamed, benchmark)
+    assert clean.columns == docs.columns
+    assert {r.text for r in clean.collect()} == {"which of these is a capital city today", None, "", item[:20]}
+    assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == 6
+
+
+def test_every_block_of_benchmark_items_counts(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 1)
+    items = [" ".join(f"{word}{k}" for k in range(12)) for word in ("river", "stone", "cloud", "grass")]
+    docs = table(spark, [*items, "none of these words"])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.id, r.item) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(k, k) for k in range(4)]
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()] == [4]
+
+
+def test_new_columns_leave_columns_of_the_same_name_alone(spark):
+    docs = table(spark, ["a b c d e"])
+    for name in ("score", "N_lines", "n_removed", "key", "digest", "ids"):
+        docs = docs.withColumn(name, F.lit(7))
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    scored = quality.score(docs, quality.fit([], np.empty(0)))
+    lines = line_repeats.remove_repeated_lines(docs)
+    encoded = bpe.encode(docs, vocabulary)
+    assert scored.columns == [*docs.columns, "score_"]
+    assert lines.columns == [*docs.columns, "n_lines_", "n_removed_"] and lines.first().n_lines_ == 1
+    assert simhash.first_of_each_group(docs).columns == docs.columns
+    assert bpe.decode(encoded, vocabulary, "ids_").first().text == "a b c d e"
+    for frame in (scored, lines, encoded, simhash.first_of_each_group(docs)):
+        assert (frame.first().ids, frame.first().score) == (7, 7)
 
 
 def test_main_text():

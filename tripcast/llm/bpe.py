@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripcast.llm.common import list_array
+from tripcast.llm.common import free_name, list_array
 
 # How byte-level BPE splits a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -126,11 +126,11 @@ def encode(docs: DataFrame, vocabulary: dict, text_col: str = "text", ids_col: s
     """``docs`` with the token ids of each text in place of the text.
 
     A null or empty text has no ids.  Strings of added tokens within a text become those
-    tokens.  All other columns stay; ``ids_col`` must not be one of them.
+    tokens.  All other columns stay; if ``ids_col`` is one of them, the new one gets an
+    underscore added.
     """
     others = [c for c in docs.columns if c != text_col]
-    if ids_col in others:
-        raise ValueError(f"column {ids_col} is taken")
+    ids_col = free_name(others, ids_col)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +146,11 @@ def encode(docs: DataFrame, vocabulary: dict, text_col: str = "text", ids_col: s
 
 
 def decode(encoded: DataFrame, vocabulary: dict, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
-    """``encoded`` with a column holding the text of its ids; null ids give an empty text."""
-    if text_col in encoded.columns:
-        raise ValueError(f"column {text_col} is taken")
+    """``encoded`` with a column holding the text of its ids; null ids give an empty text.
+
+    If ``text_col`` is taken, the new column gets an underscore added.
+    """
+    text_col = free_name(encoded.columns, text_col)
     shared, names = encoded.sparkSession.sparkContext.broadcast(vocabulary), encoded.columns
     at = names.index(ids_col)
 

@@ -9,9 +9,11 @@ Smith-Waterman algorithm, and the score decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,28 +103,65 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     null id, repeated rows each.  Equal benchmark items are all reported.  An empty table on
     either side gives an empty result.
     """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+
+    def leaks_of(seeds: Broadcast) -> DataFrame:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [(key, *leak) for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)))
+                        for leak in seeds.value.leaks(word_hashes(text), min_score)]
+                columns = list(zip(*rows)) or [()] * 5
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                                 names=["id", "item", "score", "first_word", "last_word"])
+
+        return texts.mapInArrow(compare, "id long, item long, score double, first_word long, last_word long")
+
+    return reduce(DataFrame.union, map(leaks_of, seed_blocks(texts, benchmark, item_col, item_text_col, gram_words)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text", gram_words: int = GRAM_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of a benchmark item, as :func:`find_leaks`
+    would report it.
+
+    Every row is judged by its own text, also if it has no id or shares one.  All columns
+    are kept as they are.
+    """
+    at = docs.columns.index(text_col)
+
+    def clean(rows: DataFrame, seeds: Broadcast) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = [next(seeds.value.leaks(word_hashes(text), min_score), None) is None
+                        for text in text_bytes(batch.column(at))]
+                yield batch.filter(pa.array(kept, pa.bool_()))
+
+        return rows.mapInArrow(keep, docs.schema)
+
+    texts = docs.select(F.col(f"`{text_col}`").cast("string").alias("text"))
+    return reduce(clean, seed_blocks(texts, benchmark, item_col, item_text_col, gram_words), docs)
+
+
+def seed_blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str, n: int) -> Iterator[Broadcast]:
+    """The benchmark in blocks of about ``BLOCK_ITEMS`` items, each with its seeds."""
     def item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [word_hashes(t) for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([as_long(w) for w in words], pa.list_(pa.int64())),
-                 pa.array([grams(w, gram_words) for w in words], pa.list_(pa.int64()))], names=["item", "words", "grams"])
+                 pa.array([grams(w, n) for w in words], pa.list_(pa.int64()))], names=["item", "words", "grams"])
 
     items = (benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
              .where("item is not null").dropDuplicates().mapInArrow(item_rows, "item long, words array<long>, grams array<long>")
              .where("size(grams) > 0"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    found = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        leaks = _leaks_of(texts, part, gram_words, min_score)
-        found = leaks if found is None else found.union(leaks)
-    return found
+        yield _seeds(texts, items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), n)
 
 
-def _leaks_of(texts: DataFrame, items: DataFrame, n: int, min_score: float) -> DataFrame:
-    """Leaks of one block of items, in two scans over the documents: count and compare."""
+def _seeds(texts: DataFrame, items: DataFrame, n: int) -> Broadcast:
+    """A block's items with their rarest n-grams, as counted in one scan over all texts."""
     context = texts.sparkSession.sparkContext
     places = items.select("item", F.posexplode("grams").alias("at", "gram"))
     known = context.broadcast(np.array(sorted(r.gram for r in places.select("gram").distinct().collect()), np.int64))
@@ -144,15 +183,4 @@ def _leaks_of(texts: DataFrame, items: DataFrame, n: int, min_score: float) -> D
     rarest = Window.partitionBy("item", F.floor(F.col("at") / SEED_EVERY)).orderBy("n", "at")
     seeds = (places.join(counts, "gram").withColumn("place", F.row_number().over(rarest)).where("place = 1")
              .groupBy("item").agg(F.collect_list(F.struct("gram", "at")).alias("seeds")))
-    shared = context.broadcast(Seeds(items.select("item", "words").join(seeds, "item").collect(), n))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(key, *leak) for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)))
-                    for leak in shared.value.leaks(word_hashes(text), min_score)]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                             names=["id", "item", "score", "first_word", "last_word"])
-
-    return texts.mapInArrow(compare, "id long, item long, score double, first_word long, last_word long")
+    return context.broadcast(Seeds(items.select("item", "words").join(seeds, "item").collect(), n))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tripcast.llm.anchors import as_long, flat, in_document, mixed, repeated
-from tripcast.llm.common import Lot, dealt, id_or_last, stored, text_bytes, text_lots
+from tripcast.llm.common import Lot, dealt, free_name, id_or_last, stored, text_bytes, text_lots
 from tripcast.llm.word_repeats import Words
 
 MIN_WORDS = 5  # shorter lines repeat by chance and stay
@@ -192,11 +192,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A null text stays null and has no lines.  Rows without an id come after all others;
     rows that share an id keep the lines that they have in common.  An empty table gives an
-    empty result.  All columns stay; ``n_lines`` and ``n_removed`` must not be among them.
+    empty result.  All columns stay; a new column whose name is taken gets an underscore added.
     """
-    taken = {"n_lines", "n_removed"} & set(docs.columns)
-    if taken:
-        raise ValueError(f"columns {sorted(taken)} are taken")
     rows = docs.select(id_or_last(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
     slim = rows.select("id", "text")
@@ -219,4 +216,4 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     schema = rows.select("row", "text").withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     done = rows.join(known, "id", "left").select("row", "text", "known").mapInArrow(apply, schema)
     columns = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
-    return done.select(*columns, "n_lines", "n_removed")
+    return done.select(*columns, *[F.col(c).alias(free_name(docs.columns, c)) for c in ("n_lines", "n_removed")])

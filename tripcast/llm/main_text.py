@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.common import free_name
+
 # Elements that start a block of their own.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead
@@ -162,11 +164,11 @@ def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") ->
     """``pages`` with the main text in place of the markup.
 
     A null or empty page, or one without main text, gives an empty text.  Whole pages are
-    read, also broken ones.  All other columns stay; ``text_col`` must not be one of them.
+    read, also broken ones.  All other columns stay; if ``text_col`` is one of them, the new
+    one gets an underscore added.
     """
     others = [c for c in pages.columns if c != html_col]
-    if text_col in others:
-        raise ValueError(f"column {text_col} is taken")
+    text_col = free_name(others, text_col)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

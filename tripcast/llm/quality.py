@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.common import text_bytes
+from tripcast.llm.common import free_name, text_bytes
 from tripcast.llm.word_repeats import Words
 
 TRAINING_DOCUMENTS = 3_000  # labelled documents that the model is fitted on, at most
@@ -181,11 +181,9 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
     """All rows of ``docs`` with a score from 0 to 1, higher for better texts.
 
     Null, empty and blank texts score 0.  The whole text counts, whatever its length.
-    All columns stay; ``score_col`` must not be one of them.
+    All columns stay; if ``score_col`` is one of them, the new one gets an underscore added.
     """
-    if score_col in docs.columns:
-        raise ValueError(f"column {score_col} is taken")
-    names = docs.columns
+    names, score_col = docs.columns, free_name(docs.columns, score_col)
     at = names.index(text_col)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

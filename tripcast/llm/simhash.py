@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.common import dealt, id_or_last, stored, text_bytes
+from tripcast.llm.common import dealt, free_name, id_or_last, stored, text_bytes
 from tripcast.llm.components import connected_components
 from tripcast.llm.golay import codeword_keys
 
@@ -47,15 +47,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, fingerprint)`` of every row; a null text has no words."""
+    """``(id, fingerprint, digest)`` of every row; a null text has no words.  The digest is
+    a hash of the text as it is, to find the row again."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.tobytes(), shingle_words) for t in text_bytes(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())],
-                                             names=["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), batch.column(2)],
+                                             names=["id", "fingerprint", "digest"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(of_batches, "id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("digest"))
+    return rows.mapInArrow(of_batches, "id long, fingerprint long, digest long")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +97,12 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(id, fingerprint, component, root)``: one row per input row.
+    """``(id, fingerprint, digest, component, root)``: one row per input row.
 
-    The root is the smallest fingerprint of a group and names it.  The component is the smallest id reachable over links between fingerprints.  Equal
-    texts share a fingerprint and join the work once, however many there are.  Texts
-    without words (null, empty, blank) all have fingerprint 0 and are linked like any
-    other.  Rows without an id take part; their component is null only if no row they
+    The root is the smallest fingerprint of a group and names it.  The component is the
+    smallest id reachable over links between fingerprints.  Equal texts share a fingerprint
+    and join the work once, however many there are.  Texts without words (null, empty,
+    blank) all have fingerprint 0 and are linked like any other.  Rows without an id take part; their component is null only if no row they
     reach has an id.  Repeated rows are returned as often as they occur.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words))
@@ -110,19 +112,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     least = member.groupBy("root").agg(F.nullif(F.min("first"), F.lit(2**63 - 1)).alias("component"))
     named = stored(member.join(dealt(least), "root").select("fingerprint", "component", "root"))
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component", "root")
+    return prints.join(named, "fingerprint").select("id", "fingerprint", "digest", "component", "root")
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of near duplicates.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
 
-    Texts without words are one group.  Of repeated rows one stays; rows without an id stay
-    only if nobody in their group has one.  All columns are kept as they are.
+    Texts without words are one group.  Rows without an id come after all others, and of
+    rows that share an id in a group one stays, whichever text it has.  All columns are
+    kept as they are.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = groups.groupBy("root").agg(F.min(id_or_last("id")).alias("kept")).select("kept").distinct()
-    rows = docs.withColumn("kept", id_or_last(id_col)) if "kept" not in docs.columns else None
-    if rows is None:
-        raise ValueError("column kept is taken")
-    return rows.join(dealt(first), "kept", "left_semi").drop("kept").dropDuplicates([id_col, text_col])
+    key, digest = free_name(docs.columns, "key"), free_name(docs.columns, "digest")
+    first = (groups.groupBy("root").agg(F.min(F.struct(id_or_last("id").alias(key), F.col("digest").alias(digest))).alias("first"))
+             .select("first.*"))
+    rows = docs.withColumns({key: id_or_last(id_col), digest: F.xxhash64(text_col)})
+    return rows.join(first, [key, digest], "left_semi").dropDuplicates([key, digest]).drop(key, digest)
