@@ -169,6 +169,17 @@ def test_benchmark_leaks(spark):
     assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == 6
 
 
+def test_edited_benchmark_copies_beside_an_exact_one(spark):
+    words = [f"word{k}" for k in range(20)]
+    edited = ["other" if k in (5, 12) else w for k, w in enumerate(words)]
+    longer = [*words[:8], *["more"] * 4, *words[8:]]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = table(spark, [" ".join(["before", *w, "after"]) for w in (words, edited, longer, words[:9])])
+    got = {r.id: (r.score, r.first_word, r.last_word) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert got == {0: (1.0, 1, 20), 1: (0.8, 1, 20), 2: (0.8, 1, 24)}
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()] == [3]
+
+
 def test_every_block_of_benchmark_items_counts(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 1)
     items = [" ".join(f"{word}{k}" for k in range(12)) for word in ("river", "stone", "cloud", "grass")]

@@ -1,27 +1,28 @@
 """Finding passages of a benchmark in training documents, also edited or paraphrased ones.
 
-Each benchmark item is represented by its rarest word n-grams, as counted over the whole
-corpus: one from every few consecutive ones, so that an edited copy keeps some of them.
-Where a document holds such a seed, the passage around it is aligned with the item by the
-Smith-Waterman algorithm, and the score decides.
+Each word n-gram of a benchmark item is a seed, so that an edited copy keeps some of them
+whatever else the corpus holds.  Where a document has a seed, the passage around it is
+aligned with the item by the Smith-Waterman algorithm, and the score decides.  Items with
+the rarest seeds, as counted over the whole corpus, are aligned first: they are the most
+likely ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.anchors import Sums, as_long, mixed
 from tripcast.llm.common import text_bytes
 
 GRAM_WORDS = 5
-SEED_EVERY = 4  # the rarest of so many consecutive n-grams is a seed
 MIN_SCORE = 0.5  # share of the item's words that must align, less one for each edit
 BLOCK_ITEMS = 20_000  # items that travel with the tasks at a time
 TEXTS_AT_ONCE = 512
@@ -61,35 +62,49 @@ class Seeds:
 
     def __init__(self, rows: list, n: int):
         self.n, self.items = n, {r.item: np.array(r.words, np.int64).view(np.uint64) for r in rows}
-        flat = sorted((gram, r.item, at) for r in rows for gram, at in r.seeds)
-        self.gram = np.array([f[0] for f in flat], np.int64)
-        self.lead = [f[1:] for f in flat]
+        flat = sorted((gram, r.item, at, seen) for r in rows for gram, at, seen in r.seeds)
+        self.gram, self.item, self.at, self.seen = np.array(flat, np.int64).reshape(-1, 4).T.copy()
 
     def leaks(self, words: np.ndarray, min_score: float) -> Iterator[tuple[int, float, int, int]]:
         """``(item, score, first word, last word)`` of the best passage for each item."""
         own = grams(words, self.n)
         begin, end = np.searchsorted(self.gram, own), np.searchsorted(self.gram, own, side="right")
-        starts: dict[int, list[int]] = {}
-        for at in np.flatnonzero(end > begin).tolist():
-            for k in range(begin[at], end[at]):
-                item, offset = self.lead[k]
-                starts.setdefault(item, []).append(at - offset)
+        size = end - begin
+        lead = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        rarest = lead[np.argsort(self.seen[lead], kind="stable")]
+        starts: dict[int, set[int]] = {item: set() for item in self.item[rarest].tolist()}
+        for item, start in zip(self.item[lead].tolist(), (np.repeat(np.arange(len(own)), size) - self.at[lead]).tolist()):
+            starts[item].add(start)
         for item, found in starts.items():
-            target, best, done = self.items[item], (0.0, 0, 0), None
-            margin = len(target) // 4 + 1
-            for start in sorted(set(found)):
-                if done is not None and start <= done + margin // 2:
-                    continue  # within the passage just aligned
-                done, low = start, max(0, start - margin)
-                passage = words[low:start + len(target) + margin]
-                score, stop = align(target, passage)
-                if score / len(target) > best[0]:
-                    back = align(target[::-1], passage[:stop][::-1])[1]
-                    best = score / len(target), low + stop - back, low + stop - 1
-            if best[0] >= min_score:
+            best = best_passage(self.items[item], words, sorted(found), min_score)
+            if best:
                 yield item, *best
 
 
+def best_passage(item: np.ndarray, words: np.ndarray, starts: list[int], min_score: float) -> tuple[float, int, int] | None:
+    """``(score, first word, last word)`` of the passage near ``starts`` that aligns best."""
+    spare = math.ceil(len(item) * (1 - min_score))  # more edits than this leave too low a score
+    longest, best = len(item) + spare, None
+    areas: list[list[int]] = []
+    for start in starts:
+        low, high = max(0, start - spare), start + longest
+        if areas and low <= areas[-1][1]:
+            areas[-1][1] = high
+        else:
+            areas.append([low, high])
+    for low, high in areas:
+        passage = words[low:high]
+        shared = np.concatenate([[0], np.cumsum(np.isin(passage, item))])
+        most = (shared[longest:] - shared[:-longest]).max() if len(passage) > longest else shared[-1]
+        if most / len(item) < min_score:
+            continue  # too few words of the item stand together
+        score, stop = align(item, passage)
+        if score / len(item) >= min_score and (best is None or score / len(item) > best[0]):
+            back = align(item[::-1], passage[max(0, stop - longest):stop][::-1])[1]
+            best = score / len(item), low + stop - back, low + stop - 1
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", gram_words: int = GRAM_WORDS,
                min_score: float = MIN_SCORE) -> DataFrame:
@@ -97,8 +112,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     of which the document holds a passage; documents without one have no row.
 
     The score is the number of aligned words less the number of edits, as a share of the
-    item's words.  Words are compared without ASCII case and punctuation.  Items with fewer
-    than ``gram_words`` words, or none (null, empty), cannot be told from chance and match
+    item's words.  A passage has at least ``gram_words`` consecutive words of the item
+    unchanged.  Words are compared without ASCII case and punctuation.  Items with fewer than
+    ``gram_words`` words, or none (null, empty), cannot be told from chance and match
     nothing.  Null or empty documents hold nothing; rows without an id are reported with a
     null id, repeated rows each.  Equal benchmark items are all reported.  An empty table on
     either side gives an empty result.
@@ -161,7 +177,7 @@ def seed_blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text
 
 
 def _seeds(texts: DataFrame, items: DataFrame, n: int) -> Broadcast:
-    """A block's items with their rarest n-grams, as counted in one scan over all texts."""
+    """A block's items with their n-grams, as counted in one scan over all texts."""
     context = texts.sparkSession.sparkContext
     places = items.select("item", F.posexplode("grams").alias("at", "gram"))
     known = context.broadcast(np.array(sorted(r.gram for r in places.select("gram").distinct().collect()), np.int64))
@@ -180,7 +196,5 @@ def _seeds(texts: DataFrame, items: DataFrame, n: int) -> Broadcast:
         yield pa.RecordBatch.from_arrays([pa.array(wanted[seen]), pa.array(total[seen])], names=["gram", "n"])
 
     counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rarest = Window.partitionBy("item", F.floor(F.col("at") / SEED_EVERY)).orderBy("n", "at")
-    seeds = (places.join(counts, "gram").withColumn("place", F.row_number().over(rarest)).where("place = 1")
-             .groupBy("item").agg(F.collect_list(F.struct("gram", "at")).alias("seeds")))
+    seeds = places.join(counts, "gram").groupBy("item").agg(F.collect_list(F.struct("gram", "at", "n")).alias("seeds"))
     return context.broadcast(Seeds(items.select("item", "words").join(seeds, "item").collect(), n))
