@@ -215,6 +215,25 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<nav><a>x</a></nav>") == ""
 
 
+TALE = "It was the best of times and it was the worst of times for all of us who were in the city."
+REMARK = "This is what I have to say about it, and it is more than you would like to hear from me."
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>T</title><meta charset=utf-8><body><p>{TALE}</p></body></html>",
+    f"<head><title>T</title><script>x</script><p>{TALE}",
+    f"<head><noscript><link href=x><body><p>{TALE}",
+    f"<body><div class='content has-sidebar no-comments'><p>{TALE}</p><div class=sidebar><p>{REMARK}</p></div></div>",
+    f"<div class=widget><div id=comments><article><p>{TALE}</p></article></div></div><div class=comments><article class=comment>{REMARK}</article></div>",
+    f"<form><nav>{REMARK}</nav><main><p>{TALE}</p><form>{REMARK}</form></main></form>",
+    f"<form id=page><div><p>{TALE}</p></div></form>",
+    f"<div class=widget><h1></h1><p>{TALE}</p></div><div class=comments>{REMARK}</div>",
+    f"<main><p>{TALE}</p><div id=comments><article class=comment><p>{REMARK}</p></article></div></main>",
+])
+def test_main_text_inside_wrappers(page):
+    assert main_text.main_text(page) == TALE
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.integers(-2, 3, (300, 4)) / 64)]

@@ -8,6 +8,7 @@ pass open blocks take the label of the nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,8 +24,11 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section
 tr ul""".split())
 # Elements whose content is never text of the page.
 UNSEEN = set("script style noscript template iframe object svg math head title canvas audio video select textarea".split())
-# Elements, and words in class, id or role, that hold something else than the article.
-ASIDE = set("nav footer aside form menu dialog button".split())
+# What a page's head may hold; anything else ends it, as its closing tag is optional.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template head".split())
+# Elements that hold something else than the article.
+ASIDE = set("nav footer aside menu dialog button".split())
+# Words in class, id or role that say the same of an element, as a form does, unless it is around the article.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter
 notice notices notification pagination popup promo promoted related respond search share sharing sidebar social sponsor
@@ -46,6 +50,7 @@ SHORT, LONG = 70, 200  # characters
 SOME_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.25
 WORD = re.compile(r"[^\W\d_]+")
 NAME = re.compile(r"[a-z]+")
+STATE = re.compile(r"(?<![a-z])(has|no|with|without)[-_]+\S*")  # tells what an element has, not what it is
 GOOD, BAD, OPEN = "good", "bad", "open"
 
 
@@ -54,21 +59,41 @@ class Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # element, unseen, aside, article
+        self.found: list[tuple[str, int, bool, bool, frozenset[int]]] = []
+        # Element, unseen, aside, article, and which elements around it are asides unless the article is in them.
+        self.open: list[tuple[str, bool, bool, bool, frozenset[int]]] = []
+        self.doubtful: list[bool] = []  # for each such element: is it only a form
+        self.around: dict[str, frozenset[int]] = {}  # those around the first main, article and h1 element
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
 
-    def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def state(self) -> tuple[bool, bool, bool, frozenset[int]]:
+        return self.open[-1][1:] if self.open else (False, False, False, frozenset())
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, *self.state()[1:]))
+            self.found.append((text, self.linked, *self.state()[1:]))
         self.parts, self.linked = [], 0
 
+    def wrappers(self) -> frozenset[int]:
+        """The doubtful elements that are around the article.  On a page without an article or
+        main element, these are forms and elements around the heading with most of the text."""
+        if "main" in self.around or "article" in self.around:
+            return self.around.get("main", frozenset()) | self.around.get("article", frozenset())
+        size = Counter()
+        for text, _, _, _, inside in self.found:
+            size.update(dict.fromkeys(inside, len(text)))
+        half = sum(len(block[0]) for block in self.found) / 2
+        return frozenset(k for k, n in size.items() if n > half and (self.doubtful[k] or k in self.around.get("h1", ())))
+
+    def blocks(self) -> list[tuple[str, int, bool, bool]]:
+        wrappers = self.wrappers()
+        return [(text, linked, aside or not inside <= wrappers, article) for text, linked, aside, article, inside in self.found]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in BLOCKS:
             self.end_block()
             self.in_link = False
@@ -78,15 +103,33 @@ class Page(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        unseen, aside, article = self.state()
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in NAME.findall(value.lower())}
+        unseen, aside, article, inside = self.state()
+        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in NAME.findall(STATE.sub(" ", value.lower()))}
         hidden = any(key == "hidden" or key == "style" and value and re.search(r"display\s*:\s*none", value) for key, value in attrs)
-        page_head = tag == "header" and not article
-        inner = article or tag in ("article", "main")
-        self.open.append((tag, unseen or tag in UNSEEN or hidden,
-                          aside or tag in ASIDE or page_head or tag not in ("body", "html", "article", "main") and bool(names & ASIDE_NAMES), inner))
+        unseen = unseen or tag in UNSEEN or hidden
+        aside = aside or tag in ASIDE or tag == "header" and not article
+        named = bool(names & ASIDE_NAMES)
+        if tag in ("article", "main"):
+            article = True
+            if not (unseen or aside or named):  # one comment or teaser can be an article too
+                self.around.setdefault(tag, inside)
+        elif tag == "form" or named and tag not in ("body", "html"):
+            inside |= {len(self.doubtful)}
+            self.doubtful.append(not named)
+        elif tag == "h1":
+            self.around.setdefault(tag, inside)
+        self.open.append((tag, unseen, aside, article, inside))
+
+    def end_head(self, at_once: bool) -> None:
+        """Close a head that was left open; ``at_once`` also with elements open in it."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] == "head":
+                del self.open[k:]
+                break
+            if not at_once:
+                break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,6 +150,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head(False)
         if not self.state()[0]:
             self.parts.append(data)
             self.linked += len(data.strip()) if self.in_link else 0
@@ -135,15 +180,16 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    labels = [first_label(*block) for block in page.blocks]
+    blocks = page.blocks()
+    labels = [first_label(*block) for block in blocks]
     count = len(labels)
 
     def reach(order: range) -> list[tuple[int, str]]:
         """The distance to the last decided block in the same part, and its label."""
         out, near = [(count, OPEN)] * count, {}
         for i in order:
-            side = page.blocks[i][3]
-            if labels[i] != OPEN and not (side and page.blocks[i][2]):
+            side = blocks[i][3]
+            if labels[i] != OPEN and not (side and blocks[i][2]):
                 near[side] = i
             if side in near:
                 out[i] = abs(i - near[side]), labels[near[side]]
@@ -151,7 +197,7 @@ def main_text(html: str) -> str:
 
     before, after = reach(range(count)), reach(range(count - 1, -1, -1))
     kept = []
-    for (text, _, _, article), label, a, b in zip(page.blocks, labels, before, after):
+    for (text, _, _, article), label, a, b in zip(blocks, labels, before, after):
         if label == OPEN:
             near = {x[1] for x in (a, b) if x[0] == min(a[0], b[0])}
             label = GOOD if GOOD in near or article and BAD not in near else BAD
