@@ -98,12 +98,22 @@ def test_repeated_lines(spark):
     edits = [line.replace("four", "4"), line.replace("five ", ""), line + " twelve", line.replace("one", "1").replace("ten", "10")]
     texts = [f"Title\n{line}\nshort line", f"{line}\nshort line", *edits, f"a b c d e\n\na  b c d e", None, "", "a b c d e"]
     got = {r.doc_id: (r.text, r.n_removed) for r in line_repeats.remove_repeated_lines(table(spark, texts)).collect()}
-    assert got[0] == (texts[0], 0) and got[1] == ("short line", 1)
+    assert got[0] == (texts[0], 0) and got[1] == ("", 2)
     assert [got[k] for k in (2, 3, 4)] == [("", 1)] * 3  # one word apart
     assert got[5] == (edits[3], 0)  # two words apart
     assert got[6] == ("a b c d e\n", 1) and got[7] == (None, 0) and got[8] == ("", 0) and got[9] == ("", 1)
 
 
+def test_short_repeated_lines(spark):
+    earlier = ["All rights reserved.", "版权所有", "Read", "the river runs past it", "four words of text", "one two three four five six seven eight nine"]
+    later = ["All rights  reserved.", "版权所有", "Read", "the river ran past it", "four words of plain text", earlier[5] + " ten"]
+    other = ["All rights waived.", "版权没有", "Write", "the river ran past them", "four words of prose", " "]
+    docs = table(spark, ["\n".join(lines) for lines in (earlier, later, other)])
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_repeats.remove_repeated_lines(docs).collect()}
+    assert got[0] == ("\n".join(earlier), 0) and got[1] == ("", 6)
+    assert got[2] == ("\n".join([*other[:3], *other[4:]]), 1)  # one word apart from a line that has gone itself
+
+
 @pytest.mark.parametrize("text", ["It's 12 o'clock,\n\n  naïve  café 東京 🙂🙂 don't", "<|endoftext|> a<|endoftext|><|endof", "ab" * 3000, " ", "\x1c\x85　x"])
 def test_tokens_equal_the_library(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

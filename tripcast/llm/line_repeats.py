@@ -21,15 +21,14 @@ from tripcast.llm.anchors import as_long, flat, in_document, mixed, repeated
 from tripcast.llm.common import Lot, dealt, free_name, id_or_last, stored, text_bytes, text_lots
 from tripcast.llm.word_repeats import Words
 
-MIN_WORDS = 5  # shorter lines repeat by chance and stay
-EDIT_WORDS = 10  # from this length on, one word may differ
+EDIT_WORDS = 5  # from this length on, one word may differ; shorter lines are often names or titles of their own
 NEWLINE = 10
 
 
 class Lines:
-    """The lines of a lot of texts, and the hashes of those with enough words."""
+    """The lines of a lot of texts, and the hashes of those that are not blank."""
 
-    def __init__(self, lot: Lot, min_words: int):
+    def __init__(self, lot: Lot):
         words = Words(lot.text, lot.ends)
         self.lot, self.sums = lot, words.sums()
         breaks = np.flatnonzero(lot.text == NEWLINE)
@@ -40,21 +39,24 @@ class Lines:
         self.document = np.concatenate([[0], np.cumsum(~is_break)[:-1]])
         last = np.searchsorted(words.start, self.end)
         first = np.concatenate([[0], last[:-1]])
-        self.at = np.flatnonzero(last - first >= min_words)
+        self.at = np.flatnonzero(last > first)
         self.first, self.last = first[self.at], last[self.at]
         self.hash = self.sums.between(self.first, self.last)
         self.owner = self.document[self.at]
 
-    def halves(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    def halves(self, edit_words: int) -> tuple[np.ndarray, np.ndarray]:
         """``(which line, key)``: the first and last half of each line, for its own length
-        and for one word less.  Lines one word edit apart share one of these keys."""
-        long = np.flatnonzero(self.last - self.first >= min_words)
-        first, last, keys = self.first[long], self.last[long], []
+        and for one word less.  Lines one word edit apart share one of these keys if one of
+        them has ``edit_words`` words."""
+        which, keys = [], []
         for less in (0, 1):
+            long = np.flatnonzero(self.last - self.first - less >= edit_words - 1)
+            first, last = self.first[long], self.last[long]
             size = last - first - less
             for side, start in enumerate((first, last - size // 2)):
+                which.append(long)
                 keys.append(mixed(self.sums.between(start, start + size // 2) + (2 * size + side).astype(np.uint64)))
-        return np.tile(long, 4), np.concatenate(keys)
+        return np.concatenate(which), np.concatenate(keys)
 
     def known(self, lists: pa.ListArray) -> np.ndarray:
         """Which lines are named in their document's list of hashes."""
@@ -93,7 +95,7 @@ def one_word_apart(a: list[str], b: list[str]) -> bool:
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-def repeated_lines(docs: DataFrame, min_words: int, edit_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, edit_words: int) -> DataFrame:
     """``(id, known)``: hashes of the lines of a document that an earlier one has, or that
     are one word apart from a line that stands earlier."""
     def emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +103,7 @@ def repeated_lines(docs: DataFrame, min_words: int, edit_words: int) -> DataFram
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for lot in text_lots(batch.column(1)):
-                lines = Lines(lot, min_words)
+                lines = Lines(lot)
                 which, halves = lines.halves(edit_words)
                 which = np.concatenate([np.arange(len(lines.hash)), which])
                 yield pa.RecordBatch.from_arrays(
@@ -113,7 +115,7 @@ def repeated_lines(docs: DataFrame, min_words: int, edit_words: int) -> DataFram
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for lot in text_lots(batch.column(1)):
-                lines = Lines(lot, min_words)
+                lines = Lines(lot)
                 wanted = np.flatnonzero(lines.known(batch.column(2)[lot.rows]) & ~lines.known(batch.column(3)[lot.rows]))
                 first = np.unique(in_document(lines.hash, lines.owner)[wanted], return_index=True)[1]
                 wanted = wanted[first]
@@ -134,14 +136,15 @@ def repeated_lines(docs: DataFrame, min_words: int, edit_words: int) -> DataFram
     met = stored(met)
     candidates = stored(docs.join(met.where("size(near) > 0"), "id").select("id", "text", "near", "later")
                         .mapInArrow(emit_candidates, "line long, id long, at long, words string"))
-    near = near_earlier_lines(candidates).groupBy("id").agg(F.collect_set("line").alias("edited"))
+    near = near_earlier_lines(candidates, edit_words).groupBy("id").agg(F.collect_set("line").alias("edited"))
     return (met.select("id", "later").join(near, "id", "full")
             .select("id", F.concat(F.coalesce("later", F.array().cast("array<long>")),
                                    F.coalesce("edited", F.array().cast("array<long>"))).alias("known")))
 
 
-def near_earlier_lines(lines: DataFrame) -> DataFrame:
-    """``(id, line)`` for lines that are one word apart from a line with an earlier place.
+def near_earlier_lines(lines: DataFrame, edit_words: int) -> DataFrame:
+    """``(id, line)`` for lines of ``edit_words`` words or more that are one word apart from
+    a line with an earlier place.
 
     Lines that give the same variant by deleting a word at the same gap, or none, are one
     edit apart.  So the earliest line of each gap is all that the others have to be compared
@@ -175,20 +178,22 @@ def near_earlier_lines(lines: DataFrame) -> DataFrame:
     pairs = [part.where("source.place < place").select("line", "place.id", F.col("source.line").alias("source"))
              for part in (replaced, inserted, deleted)]
     texts = places.select("line", "words")
-    return (pairs[0].union(pairs[1]).union(pairs[2]).distinct().join(texts, "line")
+    return (pairs[0].union(pairs[1]).union(pairs[2]).distinct()
+            .join(texts.where(F.size(F.split("words", " ")) >= edit_words), "line")
             .join(dealt(texts.select(F.col("line").alias("source"), F.col("words").alias("earlier"))), "source")
             .where(verified("words", "earlier")).select("id", "line").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_words: int = MIN_WORDS, edit_words: int = EDIT_WORDS) -> DataFrame:
+                          edit_words: int = EDIT_WORDS) -> DataFrame:
     """All rows of ``docs`` with repeated lines taken out of the text, and two new columns
     ``n_lines`` and ``n_removed``.
 
     A line goes if a line with the same words stands earlier, by document id and then by
     place; lines of ``edit_words`` words or more also go if one word edit leads to an
     earlier line.  Lines are judged on the input.  White space within a line does not
-    count.  Lines with fewer than ``min_words`` words stay, blank ones too.
+    count.  Blank lines stay.  Words are what stands between white space, so a line of
+    Chinese or Japanese goes only if all of it stands earlier.
 
     A null text stays null and has no lines.  Rows without an id come after all others;
     rows that share an id keep the lines that they have in common.  An empty table gives an
@@ -197,12 +202,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(id_or_last(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
     slim = rows.select("id", "text")
-    known = repeated_lines(slim, min_words, edit_words)
+    known = repeated_lines(slim, edit_words)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lot in text_lots(batch.column(1)):
-                lines = Lines(lot, min_words)
+                lines = Lines(lot)
                 gone, own = lines.known(batch.column(2)[lot.rows]), in_document(lines.hash, lines.owner)
                 again = repeated(own)
                 gone[np.setdiff1d(again, again[np.unique(own[again], return_index=True)[1]])] = True
