@@ -67,9 +67,7 @@ def test_repeated_words(spark, seed):
     assert sorted(map(tuple, got.collect())) == want
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_repeated_bytes(spark, seed):
-    texts, window = corpus(seed), 50
+def check_repeated_bytes(spark, texts, window):
     data, count, want = [(t or "").encode() for t in texts], {}, []
     for text in data:
         for s in range(len(text) - window + 1):
@@ -85,6 +83,27 @@ def test_repeated_bytes(spark, seed):
     assert sorted((*r[:4], bytes(r[4])) for r in got.collect()) == want
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_repeated_bytes(spark, seed):
+    check_repeated_bytes(spark, corpus(seed), 50)
+
+
+def test_a_common_passage_does_not_crowd_one_suffix_array(spark, monkeypatch):
+    settle, limit = byte_repeats._repeated_starts, 300
+
+    def bounded(rows, cut):
+        assert sum(len(before) + len(after) + 2 for *_, before, after in rows) <= 2 * limit
+        return settle(rows, cut)
+
+    monkeypatch.setattr(byte_repeats, "SYMBOLS_AT_ONCE", limit)
+    monkeypatch.setattr(byte_repeats, "_repeated_starts", bounded)
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh", k=205))
+    around = lambda: "".join(rng.choices("xy", k=30))
+    texts = [around() + passage[rng.randrange(4):] + around() for _ in range(150)]
+    check_repeated_bytes(spark, [*texts, texts[0], *corpus(0)], 200)
+
+
 def test_suffix_array():
     rng = random.Random(5)
     for _ in range(2000):

@@ -4,7 +4,8 @@ Stretches of windows with a common anchor are compared between documents first.
 all documents agree on a stretch, or only one has it, the case is closed.  What is left
 are the edges of repeated passages: short ranges of windows around a long common core.
 There the core shrinks to one symbol, and a suffix array over the bytes around it finds
-the windows that do repeat.
+the windows that do repeat.  A core with more surroundings than one suffix array takes is
+settled window by window in joins, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.anchors import Stretches, Sums, as_long, covered, flat, in_document, mixed, repeated, stretches
-from tripcast.llm.common import Lot, dealt, text_lots
+from tripcast.llm.common import Lot, dealt, stored, text_lots
 from tripcast.llm.suffixes import suffix_array
 
 WINDOW_BYTES = 400
 NO_END = 2**62  # to the end of a range; also the place of documents without an id
-SYMBOLS_AT_ONCE = 50_000  # how much text one suffix array takes, unless a core has more
+SYMBOLS_AT_ONCE = 50_000  # about how much text one suffix array takes
 
 _values = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -113,6 +114,21 @@ def _repeated_starts(rows: list[tuple], cut: Cut) -> Iterator[tuple[int, int, in
             yield from ((content, start, end - 1) for start, end in zip(edges[::2], edges[1::2]))
 
 
+def _common_windows(rows: DataFrame, cut: Cut) -> DataFrame:
+    """What :func:`_repeated_starts` finds, for cores with any number of rows.
+
+    Equal windows have their core at the same place and the same bytes around it.
+    """
+    each = F.expr(f"""transform(sequence(0, length(before) + length(after) - {cut.starts - 1}), k -> struct(
+        cast(k as long) as at, substring(before, k + 1) as left,
+        substring(after, 1, {cut.starts - 1} - length(before) + k) as right))""")
+    windows = rows.select("core", "content", "n", F.explode(each).alias("w")).select("core", "content", "n", "w.*")
+    shared = (windows.groupBy("core", "left", "right").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+              .where("low != high").select("core", "left", "right"))
+    return (windows.where("n = 1").join(dealt(shared), ["core", "left", "right"])
+            .select(F.col("content").alias("hash"), F.col("at").alias("from"), F.col("at").alias("to")))
+
+
 def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
     """``(id, whole, parts)``: what another document has too, by content hash: whole
     stretches, and window starts ``from`` .. ``to`` within ranges."""
@@ -185,10 +201,15 @@ def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
 
     ranges = docs.join(met, "id").select("id", "text", of_kind(True).alias("anchors")).mapInArrow(
         emit_ranges, "core long, content long, id long, before binary, after binary")
-    distinct = (ranges.groupBy("core", "content")
-                .agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("after").alias("after")))
-    repeats = (distinct.repartition("core").sortWithinPartitions("core")
-               .mapInArrow(settle, "hash long, from long, to long"))
+    distinct = stored(ranges.groupBy("core", "content")
+                      .agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("after").alias("after")))
+    crowded = dealt(distinct.groupBy("core").agg(F.sum(F.length("before") + F.length("after") + 2).alias("symbols"))
+                    .where(F.col("symbols") > SYMBOLS_AT_ONCE).select("core"))
+    common = distinct.join(crowded, "core", "left_semi")
+    repeats = (distinct.join(crowded, "core", "left_anti").repartition("core").sortWithinPartitions("core")
+               .mapInArrow(settle, "hash long, from long, to long")
+               .union(_common_windows(common, cut))
+               .union(common.where("n > 1").select("content", F.lit(0).cast("long"), F.lit(NO_END))))
     parts = (ranges.select("id", F.col("content").alias("hash")).join(dealt(repeats), "hash")
              .groupBy("id").agg(F.collect_set(F.struct("hash", "from", "to")).alias("parts")))
     return met.join(parts, "id", "left").select("id", of_kind(False).alias("whole"), "parts")
