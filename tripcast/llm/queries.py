@@ -14,8 +14,10 @@ from tripcast.llm import (
     line_repeats,
     main_text,
     mtree,
+    phrases,
     quality,
     simhash,
+    token_counts,
     word_repeats,
 )
 from tripcast.llm.common import read_corpus
@@ -95,3 +97,20 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_corpus(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+TOKEN_LIMIT = 1024
+
+
+def document_token_counts(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, bpe.read_vocabulary(path)).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most exclusively."""
+    return phrases.collocations(read_corpus(spark, folder, "documents"))
