@@ -60,8 +60,8 @@ def test_collocations(spark, seed):
     assert len(want) > 60 and sorted(map(tuple, got.collect())) == want
 
 
-def test_a_small_field_of_pairs_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "PAIR_BITS", 6)  # so small that most rare pairs look frequent
+def test_a_small_field_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "FIELD_BITS", 6)  # so small that most rare grams look frequent
     rows = texts(5)
     got = phrases.collocations(spark.createDataFrame(rows, SCHEMA), min_count=5, best=30)
     assert sorted(map(tuple, got.collect())) == counted(rows, 5, 30)

@@ -5,11 +5,11 @@ same piece, padded where the piece ends.  Only these longest windows are counted
 sums them into the counts of all their shorter beginnings, so a text is never taken apart
 once for each phrase length.
 
-Most neighbouring words meet rarely, and no phrase that holds such a pair can be frequent.
-Pairs are therefore counted first, by hash, and a window is padded from the first rare pair
-on.  The frequent pairs are kept as bits of a field of fixed size.  Two pairs that share a
-hash or a bit count as frequent together, which leaves a window longer than it need be and
-changes no result.
+Most neighbouring words meet rarely, and no phrase that holds a rare pair or triple of words
+can be frequent.  Words, pairs and triples are therefore counted first, by hash, and a window
+is padded from where a rare one begins to be part of it.  The frequent ones are kept as bits
+of a field of fixed size.  Two that share a hash or a bit count as frequent together, which
+leaves a window longer than it need be and changes no result.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ LONGEST = 4  # words in the longest phrase
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 UNKNOWN_LANGUAGE = "und"
 PART_BYTES = 1 << 22  # text that a task works on at once
-PAIR_BITS = 26  # the field of frequent pairs has 2**26 bits, 8 MB
+FIELD_BITS = 27  # the field of frequent grams has 2**27 bits, 16 MB
+EVERY_GRAM = np.array([-1])  # a field in which all grams are marked
 
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 IN_WORD, BLANK, ENDS_PIECE = 0, 1, 2
@@ -105,51 +106,65 @@ def hashed(strings: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
 
 
-def pair_hashes(names: list[str], words: Words, at: np.ndarray) -> np.ndarray:
-    """The hash of each word at ``at``, its language and the word after it."""
-    of_word = hashed(words.known.to_pylist())
-    first = mixed(of_word[words.code[at]] + hashed(names)[words.language[at]])
-    return mixed(first + of_word[words.code[at + 1]])
+def grams(names: list[str], words: Words, field: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: where grams start that may be frequent, as both grams
+    of one word less within them are, and their hashes, which depend on the language."""
+    of_word, size = hashed(words.known.to_pylist()), len(words.code)
+    at = np.arange(size)
+    hashes = mixed(of_word[words.code] + hashed(names)[words.language])
+    yield at, hashes
+    for length in range(1, longest):
+        frequent = np.zeros(size + 1, bool)
+        frequent[at[marked(field, hashes)]] = True
+        longer = (frequent[:-1] & frequent[1:] & words.followed)[at]
+        at = at[longer]
+        hashes = mixed(hashes[longer] + of_word[words.code[at + length]])
+        yield at, hashes
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair of neighbouring words occurs, by hash."""
-    for names, words in word_batches(batches):
-        pairs, n = np.unique(pair_hashes(names, words, np.flatnonzero(words.followed)), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(as_long(pairs)), pa.array(n)], names=["pair", "n"])
+def marked(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64(64 * len(field) - 1)
+    return field.view(np.uint64)[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A field of bits with those of all pairs that occur ``min_count`` times or more.
+def frequent_grams(texts: DataFrame, min_count: int, lengths: range, field: np.ndarray) -> np.ndarray:
+    """A field of bits with those of all grams of ``lengths`` that occur ``min_count`` times or
+    more; ``field`` has those of shorter ones.
 
-    The driver gets at most 2**20 rows of 64 bits, however many pairs there are.
+    The driver gets at most 2**21 rows of 64 bits, however many grams there are.
     """
-    counts = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.col("pair").bitwiseAND(F.lit((1 << PAIR_BITS) - 1))
-    words = (counts.where(F.col("n") >= min_count)
-             .groupBy(F.shiftright(bit, 6).alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pair & 63 as int))")).alias("bits")).toArrow())
-    field = np.zeros(1 << (PAIR_BITS - 6), np.int64)
-    field[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return field
+    shared = texts.sparkSession.sparkContext.broadcast(field)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, words in word_batches(batches):
+            for length, (_, hashes) in enumerate(grams(names, words, shared.value, lengths[-1]), 1):
+                if length in lengths:
+                    gram, n = np.unique(hashes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(n)], names=["gram", "n"])
+
+    counts = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    bits = (counts.where(F.col("n") >= min_count)
+            .groupBy(F.shiftright(F.col("gram").bitwiseAND(F.lit((1 << FIELD_BITS) - 1)), 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(gram & 63 as int))")).alias("bits")).toArrow())
+    found = np.zeros(1 << (FIELD_BITS - 6), np.int64)
+    found[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return found
 
 
 def count_windows(names: list[str], words: Words, field: np.ndarray) -> pa.RecordBatch:
-    """How often each window occurs; a window is padded from its first rare pair on."""
+    """How often each window occurs; a window is padded from where it holds a rare gram."""
     size, pad = len(words.code), len(words.known)
-    at = np.flatnonzero(words.followed)
-    bit = pair_hashes(names, words, at) & np.uint64(64 * len(field) - 1)
-    joined = np.zeros(size + LONGEST, bool)
-    joined[at] = field.view(np.uint64)[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
-    code = np.concatenate([words.code, np.full(LONGEST, pad)])
-    opening = words.language * (pad + 1) + words.code  # the first word carries the language
-    alone, n_alone = np.unique(opening[~joined[:size]], return_counts=True)
-
-    long = np.flatnonzero(joined[:size])
-    leads, reaches = [], np.ones(len(long), bool)
-    for lead in range(1, LONGEST):
-        reaches = reaches & joined[long + lead - 1]
-        leads.append(np.where(reaches, code[long + lead], pad))
+    reach = np.zeros(size + 1, np.int8)  # words of each window
+    for at, hashes in grams(names, words, field, LONGEST - 1):
+        reach[at[marked(field, hashes)]] += 1
+    whole = reach == LONGEST - 1
+    reach[:-1][whole[:-1] & whole[1:]] += 1
+    reach = reach[:-1]
+    opening = words.language * (pad + 1) + np.where(reach > 0, words.code, pad)  # carries the language
+    alone, n_alone = np.unique(opening[reach < 2], return_counts=True)
+
+    long = np.flatnonzero(reach > 1)
+    leads = [np.where(reach[long] > lead, words.code[np.minimum(long + lead, size - 1)], pad) for lead in range(1, LONGEST)]
     # Window keys grow by one word at a time; numbering them anew keeps them small.
     key = opening[long]
     for lead in leads:
@@ -169,7 +184,9 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     ``lang``, ``words`` (an array) and ``f``.  The row without words has the language's word count."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.col("text").cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
+    field = frequent_grams(texts, min_count, range(1, 3), EVERY_GRAM)
+    field |= frequent_grams(texts, min_count, range(3, LONGEST), field)
+    shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, words in word_batches(batches):
