@@ -43,6 +43,9 @@ KEYS = {
     "fare_summary_per_call": ["apiCallId", "airportId"], "destination_score_history": ["day", "placeId"],
     "exchange_backfill_daily": ["day", "currencyUnit"], "destination_rank_daily": ["day", "placeId"],
     "mirror_source_tables": ["table"], "destination_overview": ["placeId"],
+    "currency_gap_days": ["unit", "firstDay"], "fare_in_local_currency": ["rawFlightQuotesId"],
+    "flexible_stay_fares": ["airportId", "departureDay"], "fare_totals": ["groupedBy", "airportId", "month", "direct"],
+    "fare_score": ["airportId"],
 }
 FILES = {p.stem: p for p in [*SQL_DIR.glob("*.sql"), *SQL_DIR.parent.glob("*.sql")] if hasattr(queries, p.stem)}
 NAMES = sorted(FILES)

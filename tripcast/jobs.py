@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripcast import DEFAULT_AS_OF
 from tripcast.functions.calendar import run_stamp, ts_literal
-from tripcast.plans import climate, destination, exchange, flights, quality
+from tripcast.plans import climate, destination, exchange, fares, flights, quality
 from tripcast.operators.ranking import latest_per_key
 from tripcast.sources import store
 from tripcast.sources.tables import SCHEMAS, SNAPSHOT_IDS, Tables, table_path
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 SNAPSHOT_TABLES = ["exchange_snapshots", "fare_snapshots", "weather_snapshots"]
 DESTINATION_TABLE = "destination_scores"
 OVERVIEW_TABLE = "destination_overview"
+FARE_SCORE_TABLE = "fare_scores"
 DESTINATION_SCHEMA = make_schema(("placeMainDescId", S), ("placeId", S), ("score", I), ("created", T),
                              ("dateToShow", T))
 
@@ -50,23 +51,44 @@ def run_summaries(tables: Tables, as_of: datetime) -> dict[str, DataFrame]:
     }
 
 
-def missing_rows(df: DataFrame, table: str, name: str, as_of: datetime) -> DataFrame:
-    """A run's rows that ``table`` does not hold yet: all of them, or what a stopped append left out.
+def _append_mark(table: str, as_of: datetime, state: str) -> str:
+    """A folder beside ``table`` which says that a run's append was ``started`` or ``finished``."""
+    folder, _, name = table.rstrip("/").rpartition("/")
+    return f"{folder}/_appends/{name}/{run_stamp(as_of)}-{as_of.microsecond:06d}/{state}"
 
-    A run's ids depend only on its input and ``as_of``, so they tell which rows are there.
+
+def rows_to_append(df: DataFrame, table: str, name: str, as_of: datetime) -> DataFrame:
+    """A run's rows that ``table`` still needs.
+
+    These are all of them if the table holds no row of the run, and none if it does.  Only
+    where an append of this run was started and never finished are they those that it left
+    out; a run's ids depend only on its input and ``as_of``, so they tell which are there.
     """
     spark, schema = df.sparkSession, SCHEMAS.get(name, DESTINATION_SCHEMA)
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if not store.exists(spark, table):
         return rows
+    stored = spark.read.schema(schema).parquet(store.resolve(spark, table)).where(F.col("created") == ts_literal(as_of))
+    stopped = (store.exists(spark, _append_mark(table, as_of, "started"))
+               and not store.exists(spark, _append_mark(table, as_of, "finished")))
+    if not stopped:
+        return rows if stored.isEmpty() else rows.limit(0)
     key = SNAPSHOT_IDS.get(name, DESTINATION_SCHEMA.fieldNames()[0])
-    stored = spark.read.schema(schema).parquet(store.resolve(spark, table))
-    return rows.join(stored.where(F.col("created") == ts_literal(as_of)).select(key), key, "left_anti").select(*rows.columns)
+    return rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+
+
+def append_marked(rows: DataFrame, table: str, as_of: datetime) -> int:
+    """Append ``rows`` of a run and note its start and end, so that a stopped append is known."""
+    spark = rows.sparkSession
+    store.make_folder(spark, _append_mark(table, as_of, "started"))
+    appended = store.append_rows(rows, table)
+    store.make_folder(spark, _append_mark(table, as_of, "finished"))
+    return appended
 
 
 def append_once(df: DataFrame, table: str, name: str, as_of: datetime) -> int:
-    """Append those of a run's rows that ``table`` does not hold yet."""
-    return store.append_rows(missing_rows(df, table, name, as_of), table)
+    """Append a run's rows unless ``table`` already holds the run; returns the appended rows."""
+    return append_marked(rows_to_append(df, table, name, as_of), table, as_of)
 
 
 def _total(spark: SparkSession, table: str, name: str) -> int:
@@ -142,16 +164,16 @@ def daily_destination_refresh(tables: Tables, lake: str, as_of: datetime = DEFAU
 
     results, enlarged = {}, {}
     for name, summary in run_summaries(tables, as_of).items():
-        results[name] = staged(name, missing_rows(summary, table_path(lake, name), name, as_of))
+        results[name] = staged(name, rows_to_append(summary, table_path(lake, name), name, as_of))
         stored = Tables(spark, lake, {name: table_path(lake, name)})
         enlarged[name] = stored[name].unionByName(results[name]) if store.exists(spark, table_path(lake, name)) \
             else results[name]
     scores = destination.destination_score(tables["place_static"], enlarged["weather_snapshots"],
                                            enlarged["exchange_snapshots"], enlarged["fare_snapshots"], as_of)
     results[DESTINATION_TABLE] = staged(
-        DESTINATION_TABLE, missing_rows(scores, table_path(lake, DESTINATION_TABLE), DESTINATION_TABLE, as_of))
+        DESTINATION_TABLE, rows_to_append(scores, table_path(lake, DESTINATION_TABLE), DESTINATION_TABLE, as_of))
     for name, rows in results.items():
-        log.info("%s: appended %d rows", name, store.append_rows(rows, table_path(lake, name)))
+        log.info("%s: appended %d rows", name, append_marked(rows, table_path(lake, name), as_of))
     stored_scores = store.resolve(spark, table_path(lake, DESTINATION_TABLE))
     out = spark.read.schema(DESTINATION_SCHEMA).parquet(stored_scores)
     return out.where(F.col("created") == ts_literal(as_of))
@@ -166,6 +188,22 @@ def publish_destination_overview(tables: Tables, lake: str, as_of: datetime = DE
     return rows
 
 
+def append_fare_scores(tables: Tables, lake: str) -> int:
+    """Append the newest call's scored fares to the lake once; returns the appended rows.
+
+    Raises before anything is written if the call is too small.  A call is known by its
+    newest write time, so one that was scored before adds nothing.
+    """
+    table, spark = table_path(lake, FARE_SCORE_TABLE), tables.spark
+    scores = fares.fare_score(tables["raw_flight_quotes"])
+    if store.exists(spark, table):
+        scores = scores.join(spark.read.parquet(store.resolve(spark, table)).select("airportId", "created"),
+                             ["airportId", "created"], "left_anti").select(*scores.columns)
+    appended = store.append_rows(scores, table)
+    log.info("%s: appended %d rows", FARE_SCORE_TABLE, appended)
+    return appended
+
+
 def refresh_stored_weather(tables: Tables, lake: str, as_of: datetime = DEFAULT_AS_OF) -> int:
     """Replace the lake's weather snapshots with their refreshed form; returns the row count."""
     name = "weather_snapshots"

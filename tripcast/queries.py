@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast import jobs
-from tripcast.plans import climate, destination, exchange, flights, quality, trips
+from tripcast.plans import climate, destination, exchange, fares, flights, quality, rates, trips
 from tripcast.session import shared_dir
 from tripcast.sources import store
 from tripcast.sources.tables import Tables, table_path
@@ -356,3 +356,31 @@ def destination_overview(spark: SparkSession, root: str) -> DataFrame:
 def trip_month_planner(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return trips.trip_month_planner(t["place_static"], t["raw_climate_summary"], t["raw_flight_quotes"])
+
+
+def currency_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    return rates.currency_gap_days(_t(spark, root)["raw_exchange"])
+
+
+def rate_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return rates.rate_level_shifts(_t(spark, root)["raw_exchange"])
+
+
+def fare_in_local_currency(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return fares.fare_in_local_currency(t["raw_flight_quotes"], t["raw_exchange"], t["place_static"])
+
+
+def flexible_stay_fares(spark: SparkSession, root: str) -> DataFrame:
+    return fares.flexible_stay_fares(_t(spark, root)["raw_flight_quotes"])
+
+
+def fare_totals(spark: SparkSession, root: str) -> DataFrame:
+    return fares.fare_totals(_t(spark, root)["raw_flight_quotes"])
+
+
+def fare_score(spark: SparkSession, root: str) -> DataFrame:
+    """Append the newest call's scored fares to a table in a new lake folder and read it."""
+    lake = f"{shared_dir(spark)}/fare-scores-{uuid.uuid4().hex[:12]}"
+    jobs.append_fare_scores(_t(spark, root), lake)
+    return spark.read.parquet(store.resolve(spark, table_path(lake, jobs.FARE_SCORE_TABLE)))
