@@ -193,8 +193,9 @@ def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
         return rows.select(key, "content", "id").join(dealt(shared), key)
 
     # One list for both kinds, so that the join below it is made once for both uses.
-    met = (compared(docs.mapInArrow(emit_stretches, "anchor long, content long, id long"), "anchor").groupBy("id")
-           .agg(F.collect_list(F.struct("differ", F.when(F.col("differ"), F.col("anchor")).otherwise(F.col("content")).alias("hash"))).alias("met")))
+    # It holds hashes only, and is stored because two jobs read it.
+    met = stored(compared(docs.mapInArrow(emit_stretches, "anchor long, content long, id long"), "anchor").groupBy("id")
+                 .agg(F.collect_list(F.struct("differ", F.when(F.col("differ"), F.col("anchor")).otherwise(F.col("content")).alias("hash"))).alias("met")))
 
     def of_kind(differ: bool) -> Column:
         return F.transform(F.filter("met", lambda m: m["differ"] == differ), lambda m: m["hash"])
@@ -215,7 +216,6 @@ def repeated_elsewhere(docs: DataFrame, cut: Cut) -> DataFrame:
     return met.join(parts, "id", "left").select("id", of_kind(False).alias("whole"), "parts")
 
 
-
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           window: int = WINDOW_BYTES) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept)``: each text without its repeated strings.
