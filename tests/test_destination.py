@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tripcast import jobs
 from tripcast.plans import destination as dest
-from tripcast.sources.tables import read_table
+from tripcast.sources import store
+from tripcast.sources.tables import Tables, read_table, table_path
 
 from compare import assert_same_rows, duckdb_result
 
@@ -73,3 +75,24 @@ def test_rank_daily_orders_each_day(snaps):
         for r in rs:
             prev = [p for p in by_day.get(date.fromordinal(day.toordinal() - 1), []) if p.placeId == r.placeId]
             assert r.previousRank == (prev[0].rank if prev else None)
+
+
+def test_changes_between_two_overviews(spark):
+    schema = "placeId string, titleEng string, score int, rainDays int, created timestamp_ntz, dateToShow timestamp_ntz"
+    day = lambda d: (datetime(2024, 1, d), datetime(2024, 1, d))
+    old = spark.createDataFrame([("same", "A", 5, None, *day(1)), ("gone", "B", 6, 1, *day(1)), ("new title", "C", 7, 2, *day(1))], schema)
+    new = spark.createDataFrame([("same", "A", 5, None, *day(2)), ("new title", "c", 8, 2, *day(2)), ("added", None, 9, 3, *day(2))], schema)
+    got = {r.placeId: tuple(r)[1:] for r in dest.overview_changes(old, new).collect()}
+    assert got == {"gone": ("removed", None, 6, None), "added": ("added", None, None, 9),
+                   "new title": ("changed", ["titleEng", "score"], 7, 8)}
+    assert dest.overview_changes(old, old).count() == 0
+
+
+def test_stored_overview_changes(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    none, some = datetime(1999, 1, 1), datetime(2024, 1, 30, 12)
+    rows = jobs.publish_overview_changes(tables, scratch, none, some)
+    changes = spark.read.parquet(store.resolve(spark, table_path(scratch, jobs.CHANGES_TABLE)))
+    places = tables["place_static"].where(F.col("created") <= F.lit(str(some)).cast("timestamp_ntz")).count()
+    assert rows == places == changes.where("change = 'added'").count() > 0  # nothing was stored before the first snapshot
+    assert jobs.publish_overview_changes(tables, scratch, some, some) == 0

@@ -73,6 +73,37 @@ def test_daily_run_completes_a_stopped_run(spark, sf0001, lake, monkeypatch):
         assert ids and len(ids) == len(set(ids))
 
 
+def test_a_table_that_holds_the_run_stays_as_it_is(spark, sf0001, lake):
+    table = table_path(lake, "exchange_snapshots")
+    old = spark.read.schema(SCHEMAS["exchange_snapshots"]).parquet(table)
+    old.limit(1).withColumn("created", F.lit(str(DEFAULT_AS_OF)).cast("timestamp_ntz")).withColumn(
+        "exchangeId", F.lit("by hand")).write.mode("append").parquet(table)
+    before = contents(spark, lake)
+    tables = jobs.lake_tables(spark, sf0001, lake)
+    report = {r.table: r.appended for r in jobs.append_run_snapshots(tables, lake).collect()}
+    assert report["exchange_snapshots"] == 0 and report["fare_snapshots"] > 0 and report["weather_snapshots"] > 0
+    assert contents(spark, lake)["exchange_snapshots"] == before["exchange_snapshots"]
+    assert {r.appended for r in jobs.append_run_snapshots(tables, lake).collect()} == {0}
+
+
+@pytest.mark.parametrize("written", [0, 3])
+def test_an_append_that_was_stopped_is_completed(spark, sf0001, lake, monkeypatch, written):
+    tables, append = jobs.lake_tables(spark, sf0001, lake), store.append_rows
+
+    def stop(df, table, *rest):
+        if written:
+            append(df.limit(written), table)
+        raise RuntimeError("stopped")
+
+    whole = jobs.run_summaries(tables, DEFAULT_AS_OF)["exchange_snapshots"].count()
+    monkeypatch.setattr(store, "append_rows", stop)
+    with pytest.raises(RuntimeError):
+        jobs.append_summary(tables, lake, "exchange_snapshots")
+    monkeypatch.setattr(store, "append_rows", append)
+    assert jobs.append_summary(tables, lake, "exchange_snapshots") == whole - written
+    assert jobs.append_summary(tables, lake, "exchange_snapshots") == 0
+
+
 def test_failed_destination_step_changes_no_table(spark, sf0001, lake, monkeypatch):
     before = contents(spark, lake)
 

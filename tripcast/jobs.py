@@ -30,6 +30,7 @@ SNAPSHOT_TABLES = ["exchange_snapshots", "fare_snapshots", "weather_snapshots"]
 DESTINATION_TABLE = "destination_scores"
 OVERVIEW_TABLE = "destination_overview"
 FARE_SCORE_TABLE = "fare_scores"
+CHANGES_TABLE = "overview_changes"
 DESTINATION_SCHEMA = make_schema(("placeMainDescId", S), ("placeId", S), ("score", I), ("created", T),
                              ("dateToShow", T))
 
@@ -188,6 +189,26 @@ def publish_destination_overview(tables: Tables, lake: str, as_of: datetime = DE
     return rows
 
 
+def publish_overview_changes(tables: Tables, lake: str, earlier: datetime, later: datetime) -> int:
+    """Store the overviews of two times and publish what changed between them; returns the number of changes."""
+    versions = []
+    for as_of in (earlier, later):
+        table = table_path(lake, f"{OVERVIEW_TABLE}_{run_stamp(as_of)}")
+        store.publish(destination.overview_as_of(tables["place_static"], tables["weather_snapshots"],
+                                                 tables["exchange_snapshots"], tables["fare_snapshots"], as_of), table)
+        versions.append(tables.spark.read.parquet(store.resolve(tables.spark, table)))
+    rows = store.publish(destination.overview_changes(*versions), table_path(lake, CHANGES_TABLE))
+    log.info("%s: published %d rows", CHANGES_TABLE, rows)
+    return rows
+
+
+def report_skipped_calls(quotes: DataFrame, lake: str) -> int:
+    """Store the calls that are too small for a fare summary, with their sizes; returns their number."""
+    rows = store.publish(flights.calls_too_small(quotes), table_path(lake, "skipped_flight_calls"))
+    log.warning("%d calls skipped as too small", rows)
+    return rows
+
+
 def append_fare_scores(tables: Tables, lake: str) -> int:
     """Append the newest call's scored fares to the lake once; returns the appended rows.
 

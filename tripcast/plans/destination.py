@@ -290,3 +290,25 @@ def destination_overview(places, weather, exchange, fare, as_of: datetime = DEFA
     scores = weighted_destination_score(places, weather, exchange, fare, as_of).select("placeId", "score")
     return (titles.join(scores, "placeId").join(texts, "placeId")
             .select("*", *[v.alias(k) for k, v in stamp_run(as_of).items()]))
+
+
+def overview_as_of(places, weather, exchange, fare, as_of: datetime) -> DataFrame:
+    """:func:`destination_overview` from only what was stored by ``as_of``; empty if no place had a weather score."""
+    tables = [t.where(F.col("created") <= ts_literal(as_of)) for t in (places, weather, exchange, fare)]
+    overview = destination_overview(*tables, as_of)
+    scored = place_lookup_scores(*tables, as_of).where(F.col("weatherScore").isNotNull())
+    return overview.limit(0) if scored.isEmpty() else overview
+
+
+def overview_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One row per place that differs between two overviews: added, removed, or changed in which columns."""
+    old, new = earlier.alias("old"), later.alias("new")
+    values = [c for c in later.columns if c not in ("placeId", "created", "dateToShow")]
+    added, removed = F.col("old.placeId").isNull(), F.col("new.placeId").isNull()
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in values]))
+    return (old.join(new, F.col("old.placeId") == F.col("new.placeId"), "full")
+            .select(F.coalesce("new.placeId", "old.placeId").alias("placeId"),
+                    F.when(added, "added").when(removed, "removed").otherwise("changed").alias("change"),
+                    F.when(~added & ~removed, differ).alias("changedColumns"),
+                    F.col("old.score").alias("oldScore"), F.col("new.score").alias("newScore"))
+            .where((F.col("change") != "changed") | (F.size("changedColumns") > 0)))

@@ -9,25 +9,28 @@ streams) live in :mod:`tripcast.jobs` and :mod:`tripcast.streaming`.
 
 from __future__ import annotations
 
-import logging
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast import jobs
+from tripcast import DEFAULT_AS_OF, jobs
 from tripcast.plans import climate, destination, exchange, fares, flights, quality, rates, trips
 from tripcast.session import shared_dir
 from tripcast.sources import store
 from tripcast.sources.tables import Tables, table_path
+from tripcast.streaming import deliveries
 from tripcast.streaming import jobs as streams
 
-log = logging.getLogger(__name__)
-
-
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _new_lake(spark: SparkSession, purpose: str) -> str:
+    """A new lake folder under the shared working folder, for a query that stores what it returns."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def _snapshots(spark: SparkSession, root: str):
     t = _t(spark, root)
     return t["place_static"], t["weather_snapshots"], t["exchange_snapshots"], t["fare_snapshots"]
@@ -112,7 +115,10 @@ def flight_fare_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fare_summary_per_call(spark: SparkSession, root: str) -> DataFrame:
-    return flights.fare_summary_per_call(_t(spark, root)["raw_flight_quotes"])
+    """Also stores the calls that are left out because they are too small, and logs their number."""
+    quotes = _t(spark, root)["raw_flight_quotes"]
+    jobs.report_skipped_calls(quotes, _new_lake(spark, "fare-summaries"))
+    return flights.fare_summary_per_call(quotes)
 
 
 def approx_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +286,7 @@ def upsert_climate_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
     """Mirror the source tables into a new lake folder under the shared working folder."""
-    lake = f"{shared_dir(spark)}/mirror-{uuid.uuid4().hex[:12]}"
+    lake = _new_lake(spark, "mirror")
     return jobs.mirror_source_tables(_t(spark, root), lake)
 
 
@@ -335,10 +341,9 @@ def destination_rank_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fare_trend_per_airport(spark: SparkSession, root: str) -> DataFrame:
-    """Also logs the calls that are left out because they are too small."""
+    """Also stores the calls that are left out because they are too small, and logs their number."""
     quotes = _t(spark, root)["raw_flight_quotes"]
-    for call in flights.calls_too_small(quotes).toLocalIterator():
-        log.warning("call %s skipped: %d rows", call["apiCallId"], call["rows"])
+    jobs.report_skipped_calls(quotes, _new_lake(spark, "fare-trend"))
     return flights.fare_trend_per_airport(quotes)
 
 
@@ -348,7 +353,7 @@ def climate_station_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def destination_overview(spark: SparkSession, root: str) -> DataFrame:
     """Publish the overview in a new lake folder under the shared working folder and read it."""
-    lake = f"{shared_dir(spark)}/overview-{uuid.uuid4().hex[:12]}"
+    lake = _new_lake(spark, "overview")
     jobs.publish_destination_overview(_t(spark, root), lake)
     return spark.read.parquet(store.resolve(spark, table_path(lake, jobs.OVERVIEW_TABLE)))
 
@@ -381,6 +386,18 @@ def fare_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_score(spark: SparkSession, root: str) -> DataFrame:
     """Append the newest call's scored fares to a table in a new lake folder and read it."""
-    lake = f"{shared_dir(spark)}/fare-scores-{uuid.uuid4().hex[:12]}"
+    lake = _new_lake(spark, "fare-scores")
     jobs.append_fare_scores(_t(spark, root), lake)
     return spark.read.parquet(store.resolve(spark, table_path(lake, jobs.FARE_SCORE_TABLE)))
+
+
+def overview_changes(spark: SparkSession, root: str, earlier: datetime = datetime(2023, 11, 30, 12),
+                     later: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish what changed between two overviews in a new lake folder and read it."""
+    lake = _new_lake(spark, "changes")
+    jobs.publish_overview_changes(_t(spark, root), lake, earlier, later)
+    return spark.read.parquet(store.resolve(spark, table_path(lake, jobs.CHANGES_TABLE)))
+
+
+def closed_flight_calls(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.closed_flight_calls(spark, arriving(root, "raw_flight_quotes"), _stream_work(spark, "closed_calls"))
