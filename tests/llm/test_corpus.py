@@ -263,6 +263,19 @@ def test_main_text_inside_wrappers(page):
     assert main_text.main_text(page) == TALE
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<article><p>{TALE}</p><ul><li><a href=/map>The map of the town</a></li></ul><p>© signs stand on old maps.</p>"
+     f"<div class='social-history'><p>How people lived</p></div></article><div class='comment-list'><p>{REMARK}</p></div>",
+     f"{TALE}\nThe map of the town\n© signs stand on old maps.\nHow people lived"),
+    ("<nav><a href=/>Главная</a></nav><h1>Старый город</h1><p>" + "Старый город стоит на высоком берегу реки, и каждое лето сюда приезжают гости. " * 2
+     + "</p><p>Приезжайте.</p><ul><li><a href=/a>Другие города и страны</a></li></ul>",
+     "Старый город\n" + ("Старый город стоит на высоком берегу реки, и каждое лето сюда приезжают гости. " * 2).strip() + "\nПриезжайте."),
+    ("<div><a href=/>ホーム</a></div><p>" + "古い町は川の高い岸に立ち、夏になると多くの旅人が訪れます。" * 3 + "</p>", "古い町は川の高い岸に立ち、夏になると多くの旅人が訪れます。" * 3),
+])
+def test_main_text_is_whole(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.integers(-2, 3, (300, 4)) / 64)]
@@ -292,8 +305,27 @@ def test_quotations(spark):
     got = quotations.linked_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     found = {(r.conversation, r.place): (r.root, r.parent, r.depth, r.text, r.n_quoted) for r in got.collect()}
     assert found == {(1, 0): (0, None, 0, first, 0), (1, 1): (0, 0, 1, second, 1), (1, 2): (0, 1, 2, "It works!", 2),
-                     (1, 3): (3, None, 0, "A new question", 0), (1, 4): (4, None, 0, "", 0), (None, 5): (5, None, 0, "here", 1),
-                     (2, 1): (1, None, 0, "elsewhere", 1)}
+                     (1, 3): (3, None, 0, "A new question", 0), (1, 4): (4, None, 0, "", 0), (None, 5): (5, None, 0, "> lost\nhere", 0),
+                     (2, 1): (1, None, 0, f"> {first}\nelsewhere", 0)}
+
+
+def test_only_what_was_said_before_is_a_quotation(spark):
+    rows = [(1, 0, "user", "Is it open?\nI have to know today."), (1, 1, "assistant", ">is  it OPEN?\n> \nYes."),
+            (1, 2, "user", "How do I print?"), (1, 3, "assistant", "> How do I print?\n>>> print('hello world')\n\n> not said before"),
+            (1, 4, "user", "> Yes.\n> I have to know today.\nGood."), (1, 5, "user", ">> Is it open?\n> How do I print?\nBoth.")]
+    got = quotations.linked_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.place: (r.parent, r.text, r.n_quoted) for r in got.collect()} == {
+        0: (None, rows[0][3], 0), 1: (0, "Yes.", 2), 2: (None, rows[2][3], 0),
+        3: (2, ">>> print('hello world')\n\n> not said before", 1), 4: (0, "Good.", 2), 5: (2, "Both.", 2)}
+
+
+def test_long_words_of_two_letters_are_told_apart(spark):
+    letters = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = letters.translate(str.maketrans("ab", "ba"))
+    lines = [" ".join([word, *(f"w{k}" for k in range(24))]) for word in (letters, other)]
+    docs = table(spark, lines)
+    assert [r.n_removed for r in word_repeats.remove_repeated_words(docs, window=25).collect()] == [0, 0]
+    assert [r.n_removed for r in line_repeats.remove_repeated_lines(table(spark, [letters, other])).collect()] == [0, 0]
 
 
 @pytest.mark.parametrize("apply", [

@@ -2,7 +2,8 @@
 
 The first pass looks at each block alone: its share of stop words, its length and the
 share of its text that is linked decide for good or bad, or leave it open.  In the second
-pass open blocks take the label of the nearest decided neighbours.
+pass open blocks take the label of the nearest decided neighbours.  An article element has
+its own say: all of it is text but the parts that are marked as something else.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner bann
 complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter
 notice notices notification pagination popup promo promoted related respond search share sharing sidebar social sponsor
 sponsored subscribe subscription toolbar widget widgets""".split())
+# Words that may stand beside them in such a name, as in "comment-list" or "site-footer"; others, as in
+# "social-history", make it a name for something else.
+BESIDE = set("""area article articles bar block body bottom box button buttons center col column container content count feed
+fixed form global group header icon icons inline inner item items label left link links list main message outer page panel
+policy post posts primary replies reply right row secondary section signup site slot stories text thread title top unit
+wrap wrapper""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Frequent function words in English, German, French and Spanish.
 STOP_WORDS = set("""a about after all an and are as at be been but by can for from had has have he her his if in into is it
@@ -49,26 +56,38 @@ MAX_LINKED = 0.3  # share of linked text from which a block is navigation
 SHORT, LONG = 70, 200  # characters
 SOME_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.25
 WORD = re.compile(r"[^\W\d_]+")
-NAME = re.compile(r"[a-z]+")
+NAME = re.compile(r"[a-z]{2,}")
 STATE = re.compile(r"(?<![a-z])(has|no|with|without)[-_]+\S*")  # tells what an element has, not what it is
 GOOD, BAD, OPEN = "good", "bad", "open"
+FEW_STOP_WORDS = 0.05  # share from which a page's language is taken to be one of those above
+LONG_BYTES = 160  # of a paragraph in another language, where a character may be a letter or a word
+IN_MAIN, IN_ARTICLE = 1, 2
+
+
+def names_aside(value: str) -> bool:
+    """Does a class, id or role say that an element holds something else than the article?"""
+    for name in value.lower().split():
+        words = set(NAME.findall(STATE.sub(" ", name)))
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | BESIDE:
+            return True
+    return False
 
 
 class Page(HTMLParser):
-    """Collects the blocks of a page: text, linked characters, aside or not, in an article or not."""
+    """Collects the blocks of a page: text, linked characters, aside or not, in the main part or an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, bool, frozenset[int]]] = []
+        self.found: list[tuple[str, int, bool, int, frozenset[int]]] = []
         # Element, unseen, aside, article, and which elements around it are asides unless the article is in them.
-        self.open: list[tuple[str, bool, bool, bool, frozenset[int]]] = []
+        self.open: list[tuple[str, bool, bool, int, frozenset[int]]] = []
         self.doubtful: list[bool] = []  # for each such element: is it only a form
         self.around: dict[str, frozenset[int]] = {}  # those around the first main, article and h1 element
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
 
-    def state(self) -> tuple[bool, bool, bool, frozenset[int]]:
-        return self.open[-1][1:] if self.open else (False, False, False, frozenset())
+    def state(self) -> tuple[bool, bool, int, frozenset[int]]:
+        return self.open[-1][1:] if self.open else (False, False, 0, frozenset())
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -87,7 +106,7 @@ class Page(HTMLParser):
         half = sum(len(block[0]) for block in self.found) / 2
         return frozenset(k for k, n in size.items() if n > half and (self.doubtful[k] or k in self.around.get("h1", ())))
 
-    def blocks(self) -> list[tuple[str, int, bool, bool]]:
+    def blocks(self) -> list[tuple[str, int, bool, int]]:
         wrappers = self.wrappers()
         return [(text, linked, aside or not inside <= wrappers, article) for text, linked, aside, article, inside in self.found]
 
@@ -106,13 +125,12 @@ class Page(HTMLParser):
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
         unseen, aside, article, inside = self.state()
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in NAME.findall(STATE.sub(" ", value.lower()))}
         hidden = any(key == "hidden" or key == "style" and value and re.search(r"display\s*:\s*none", value) for key, value in attrs)
         unseen = unseen or tag in UNSEEN or hidden
         aside = aside or tag in ASIDE or tag == "header" and not article
-        named = bool(names & ASIDE_NAMES)
+        named = any(key in ("class", "id", "role") and value and names_aside(value) for key, value in attrs)
         if tag in ("article", "main"):
-            article = True
+            article = max(article, IN_ARTICLE if tag == "article" else IN_MAIN)
             if not (unseen or aside or named):  # one comment or teaser can be an article too
                 self.around.setdefault(tag, inside)
         elif tag == "form" or named and tag not in ("body", "html"):
@@ -157,14 +175,24 @@ class Page(HTMLParser):
             self.linked += len(data.strip()) if self.in_link else 0
 
 
-def first_label(text: str, linked: int, aside: bool, article: bool) -> str:
+def stop_word_share(texts: list[str]) -> float:
+    words = [w for text in texts for w in WORD.findall(text.lower())]
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def first_label(text: str, linked: int, aside: bool, article: int, known_language: bool) -> str:
     """Judge a block by itself."""
-    if aside or linked > MAX_LINKED * len(text) or "©" in text and len(text) < LONG:
+    if aside:
+        return BAD
+    if article == IN_ARTICLE:
+        return GOOD
+    if linked > MAX_LINKED * len(text) or "©" in text and len(text) < LONG:
         return BAD
+    if not known_language:
+        return GOOD if len(text.encode()) >= LONG_BYTES else OPEN
     if len(text) < SHORT:
         return OPEN
-    words = WORD.findall(text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    share = stop_word_share([text])
     if share >= MANY_STOP_WORDS or share >= SOME_STOP_WORDS and len(text) >= LONG:
         return GOOD
     return OPEN if article or share >= SOME_STOP_WORDS else BAD
@@ -181,14 +209,16 @@ def main_text(html: str) -> str:
     page.close()
     page.end_block()
     blocks = page.blocks()
-    labels = [first_label(*block) for block in blocks]
+    prose = [text for text, linked, aside, _ in blocks if not aside and linked <= MAX_LINKED * len(text)]
+    known_language = stop_word_share(prose) >= FEW_STOP_WORDS
+    labels = [first_label(*block, known_language) for block in blocks]
     count = len(labels)
 
     def reach(order: range) -> list[tuple[int, str]]:
         """The distance to the last decided block in the same part, and its label."""
         out, near = [(count, OPEN)] * count, {}
         for i in order:
-            side = blocks[i][3]
+            side = blocks[i][3] > 0
             if labels[i] != OPEN and not (side and blocks[i][2]):
                 near[side] = i
             if side in near:

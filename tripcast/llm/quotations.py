@@ -13,35 +13,41 @@ from pyspark.sql import functions as F
 from tripcast.llm.common import dealt, stored
 
 QUOTE_MARKS = r"^((?:[ \t]*>)*)[ \t]?"  # the marks before a line, and one space after them
-MIN_CHARS = 12  # shorter quoted lines ("Yes.", "Thanks") say nothing about their origin
 
 
-def passage_hash(text: Column) -> Column:
-    """Equal for passages that differ in case or white space only."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
+def quote_level(line: Column) -> Column:
+    return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 1), r"[ \t]", ""))
+
+
+def normalised(line: Column) -> Column:
+    """Equal for lines that differ in quote marks, case or white space only."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"\s+", " ")))
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
-    """``(conversation, place, at, level, line)``: each line and how deeply it is quoted."""
-    lines = messages.select("conversation", "place", F.posexplode(F.split("text", "\r?\n")).alias("at", "raw"))
-    marks = F.regexp_extract("raw", QUOTE_MARKS, 1)
-    return lines.select("conversation", "place", "at", F.length(F.regexp_replace(marks, r"[ \t]", "")).alias("level"),
-                        F.regexp_replace("raw", QUOTE_MARKS, "").alias("line"))
-
-
-def quotation_links(messages: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(conversation, place, parent, quoted)``: for each reply, the earlier message from
-    which most of its quoted lines come (the later one, if two are even)."""
-    lines = stored(message_lines(messages).where(F.length(F.trim("line")) >= min_chars)
-                   .select("conversation", "place", "level", passage_hash(F.col("line")).alias("passage")).distinct())
+    """``(conversation, place, level, passage, chars)``: each different line, how deeply it is
+    quoted, its hash and length.  Lines without a visible character are left out."""
+    lines = messages.select("conversation", "place", F.explode(F.split("text", "\r?\n")).alias("raw"))
+    return (lines.select("conversation", "place", quote_level(F.col("raw")).alias("level"), normalised(F.col("raw")).alias("line"))
+            .where("line != ''")
+            .select("conversation", "place", "level", F.xxhash64("line").alias("passage"), F.length("line").alias("chars")).distinct())
+
+
+def quotation_links(messages: DataFrame) -> DataFrame:
+    """``(conversation, place, parent, known)``: for each reply, the earlier message that it
+    quotes most, by characters (the later one, if two are even), and the hashes of all its
+    quoted lines that an earlier message has, each with its level."""
+    lines = stored(message_lines(messages))
     # A line quoted at one level stands in the parent one level further out.
     quoted = lines.where("level > 0").withColumn("level", F.col("level") - 1)
     # Of several messages with the same line, the first one is its origin.
     origin = lines.groupBy("conversation", "level", "passage").agg(F.min("place").alias("parent"))
     found = quoted.join(dealt(origin), ["conversation", "level", "passage"]).where("parent < place")
-    counted = found.groupBy("conversation", "place", "parent").agg(F.count("*").alias("quoted"))
-    return (counted.groupBy("conversation", "place").agg(F.max(F.struct("quoted", "parent")).alias("best"))
-            .select("conversation", "place", "best.parent", "best.quoted"))
+    each = found.groupBy("conversation", "place", "parent").agg(
+        F.sum("chars").alias("chars"), F.collect_list(F.xxhash64(F.col("level") + 1, "passage")).alias("known"))
+    return (each.groupBy("conversation", "place")
+            .agg(F.max(F.struct("chars", "parent")).alias("best"), F.flatten(F.collect_list("known")).alias("known"))
+            .select("conversation", "place", "best.parent", "known"))
 
 
 def thread_roots(links: DataFrame) -> DataFrame:
@@ -61,10 +67,12 @@ def thread_roots(links: DataFrame) -> DataFrame:
 
 
 def linked_conversations(messages: DataFrame, conversation_col: str = "conv_id", place_col: str = "turn",
-                         role_col: str = "role", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+                         role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per message: ``(conversation, root, place, parent, depth, role, text, n_quoted)``.
 
-    ``text`` has no quotations; ``n_quoted`` counts the lines taken out.  Rows with the same
+    ``text`` has no quotations; ``n_quoted`` counts the lines taken out.  A line with quote
+    marks is a quotation only if an earlier message of the conversation has it; others, such
+    as ``>>> print(1)``, are text.  An empty quoted line goes with the quotations around it.  Rows with the same
     conversation and root, ordered by place, are one conversation in reply order: a reply
     always stands after what it answers.  A message that quotes nothing known starts a
     conversation of its own: it is its own root, with depth 0 and no parent.
@@ -76,10 +84,16 @@ def linked_conversations(messages: DataFrame, conversation_col: str = "conv_id",
     rows = messages.select(F.col(conversation_col).alias("conversation"), F.col(place_col).cast("long").alias("place"),
                            F.col(role_col).alias("role"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     placed = rows.where("conversation is not null and place is not null")
-    links = stored(quotation_links(placed, min_chars))
+    links = stored(quotation_links(placed))
     threads = stored(links.join(thread_roots(links), ["conversation", "place"]))
     split = F.split("text", "\r?\n")
-    own = F.filter(split, lambda line: ~F.ltrim(line).startswith(">"))
+
+    def taken_out(line: Column) -> Column:
+        said = normalised(line)
+        key = F.xxhash64(quote_level(line), F.xxhash64(said))
+        return F.ltrim(line).startswith(">") & F.col("known").isNotNull() & ((said == "") | F.array_contains("known", key))
+
+    own = F.filter(split, lambda line: ~taken_out(line))
     return (rows.join(threads, ["conversation", "place"], "left")
             .select("conversation", F.coalesce("root", "place").alias("root"), "place", "parent",
                     F.coalesce("depth", F.lit(0)).alias("depth"), "role",

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tripcast.llm.common import NO_ID, Lot, dealt, id_or_last, text_lots
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
+LONG_WORD = 256  # bytes
 
 _blank = np.zeros(256, bool)
 _blank[[9, 10, 11, 12, 13, 32]] = True
@@ -53,7 +55,11 @@ class Words:
         return len(self.start)
 
     def sums(self) -> Sums:
-        return Sums(Sums(_byte_values[self.text]).between(self.start, self.end))
+        hashes = Sums(_byte_values[self.text]).between(self.start, self.end)
+        # Running sums confuse some long patterns of two letters, so long words are hashed as a whole.
+        for k in np.flatnonzero(self.end - self.start >= LONG_WORD).tolist():
+            hashes[k] = xxhash.xxh3_64_intdigest(self.text[self.start[k]:self.end[k]].tobytes())
+        return Sums(hashes)
 
 
 class Paths:
