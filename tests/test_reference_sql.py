@@ -45,7 +45,7 @@ KEYS = {
     "mirror_source_tables": ["table"], "destination_overview": ["placeId"],
     "currency_gap_days": ["unit", "firstDay"], "fare_in_local_currency": ["rawFlightQuotesId"],
     "flexible_stay_fares": ["airportId", "departureDay"], "fare_totals": ["groupedBy", "airportId", "month", "direct"],
-    "fare_score": ["airportId"],
+    "fare_score": ["airportId"], "climate_trends": ["country", "state", "measure"], "cheaper_alternatives": ["placeId", "rank"],
 }
 FILES = {p.stem: p for p in [*SQL_DIR.glob("*.sql"), *SQL_DIR.parent.glob("*.sql")] if hasattr(queries, p.stem)}
 NAMES = sorted(FILES)

@@ -308,9 +308,12 @@ def climate_station_outliers(rows: DataFrame, limit: float = 4) -> DataFrame:
     usable = (rows.where((F.col("measureDate") > ts_literal(CUTOFF)) & F.col("country").isNotNull() & F.col("state").isNotNull())
               .withColumn("calendarMonth", F.month("measureDate"))
               .withColumns({m: F.when(~F.isnan(m) & (F.abs(m) < float("inf")), F.col(m)) for m in SCORED_MEASURES}))
-    means = usable.groupBy(*key).agg(*[F.avg(m).alias(f"mean_{m}") for m in SCORED_MEASURES])
-    joined = usable.join(means, key)
-    spread = joined.agg(*[F.sqrt(F.avg((F.col(m) - F.col(f"mean_{m}")) ** 2)).alias(f"spread_{m}") for m in SCORED_MEASURES])
+    means = usable.groupBy(*key).agg(*[f(m).alias(f"{name}_{m}") for m in SCORED_MEASURES
+                                       for name, f in (("mean", F.avg), ("variance", F.var_pop), ("n", F.count))])
+    # The spread around the regions' means follows from their variances, so the rows are read for it only once.
+    spread = means.agg(*[F.sqrt(F.try_divide(F.sum(F.col(f"variance_{m}") * F.col(f"n_{m}")), F.sum(f"n_{m}"))).alias(f"spread_{m}")
+                         for m in SCORED_MEASURES])
+    joined = usable.join(means.select(*key, *[f"mean_{m}" for m in SCORED_MEASURES]), key)
     measured = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"mean_{m}").alias("regionMean"),
                          F.try_divide(F.col(m) - F.col(f"mean_{m}"), F.col(f"spread_{m}")).alias("deviation"))
                 for m in SCORED_MEASURES]

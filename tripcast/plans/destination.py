@@ -265,8 +265,9 @@ def destination_rank_daily(places, weather, exchange, fare, first: date = date(2
     history = destination_score_history(places, weather, exchange, fare, first, last)
     ranked = history.withColumn("rank", F.row_number().over(
         Window.partitionBy("day").orderBy(F.col("score").desc(), F.col("placeId"))).cast("int"))
-    prev = ranked.select(F.date_add("day", 1).alias("day"), "placeId", F.col("rank").alias("previousRank"))
-    return (ranked.join(prev, ["day", "placeId"], "left")
+    before = Window.partitionBy("placeId").orderBy("day")
+    previous = F.when(F.lag("day").over(before) == F.date_sub("day", 1), F.lag("rank").over(before))
+    return (ranked.withColumn("previousRank", previous)
             .select("day", "placeId", "score", "rank", "previousRank",
                     (F.col("previousRank") - F.col("rank")).alias("movement")))
 

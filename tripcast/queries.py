@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast import DEFAULT_AS_OF, jobs
-from tripcast.plans import climate, destination, exchange, fares, flights, quality, rates, trips
+from tripcast.plans import climate, destination, exchange, fares, flights, quality, rates, regions, routes, trips
 from tripcast.session import shared_dir
 from tripcast.sources import store
 from tripcast.sources.tables import Tables, table_path
@@ -401,3 +401,19 @@ def overview_changes(spark: SparkSession, root: str, earlier: datetime = datetim
 
 def closed_flight_calls(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.closed_flight_calls(spark, arriving(root, "raw_flight_quotes"), _stream_work(spark, "closed_calls"))
+
+
+def route_counts_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch of each day's routes in a new lake folder and count routes over several periods from them."""
+    table = table_path(_new_lake(spark, "routes"), routes.SKETCH_TABLE)
+    store.publish(routes.daily_route_sketches(_t(spark, root)["raw_flight_quotes"]), table)
+    return routes.route_counts(spark.read.parquet(store.resolve(spark, table)))
+
+
+def climate_trends(spark: SparkSession, root: str) -> DataFrame:
+    return regions.climate_trends(_t(spark, root)["raw_climate_summary"])
+
+
+def cheaper_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return regions.cheaper_alternatives(t["place_static"], t["raw_climate_summary"], t["fare_snapshots"])
