@@ -288,6 +288,22 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_k_skips_far_subtrees(spark, monkeypatch):
+    monkeypatch.setattr(mtree, "SUBTREE_VECTORS", 60)
+    rng, reached = np.random.default_rng(2), mtree.in_reach
+    centres = np.eye(12)[rng.integers(0, 12, 900)] * 300
+    whole = (centres + rng.integers(-9, 10, (900, 12))).astype(int)
+    vectors = spark.createDataFrame([(i, [float(x) / 64 for x in v]) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    got = mtree.top_k(vectors, vectors.where("vec_id % 20 = 0"), 7).collect()
+    want = [(q, k + 1, i, -s) for q in range(0, 900, 20)
+            for k, (s, i) in enumerate(sorted((-int(whole[q] @ whole[i]), i) for i in range(900) if i != q)[:7])]
+    assert sorted(map(tuple, got)) == want
+    routing = np.eye(12) * 300.0
+    radius = np.array([np.sqrt(((whole[centres[:, c] > 0] - routing[c]) ** 2).sum(1)).max() for c in range(12)])
+    least = np.array([-sorted(-(whole @ q))[7] for q in whole[::20]], float)
+    assert reached(whole[::20].astype(float), least, routing, radius).sum() < 2 * len(least)  # of 12 regions each
+
+
 def test_quality_separates_lines_of_symbols(spark):
     rng = random.Random(3)
     words = ["some", "words", "that", "people", "write", "in", "lines", "and", "more"]

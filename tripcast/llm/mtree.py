@@ -6,6 +6,9 @@ subtree's own routing vector.  For a query q, no vector within radius r of c sco
 than q.c + |q| r, and by the triangle inequality q.c itself is at most q.p + |q| d(p, c)
 for the parent p.  A search visits pages in the order of these bounds, first with the
 stored distances only, and stops when no page can beat the scores it has.
+
+Each query starts in the subtree nearest to it.  With the ``k``-th score found there, it
+goes on only to those subtrees whose bound reaches that score.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcast.llm.common import stored
+
 SCALE = 64
 REGIONS = 64  # routing vectors at the top, at most
 SUBTREE_VECTORS = 8192
@@ -25,7 +30,8 @@ BLOCK_QUERIES = 512
 SLACK = 1e-9  # relative allowance for rounding in bounds; scores are whole numbers
 
 TREE = "tree int, ids array<long>, vectors binary, ends array<int>, centre array<int>, radius array<double>, parent array<double>"
-BLOCK = "block int, ids array<long>, vectors binary"
+BLOCK = "tree int, query_ids array<long>, queries binary, least array<double>"
+HITS = "query_id long, id long, score long"
 
 
 def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
@@ -66,8 +72,17 @@ def _subtree(ids: np.ndarray, vectors: np.ndarray) -> tuple:
     return ids, vectors, np.array(ends), np.array(centre), np.array(radius), _distances(vectors[centre], vectors[:1])[:, 0]
 
 
-def search(tree: tuple, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query, id, score)`` of each query's best ``k`` in this subtree, ties to smaller ids.
+def in_reach(queries: np.ndarray, least: np.ndarray, routing: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Which regions, around ``routing`` with ``radius``, may hold a score of ``least`` for each query."""
+    length = np.sqrt((queries * queries).sum(1))[:, None]
+    bound = queries @ routing.T + length * radius
+    return bound + SLACK * (1 + length * (1 + radius + np.sqrt((routing * routing).sum(1)))) >= least[:, None]
+
+
+def search(tree: tuple, queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
+           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query, id, score)`` of each query's best ``k`` in this subtree that reach ``least``,
+    ties to smaller ids.
 
     Every query follows its own best-first order; those due at the same page share its scan.
     """
@@ -77,7 +92,7 @@ def search(tree: tuple, queries: np.ndarray, query_ids: np.ndarray, k: int) -> t
     slack = SLACK * (1 + length * (1 + np.sqrt((vectors * vectors).sum(1).max())))
     bound = (queries @ vectors[0] + slack)[:, None] + length[:, None] * (parent + radius)
     exact = np.zeros(bound.shape, bool)
-    best = np.full((len(queries), k), -np.inf)
+    best = np.repeat(least[:, None], k, axis=1)
     found = []
     while True:
         page = bound.argmax(1)
@@ -128,24 +143,28 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
 
     data, asked = usable(vectors), usable(queries)
     total, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    width = max(width or 0, asked.agg(F.max(F.size("vector"))).first()[0] or 0)
+    count, longest = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = max(width or 0, longest or 0)
     regions = min(REGIONS, max(1, -(-total // SUBTREE_VECTORS)))
     routing = _matrix(pa.array([r.vector for r in data.orderBy(F.xxhash64("id"), "id").limit(regions).collect()],
                                pa.list_(pa.float64())), width)
+    if not len(routing):
+        return data.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _matrix(batch.column(1), width)
-            home = _distances(rows, routing).argmin(1) if len(routing) else np.zeros(len(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(home, pa.int32()), *batch.columns], names=["region", "id", "vector"])
-
-    placed = data.mapInArrow(nearest, "region int, id long, vector array<double>")
-    sizes = dict(placed.groupBy("region").count().collect())  # a row for each region
-    split = [max(1, -(-sizes.get(r, 0) // SUBTREE_VECTORS)) for r in range(regions)]
+            near = _distances(_matrix(batch.column(1), width), routing)
+            yield pa.RecordBatch.from_arrays([pa.array(near.argmin(1), pa.int32()), pa.array(near.min(1)), *batch.columns],
+                                             names=["region", "distance", "id", "vector"])
+
+    placed, starting = (rows.mapInArrow(nearest, "region int, distance double, id long, vector array<double>")
+                        for rows in (data, asked))
+    sizes = {r.region: r for r in placed.groupBy("region").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()}
+    split = [max(1, -(-sizes[r].n // SUBTREE_VECTORS)) if r in sizes else 1 for r in range(len(routing))]
+    radius = np.array([sizes[r].radius if r in sizes else -np.inf for r in range(len(routing))])
     first = np.concatenate([[0], np.cumsum(split)]).tolist()
     of_region = [F.element_at(F.array(*map(F.lit, values)), F.col("region") + 1) for values in (split, first[:-1])]
-    numbered = placed.withColumn("tree", (of_region[1] + F.pmod(F.xxhash64("id"), of_region[0])).cast("int"))
+    tree_of = (of_region[1] + F.pmod(F.xxhash64("id"), of_region[0])).cast("int")
 
     def build(table: pa.Table) -> pa.Table:
         own = _subtree(table["id"].to_numpy(), _matrix(table["vector"].combine_chunks(), width))
@@ -154,16 +173,28 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
                    *(pa.array([x], pa.list_(pa.float64())) for x in own[4:])]
         return pa.Table.from_arrays(columns, ["tree", "ids", "vectors", "ends", "centre", "radius", "parent"])
 
-    def pack(table: pa.Table) -> pa.Table:
-        packed = _matrix(table["vector"].combine_chunks(), width).tobytes()
-        return pa.Table.from_arrays([table["block"][:1].combine_chunks(), pa.array([table["id"].to_numpy()], pa.list_(pa.int64())),
-                                     pa.array([packed])], ["block", "ids", "vectors"])
+    def block(tree: int, ids: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([tree], pa.int32()), pa.array([ids], pa.list_(pa.int64())), pa.array([vectors.tobytes()]),
+             pa.array([least], pa.list_(pa.float64()))], names=["tree", "query_ids", "queries", "least"])
 
-    trees = numbered.select("tree", "id", "vector").groupBy("tree").applyInArrow(build, TREE)
-    packs = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-             .select("block", "id", "vector").groupBy("block").applyInArrow(pack, BLOCK)
-             .select(F.explode(F.sequence(F.lit(0), F.lit(first[-1] - 1))).alias("tree"),
-                     F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries by the tree they start in."""
+        for batch in batches:
+            tree, ids, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2), width)
+            for t in np.unique(tree).tolist():
+                yield block(t, ids[tree == t], vectors[tree == t], np.full((tree == t).sum(), -np.inf))
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries by the further trees that their bounds reach."""
+        for batch in batches:
+            home, ids, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2), width)
+            least = batch.column(3).to_numpy(zero_copy_only=False)
+            reach = in_reach(vectors, least, routing, radius)
+            for region in range(len(routing)):
+                for t in range(first[region], first[region + 1]):
+                    if (due := reach[:, region] & (home != t)).any():
+                        yield block(t, ids[due], vectors[due], least[due])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,12 +203,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
                 array = lambda name: row[name].values.to_numpy(zero_copy_only=False)
                 table = lambda name: np.frombuffer(row[name].as_py()).reshape(-1, width)
                 tree = (array("ids"), table("vectors"), *map(array, ("ends", "centre", "radius", "parent")))
-                own = array("query_ids")
-                query, hit, score = search(tree, table("queries"), own, k)
-                yield pa.RecordBatch.from_arrays([pa.array(own[query]), pa.array(hit), pa.array(score.astype(np.int64))],
-                                                 names=["query_id", "id", "score"])
-
+                ids, vectors, least = array("query_ids"), table("queries"), array("least")
+                for at in range(0, len(ids), BLOCK_QUERIES):
+                    part = slice(at, at + BLOCK_QUERIES)
+                    query, hit, score = search(tree, vectors[part], ids[part], least[part], k)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[part][query]), pa.array(hit), pa.array(score.astype(np.int64))],
+                                                     names=["query_id", "id", "score"])
+
+    trees = stored(placed.withColumn("tree", tree_of).select("tree", "id", "vector").groupBy("tree").applyInArrow(build, TREE))
+    at_home = starting.select(tree_of.alias("tree"), "id", "vector")
+    packs = max(1, -(-count // BLOCK_QUERIES))
+    hits = stored(at_home.repartition(packs, "tree").mapInArrow(start, BLOCK).join(trees, "tree").mapInArrow(visit, HITS))
+    known = hits.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+    further = (at_home.join(known, "id", "left")
+               .select("tree", "id", "vector", F.coalesce(F.col("least").cast("double"), F.lit(float("-inf"))))
+               .repartition(packs, "id").mapInArrow(go_on, BLOCK).join(trees, "tree").mapInArrow(visit, HITS))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (packs.join(trees, "tree").mapInArrow(visit, "query_id long, id long, score long")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (hits.union(further).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
