@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.anchors import Sums, as_long, mixed
-from tripcast.llm.common import text_bytes
+from tripcast.llm.common import stored, text_bytes
 
 GRAM_WORDS = 5
 MIN_SCORE = 0.5  # share of the item's words that must align, less one for each edit
@@ -195,6 +195,7 @@ def _seeds(texts: DataFrame, items: DataFrame, n: int) -> Broadcast:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(wanted[seen]), pa.array(total[seen])], names=["gram", "n"])
 
-    counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    # Stored, as the join would ask for the counts more than once; there are no more of them than grams in the block.
+    counts = stored(texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
     seeds = places.join(counts, "gram").groupBy("item").agg(F.collect_list(F.struct("gram", "at", "n")).alias("seeds"))
     return context.broadcast(Seeds(items.select("item", "words").join(seeds, "item").collect(), n))

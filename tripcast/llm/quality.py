@@ -19,7 +19,7 @@ from tripcast.llm.common import free_name, text_bytes
 from tripcast.llm.word_repeats import Words
 
 TRAINING_DOCUMENTS = 3_000  # labelled documents that the model is fitted on, at most
-TRAINING_LINES = 100  # documents with more lines are not used for fitting
+TRAINING_LINES = 100  # of a document, from its middle; more would blow up the table that the model is fitted on
 STEPS, RATE, PENALTY = 150, 0.05, 1e-3
 TEXTS_AT_ONCE = 256
 
@@ -161,8 +161,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [line_features(t)[0] for t in text_bytes(batch.column(1))]
-            kept = [0 < len(r) <= TRAINING_LINES for r in rows]
+            rows = [r[max(0, len(r) - TRAINING_LINES) // 2:][:TRAINING_LINES] for r in (line_features(t)[0] for t in text_bytes(batch.column(1)))]
+            kept = [len(r) > 0 for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v for v, k in zip(batch.column(0).to_pylist(), kept) if k], pa.int32()),
                  pa.array([r.astype("<f4").tobytes() for r, k in zip(rows, kept) if k], pa.binary())], names=["label", "lines"])

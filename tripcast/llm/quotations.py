@@ -15,22 +15,25 @@ from tripcast.llm.common import dealt, stored
 QUOTE_MARKS = r"^((?:[ \t]*>)*)[ \t]?"  # the marks before a line, and one space after them
 
 
-def quote_level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 1), r"[ \t]", ""))
+def parsed(text: Column) -> Column:
+    """Each line of ``text`` with its quote level and what it says, which is equal for lines
+    that differ in quote marks, case or white space only."""
+    def parse(line: Column) -> Column:
+        quoted = F.ltrim(line, F.lit(" \t")).startswith(">")
+        level = F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 1), r"[ \t]", ""))
+        body = F.when(quoted, F.regexp_replace(line, QUOTE_MARKS, "")).otherwise(line)
+        return F.struct(line.alias("line"), F.when(quoted, level).otherwise(0).alias("level"),
+                        F.lower(F.trim(F.regexp_replace(body, r"\s+", " "))).alias("said"))
 
-
-def normalised(line: Column) -> Column:
-    """Equal for lines that differ in quote marks, case or white space only."""
-    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"\s+", " ")))
+    return F.transform(F.split(text, "\r?\n"), parse)
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
     """``(conversation, place, level, passage, chars)``: each different line, how deeply it is
     quoted, its hash and length.  Lines without a visible character are left out."""
-    lines = messages.select("conversation", "place", F.explode(F.split("text", "\r?\n")).alias("raw"))
-    return (lines.select("conversation", "place", quote_level(F.col("raw")).alias("level"), normalised(F.col("raw")).alias("line"))
-            .where("line != ''")
-            .select("conversation", "place", "level", F.xxhash64("line").alias("passage"), F.length("line").alias("chars")).distinct())
+    lines = messages.select("conversation", "place", F.explode(parsed(F.col("text"))).alias("l"))
+    return (lines.where("l.said != ''")
+            .select("conversation", "place", "l.level", F.xxhash64("l.said").alias("passage"), F.length("l.said").alias("chars")).distinct())
 
 
 def quotation_links(messages: DataFrame) -> DataFrame:
@@ -72,9 +75,10 @@ def linked_conversations(messages: DataFrame, conversation_col: str = "conv_id",
 
     ``text`` has no quotations; ``n_quoted`` counts the lines taken out.  A line with quote
     marks is a quotation only if an earlier message of the conversation has it; others, such
-    as ``>>> print(1)``, are text.  An empty quoted line goes with the quotations around it.  Rows with the same
-    conversation and root, ordered by place, are one conversation in reply order: a reply
-    always stands after what it answers.  A message that quotes nothing known starts a
+    as ``>>> print(1)``, are text.  An empty quoted line goes with the quotations around it.
+
+    Rows with the same conversation and root, ordered by place, are one conversation in reply
+    order: a reply always stands after what it answers.  A message that quotes nothing known starts a
     conversation of its own: it is its own root, with depth 0 and no parent.
 
     Null and empty texts give an empty text.  Rows without a conversation or place are kept
@@ -86,16 +90,15 @@ def linked_conversations(messages: DataFrame, conversation_col: str = "conv_id",
     placed = rows.where("conversation is not null and place is not null")
     links = stored(quotation_links(placed))
     threads = stored(links.join(thread_roots(links), ["conversation", "place"]))
-    split = F.split("text", "\r?\n")
+    known, lines = F.col("known"), parsed(F.col("text"))
 
-    def taken_out(line: Column) -> Column:
-        said = normalised(line)
-        key = F.xxhash64(quote_level(line), F.xxhash64(said))
-        return F.ltrim(line).startswith(">") & F.col("known").isNotNull() & ((said == "") | F.array_contains("known", key))
+    def is_text(line: Column) -> Column:
+        passage = F.xxhash64(line["level"], F.xxhash64(line["said"]))
+        return (line["level"] == 0) | known.isNull() | ((line["said"] != "") & ~F.array_contains(known, passage))
 
-    own = F.filter(split, lambda line: ~taken_out(line))
-    return (rows.join(threads, ["conversation", "place"], "left")
+    own = F.filter("lines", is_text)
+    return (rows.withColumn("lines", lines).join(threads, ["conversation", "place"], "left").withColumn("own", own)
             .select("conversation", F.coalesce("root", "place").alias("root"), "place", "parent",
                     F.coalesce("depth", F.lit(0)).alias("depth"), "role",
-                    F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "").alias("text"),
-                    (F.size(split) - F.size(own)).cast("long").alias("n_quoted")))
+                    F.regexp_replace(F.array_join(F.col("own.line"), "\n"), r"^\s+|\s+$", "").alias("text"),
+                    (F.size("lines") - F.size("own")).cast("long").alias("n_quoted")))
