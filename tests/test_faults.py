@@ -171,8 +171,10 @@ def test_fare_trend_by_hand(spark):
 
 
 def test_summary_plans_stay_in_the_jvm_and_limit_groups_early(spark, sf0001):
-    for name in ("exchange_summary", "round_trip_fares", "destination_score"):
-        plan = getattr(queries, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    summary = exchange.exchange_summary(read_table(spark, sf0001, "raw_exchange"))
+    for name, df in (("exchange_summary", summary), ("round_trip_fares", queries.round_trip_fares(spark, sf0001)),
+                     ("place_lookup_scores", queries.place_lookup_scores(spark, sf0001))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "CartesianProduct" not in plan
         assert name != "exchange_summary" or "WindowGroupLimit" in plan
     optimized = queries.round_trip_fares(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()

@@ -9,6 +9,7 @@ streams) live in :mod:`tripcast.jobs` and :mod:`tripcast.streaming`.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime
 
@@ -18,10 +19,13 @@ from tripcast import DEFAULT_AS_OF, jobs
 from tripcast.plans import climate, destination, exchange, fares, flights, quality, rates, regions, routes, trips
 from tripcast.session import shared_dir
 from tripcast.sources import store
-from tripcast.sources.tables import Tables, table_path
+from tripcast.sources.tables import SCHEMAS, Tables, table_path
 from tripcast.streaming import deliveries
 from tripcast.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -31,6 +35,31 @@ def _new_lake(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _appended(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Append a run's summary to snapshot table ``name`` in a new lake folder and read it."""
+    lake = _new_lake(spark, name)
+    jobs.append_summary(_t(spark, root), lake, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(store.resolve(spark, table_path(lake, name)))
+
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as table ``name`` in a new lake folder and read it."""
+    spark = df.sparkSession
+    table = table_path(_new_lake(spark, name), name)
+    log.info("%s: stored %d rows", name, store.publish(df, table))
+    return spark.read.schema(df.schema).parquet(store.resolve(spark, table))
+
+
+def _conformed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Store usable and rejected rows of table ``name`` in a new lake folder and read both."""
+    job, reason, parts = jobs.CONFORM_JOBS[name]
+    lake, rows, keep = _new_lake(spark, name), job(_t(spark, root)[name]), name in jobs.KEEP_FLAGGED
+    typed, quarantine = (table_path(lake, f"{name}_{kind}") for kind in ("typed", "quarantine"))
+    log.info("%s: %s", name, jobs.store_conformed(rows, typed, quarantine, reason, parts, keep))
+    stored = [spark.read.schema(rows.schema).parquet(store.resolve(spark, t)).select(*rows.columns) for t in (typed, quarantine)]
+    return stored[0] if keep else stored[0].unionByName(stored[1])
+
+
 def _snapshots(spark: SparkSession, root: str):
     t = _t(spark, root)
     return t["place_static"], t["weather_snapshots"], t["exchange_snapshots"], t["fare_snapshots"]
@@ -72,7 +101,7 @@ def currency_code_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exchange_summary(spark: SparkSession, root: str) -> DataFrame:
-    return exchange.exchange_summary(_t(spark, root)["raw_exchange"])
+    return _appended(spark, root, "exchange_snapshots")
 
 
 def exchange_backfill_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +140,7 @@ def airport_fare_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_fare_summary(spark: SparkSession, root: str) -> DataFrame:
-    return flights.flight_fare_summary(_t(spark, root)["raw_flight_quotes"])
+    return _appended(spark, root, "fare_snapshots")
 
 
 def fare_summary_per_call(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +204,7 @@ def weather_sentence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def climate_score(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return climate.climate_score(t["raw_climate_summary"], t["raw_seoul_weather"])
+    return _appended(spark, root, "weather_snapshots")
 
 
 def climate_score_all_months(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +218,7 @@ def region_month_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return climate.weather_refresh(t["weather_snapshots"], t["raw_seoul_weather"])
+    return _published(climate.weather_refresh(t["weather_snapshots"], t["raw_seoul_weather"]), "weather_snapshots")
 
 
 # --- destinations --------------------------------------------------------------
@@ -225,7 +253,7 @@ def destination_key_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def destination_score(spark: SparkSession, root: str) -> DataFrame:
-    return destination.destination_score(*_snapshots(spark, root))
+    return _published(destination.destination_score(*_snapshots(spark, root)), jobs.DESTINATION_TABLE)
 
 
 def destination_score_history(spark: SparkSession, root: str) -> DataFrame:
@@ -246,30 +274,30 @@ def stale_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.compact_snapshots(_t(spark, root)["weather_snapshots"], "weather_snapshots")
+    return _published(jobs.compact_snapshots(_t(spark, root)["weather_snapshots"], "weather_snapshots"), "weather_snapshots")
 
 
 # --- conform and quality -------------------------------------------------------
 
 
 def conform_raw_exchange(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conform_raw_exchange(_t(spark, root)["raw_exchange"])
+    return _conformed(spark, root, "raw_exchange")
 
 
 def conform_flight_quotes(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conform_flight_quotes(_t(spark, root)["raw_flight_quotes"])
+    return _conformed(spark, root, "raw_flight_quotes")
 
 
 def conform_climate_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conform_climate_summary(_t(spark, root)["raw_climate_summary"])
+    return _conformed(spark, root, "raw_climate_summary").select(*quality.CLIMATE_SUMMARY_COLUMNS)
 
 
 def conform_seoul_weather(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conform_seoul_weather(_t(spark, root)["raw_seoul_weather"])
+    return _conformed(spark, root, "raw_seoul_weather")
 
 
 def conform_place_static(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conform_place_static(_t(spark, root)["place_static"])
+    return _conformed(spark, root, "place_static")
 
 
 def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +309,7 @@ def declared_schema_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_climate_summary(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.upsert_climate_summary(_t(spark, root)["raw_climate_summary"])
+    return _published(jobs.upsert_climate_summary(_t(spark, root)["raw_climate_summary"]), "climate_curated")
 
 
 def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
