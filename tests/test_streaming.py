@@ -133,3 +133,17 @@ def test_raw_exchange_stream_on_empty_source(spark, sf001, scratch):
     source = os.path.join(scratch, "source")
     read_table(spark, sf001, "raw_exchange").limit(0).write.parquet(source)
     assert streams.stream_raw_exchange(spark, source, os.path.join(scratch, "work")).count() == 0
+
+
+def test_only_batches_that_brought_a_call_are_read(spark, sf001, scratch):
+    quotes = read_table(spark, sf001, "raw_flight_quotes")
+    landing, arrivals = os.path.join(scratch, "landing"), os.path.join(scratch, "arrivals")
+    parts = [quotes.where(F.crc32(F.col("apiCallId").cast("binary")) % 3 == k) for k in range(3)]
+    for number, part in enumerate([*parts, parts[0], parts[0]]):
+        streams.record_arrival(part, number, landing, arrivals)
+    streams.record_arrival(parts[0], 4, landing, arrivals)  # a replay
+    arrived = spark.read.parquet(store.resolve(spark, arrivals))
+    got = streams.landed_calls(spark, landing, arrived, F.col("batch_id") == 3)
+    assert got.count() == 3 * parts[0].count() > 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan

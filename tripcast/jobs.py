@@ -377,7 +377,8 @@ def backfill(compute, spark: SparkSession, out_dir: str, first: date, last: date
     chunks = _missing_chunks(_stored_days(spark, out_dir), first, last, chunk_days)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for lo, hi in chunks:
-        compute(lo, hi).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+        # Rows of a day come together first, or every task would write a file for each day.
+        compute(lo, hi).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(out_dir)
         for day in set(exchange.day_range(lo, hi)) - _stored_days(spark, out_dir):
             store.make_folder(spark, f"{out_dir}/{EMPTY_DAYS}/day={day}")
         log.info("stored days %s..%s", lo, hi)

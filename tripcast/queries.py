@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,13 @@ def _published(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(store.resolve(spark, table))
 
 
+def _backfilled(spark: SparkSession, root: str, job: Callable, like: DataFrame) -> DataFrame:
+    """Store every day of a backfill in a new lake folder and read them, with the columns of ``like``."""
+    folder = _new_lake(spark, job.__name__)
+    job(_t(spark, root), folder, chunk_days=366)  # the whole range in one go
+    return spark.read.schema(like.schema).parquet(folder).select(*like.columns)
+
+
 def _conformed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Store usable and rejected rows of table ``name`` in a new lake folder and read both."""
     job, reason, parts = jobs.CONFORM_JOBS[name]
@@ -105,7 +113,7 @@ def exchange_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exchange_backfill_daily(spark: SparkSession, root: str) -> DataFrame:
-    return exchange.exchange_backfill(_t(spark, root)["raw_exchange"])
+    return _backfilled(spark, root, jobs.exchange_backfill_job, exchange.exchange_backfill(_t(spark, root)["raw_exchange"]))
 
 
 def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +265,7 @@ def destination_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def destination_score_history(spark: SparkSession, root: str) -> DataFrame:
-    return destination.destination_score_history(*_snapshots(spark, root))
+    return _backfilled(spark, root, jobs.destination_history_job, destination.destination_score_history(*_snapshots(spark, root)))
 
 
 def place_sequence_ids(spark: SparkSession, root: str) -> DataFrame:

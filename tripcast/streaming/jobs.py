@@ -10,9 +10,10 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripcast import DEFAULT_AS_OF
 from tripcast.jobs import merge_climate, read_curated_climate
@@ -92,77 +93,60 @@ def stream_raw_exchange(spark: SparkSession, source: str, work: str, trigger_int
     return spark.read.schema(VALID_EXCHANGE_SCHEMA).parquet(f"{typed}/batch_id=*")
 
 
-# --- landing: each micro-batch stored under its calls --------------------------------
-
-
-def land(batch: DataFrame, batch_id: int, landing: str, order: list[str]) -> None:
-    """Store a micro-batch under ``apiCallId=<call>/batch_id=<id>``.
-
-    Dynamic partition overwrite replaces exactly the (call, batch) folders of
-    this batch, so a replayed batch rewrites the same data and never doubles it.
-    """
-    (batch.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("apiCallId", "batch_id").parquet(landing))
-
-
-def touched_calls(batch: DataFrame) -> list[str]:
-    """Call ids present in a micro-batch (a batch spans few calls)."""
-    return [r[0] for r in batch.select("apiCallId").distinct().collect()]
-
-
-def call_folder(spark: SparkSession, landing: str, call: str) -> str:
-    """Folder of one call, escaped the way Spark names partition folders."""
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{landing}/apiCallId={escape(call)}"
-
-
-def landed_calls(spark: SparkSession, landing: str, calls: list[str]) -> DataFrame:
-    """Landed quotes of ``calls``: only those calls' folders are listed and read."""
-    folders = [call_folder(spark, landing, c) for c in calls]
-    paths = [f for f in folders if store.exists(spark, f)]
-    schema = SCHEMAS["raw_flight_quotes"]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("basePath", landing).parquet(*paths)
-            .select(*schema.fieldNames()))
-
-
-def replace_keys(spark: SparkSession, table: str, fresh: DataFrame, key: str, keys: list[str]) -> None:
-    """Publish ``table`` with the rows of ``keys`` replaced by ``fresh``."""
-    if store.exists(spark, table):
-        kept = _read(spark, table).where(~F.col(key).isin(keys))
-        fresh = kept.unionByName(fresh)
-    store.publish(fresh, table)
+# --- flight quotes: per-call counts, and the fare summary of the newest call ---------
 
 
 def stream_flight_calls(spark: SparkSession, source: str, work: str, trigger_interval: str | None = None,
                         max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Per-call quote counts kept current as quotes arrive.
 
-    Each batch lands in its own folder; only the calls it touches are
-    recomputed, from their landed rows (copies of a quote collapse even when
-    they arrive far apart), and they replace those calls' rows in the stats table.
+    The stream's state holds the quote ids seen and each call's counts, so copies of a
+    quote collapse even when they arrive far apart.  Every batch publishes all calls anew.
     """
-    landing, stats = f"{work}/flight_landing", f"{work}/flight_call_stats"
+    stats = f"{work}/flight_call_stats"
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id, landing, ["apiCallId"])
-        calls = touched_calls(batch)
-        if calls:
-            fresh = flights.flight_call_stats(landed_calls(spark, landing, calls))
-            replace_keys(spark, stats, fresh, "apiCallId", calls)
+    def update(calls: DataFrame, batch_id: int) -> None:
+        store.publish(calls, stats)
 
     query = run_until_caught_up(
-        table_stream(spark, source, "raw_flight_quotes", max_files).writeStream.foreachBatch(update)
+        flights.flight_call_stats(table_stream(spark, source, "raw_flight_quotes", max_files)).writeStream
+        .outputMode("complete").foreachBatch(update)
         .option("checkpointLocation", f"{work}/_checkpoints/flight_calls"), "flight_calls", trigger_interval)
     if trigger_interval:
         return query
     return _read(spark, stats)
 
 
-def newest_from_call_sizes(sizes: DataFrame):
-    """(apiCallId, rows) of the newest call from per-call (rows, lastWrite)."""
+def record_arrival(batch: DataFrame, batch_id: int, landing: str, arrivals: str) -> None:
+    """Store a micro-batch in a folder of its own, and its calls' sizes in table ``arrivals``.
+
+    A replayed batch replaces what it stored before.
+    """
+    spark, folder = batch.sparkSession, f"{landing}/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(folder)
+    sizes = flights.call_sizes(_read(spark, folder, "raw_flight_quotes")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if store.exists(spark, arrivals):
+        sizes = _read(spark, arrivals).where(F.col("batch_id") != batch_id).unionByName(sizes)
+    store.publish(sizes, arrivals)
+
+
+def landed_calls(spark: SparkSession, landing: str, arrived: DataFrame, wanted: Column) -> DataFrame:
+    """All landed quotes of the calls that have a ``wanted`` row in ``arrived``.
+
+    Only the batches that brought quotes of these calls are read.  Their numbers are
+    broadcast, one per batch; the calls are joined.
+    """
+    calls = arrived.where(wanted).select("apiCallId").distinct()
+    batches = arrived.join(calls, "apiCallId", "left_semi").select("batch_id").distinct()
+    schema = SCHEMAS["raw_flight_quotes"]
+    landed = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(landing)
+    return (landed.join(F.broadcast(batches), "batch_id", "left_semi").join(calls, "apiCallId", "left_semi")
+            .select(*schema.fieldNames()))
+
+
+def newest_arrived(arrived: DataFrame):
+    """(apiCallId, rows) of the newest call from the sizes of each batch's calls."""
+    sizes = arrived.groupBy("apiCallId").agg(F.sum("rows").alias("rows"), F.max("lastWrite").alias("lastWrite"))
     best = sizes.where(F.col("lastWrite").isNotNull()).agg(
         F.max(F.struct("lastWrite", "apiCallId", "rows")).alias("b")).first()["b"]
     return best
@@ -174,32 +158,27 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
                                max_files: int | None = None) -> DataFrame | StreamingQuery:
     """The fare summary of the newest usable call, recomputed as calls arrive.
 
-    A small table keeps every call's stored row count and newest write time,
-    updated for the calls each batch touches; the newest call comes from it.
-    When that call passes the size guard its summary, computed from its
-    landed rows only, replaces the current summary and is appended to a
-    per-call log.  The returned frame is the current summary; it fails like
-    the batch job when the newest call is too small.
+    A small table keeps the row count and newest write time of each batch's
+    calls; the newest call comes from it.  When that call passes the size
+    guard its summary, computed from its landed rows only, replaces the
+    current summary.  Every usable call that a batch touches is summarised in
+    a log of its own.  The returned frame is the current summary; it fails
+    like the batch job when the newest call is too small.
     """
-    landing, sizes = f"{work}/fare_landing", f"{work}/fare_call_sizes"
+    landing, arrivals = f"{work}/fare_landing", f"{work}/fare_arrivals"
     current, log_table = f"{work}/fare_current", f"{work}/fare_by_call"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id, landing, ["apiCallId"])
-        calls = touched_calls(batch)
-        if not calls:
-            return
-        fresh = landed_calls(spark, landing, calls).groupBy("apiCallId").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("writeDate").alias("lastWrite"))
-        replace_keys(spark, sizes, fresh, "apiCallId", calls)
-        # A snapshot for every usable call the batch touched, stored by batch so that a replay replaces it.
-        finished = flights.fare_summary_per_call(landed_calls(spark, landing, calls), minimum)
-        store.publish(finished, f"{log_table}/batch_id={batch_id}")
-        newest = newest_from_call_sizes(_read(spark, sizes))
+        record_arrival(batch, batch_id, landing, arrivals)
+        arrived = _read(spark, arrivals)
+        # Stored by batch, so that a replay replaces it.
+        touched = landed_calls(spark, landing, arrived, F.col("batch_id") == batch_id)
+        store.publish(flights.fare_summary_per_call(touched, minimum), f"{log_table}/batch_id={batch_id}")
+        newest = newest_arrived(arrived)
         if newest is None or newest["rows"] < minimum:
             log.warning("batch %d: newest call %s is too small", batch_id, newest)
             return
-        newest_rows = landed_calls(spark, landing, [newest["apiCallId"]])
+        newest_rows = landed_calls(spark, landing, arrived, F.col("apiCallId") == newest["apiCallId"])
         summary = flights.flight_fare_summary(newest_rows, as_of, minimum)
         store.publish(summary, current)
 
@@ -208,7 +187,7 @@ def stream_flight_fare_summary(spark: SparkSession, source: str, work: str, as_o
         .option("checkpointLocation", f"{work}/_checkpoints/fare_summary"), "fare_summary", trigger_interval)
     if trigger_interval:
         return query
-    newest = newest_from_call_sizes(_read(spark, sizes)) if store.exists(spark, sizes) else None
+    newest = newest_arrived(_read(spark, arrivals)) if store.exists(spark, arrivals) else None
     if newest is None or newest["rows"] < minimum:
         raise NotEnoughRows(f"newest API call {newest} has under {minimum} rows")
     return _read(spark, current)
