@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tripcast.llm import decontaminate, line_repeats, quality
+from tripcast.llm import decontaminate, line_repeats, quality, word_repeats
 
 
 def test_marginals_are_sums_over_all_labellings():
@@ -85,3 +85,16 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark, seed):
     rows = spark.createDataFrame([(i, "\n".join(" ".join(line) for line in d)) for i, d in enumerate(docs)], "doc_id long, text string")
     got = [r.text for r in line_repeats.remove_repeated_lines(rows).orderBy("doc_id").collect()]
     assert got == want
+
+
+def test_equal_hashes_of_different_passages(spark):
+    """The hashes of these two long patterns of two words are equal; only their texts tell them apart."""
+    odd = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = (" ".join(pair[k] for k in odd) for pair in (("yes", "no"), ("no", "yes")))
+    sums = [word_repeats.Words(np.frombuffer(t.encode(), np.uint8)).sums() for t in (one, other)]
+    whole = np.array([0]), np.array([2048])
+    assert sums[0].between(*whole) == sums[1].between(*whole)
+    texts = [one, other, f"so {one}", other.replace(" ", "\n"), "yes no", f"{one} , {other} , {one}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = word_repeats.remove_repeated_words(docs, window=2048, gram=2048).orderBy("id").collect()
+    assert [r.kept for r in got] == [one, other, "so", "", "yes no", ", ,"]

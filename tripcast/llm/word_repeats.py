@@ -5,6 +5,9 @@ between its first and its last ``window - 1`` words.  Consecutive edges that sha
 anchor are kept as one compacted path.  Joining the paths over all documents shows which
 of them do not branch: there the whole path repeats and moves as one row.  Only paths
 that meet others at a branch are taken apart into their edges again.
+
+All this compares hashes.  Every repeat therefore names the document it is taken from, and
+is removed only if that document holds the same text there.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.anchors import Sums, as_long, covered, flat, in_document, mixed, repeated, stretches, whole_windows
-from tripcast.llm.common import NO_ID, Lot, dealt, id_or_last, text_lots
+from tripcast.llm.common import NO_ID, Lot, dealt, id_or_last, stored, text_lots
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -61,6 +64,17 @@ class Words:
             hashes[k] = xxhash.xxh3_64_intdigest(self.text[self.start[k]:self.end[k]].tobytes())
         return Sums(hashes)
 
+    def digests(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the text from word ``first`` up to word ``last``, with single spaces."""
+        blank = _blank[self.text]
+        keep = ~blank
+        keep[self.start[self.start > 0] - 1] = True
+        plain = np.where(blank, np.uint8(32), self.text)[keep].tobytes()
+        place = np.cumsum(keep)
+        begin, end = place[self.start[first]] - 1, place[self.end[last - 1] - 1]
+        return np.fromiter((xxhash.xxh3_64_intdigest(plain[a:b]) for a, b in zip(begin.tolist(), end.tolist())),
+                           np.uint64, len(first))
+
 
 class Paths:
     """The compacted paths of a lot of documents."""
@@ -70,6 +84,7 @@ class Paths:
         self.ends = np.searchsorted(self.words.start, lot.ends)  # in words
         self.sums = self.words.sums()
         self.found = stretches(self.sums, window, gram, self.ends)
+        self.window = window
 
     def owner(self, at: np.ndarray) -> np.ndarray:
         """Which document of the lot holds the word at ``at``."""
@@ -82,10 +97,35 @@ class Paths:
         mark[self.found.last[chosen] + 1] -= 1
         return np.flatnonzero(np.cumsum(mark))
 
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every single edge."""
+        starts = np.flatnonzero(whole_windows(self.ends, self.window))
+        return starts, self.sums.between(starts, starts + self.window)
+
+    def digests_of(self, hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(which, digest)``: the text behind those of ``hashes`` that are a path or an edge
+        of their document."""
+        starts, edges = self.windows()
+        first = np.concatenate([self.found.first, starts])
+        last = np.concatenate([self.found.last, starts]) + self.window
+        own = in_document(np.concatenate([self.found.content, edges]), self.owner(first))
+        own, at = np.unique(own, return_index=True)
+        wanted = in_document(hashes, document)
+        place = np.searchsorted(own, wanted)
+        which = np.flatnonzero(np.append(own, 0)[place] == wanted) if len(own) else np.empty(0, np.int64)
+        at = at[place[which]]
+        return which, self.words.digests(first[at], last[at])
+
+
+def fields(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Each field of all elements of a column of lists of structs of numbers, and the row of each."""
+    structs, row = flat(lists)
+    return *(x.to_numpy() for x in structs.flatten()), row
+
 
 def repeated_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
-    """``(id, paths, edges)``: hashes of the whole paths and of the single edges that an
-    earlier document has too."""
+    """``(id, hits)``: the whole paths and single edges that an earlier document has too, as
+    their ``hash`` and the earliest such document, their ``source``."""
     def emit_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -114,18 +154,59 @@ def repeated_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
                    F.min("id").alias("earliest"), F.max("id").alias("latest"))
               .where("latest > earliest").drop("latest"))
     branches = F.col("low") != F.col("high")
-    # One list for both kinds, so that the join above it is made once for both uses below.
-    met = (paths.join(dealt(shared), "anchor").where(branches | (F.col("id") > F.col("earliest"))).groupBy("id")
-           .agg(F.collect_set(F.struct(branches.alias("branches"), F.when(branches, F.col("anchor")).otherwise(F.col("path")).alias("hash"))).alias("met")))
-
-    def of_kind(branching: bool) -> Column:
-        return F.transform(F.filter("met", lambda m: m["branches"] == branching), lambda m: m["hash"])
-
-    edges = docs.join(met, "id").select("id", "text", of_kind(True).alias("anchors")).mapInArrow(emit_edges, "edge long, id long")
+    met = stored(paths.join(dealt(shared), "anchor").where(branches | (F.col("id") > F.col("earliest"))).groupBy("id")
+                 .agg(F.collect_set(F.when(branches, F.col("anchor"))).alias("anchors"),
+                      F.collect_set(F.when(~branches, _hit("path"))).alias("hits")))
+    edges = (docs.join(met.where("size(anchors) > 0"), "id").select("id", "text", "anchors")
+             .mapInArrow(emit_edges, "edge long, id long"))
     source = (edges.groupBy("edge").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
               .where("latest > earliest").select("edge", "earliest"))
-    single = (edges.join(dealt(source), "edge").where("id > earliest").groupBy("id").agg(F.collect_set("edge").alias("edges")))
-    return met.join(single, "id", "left").select("id", of_kind(False).alias("paths"), "edges")
+    single = edges.join(dealt(source), "edge").where("id > earliest").groupBy("id").agg(F.collect_set(_hit("edge")).alias("edges"))
+    hits = F.when(F.col("edges").isNull(), F.col("hits")).otherwise(F.concat("hits", "edges"))
+    return stored(met.join(single, "id", "left").select("id", hits.alias("hits")).where("size(hits) > 0"))
+
+
+def _hit(column: str) -> Column:
+    return F.struct(F.col(column).alias("hash"), F.col("earliest").alias("source"))
+
+
+def mistaken_passages(docs: DataFrame, known: DataFrame, window: int, gram: int) -> DataFrame:
+    """``(id, mistaken)``: digests of the passages of a document whose hash is in ``known``
+    though their source has another text, and no other document has theirs earlier.
+
+    Copies ask their source once for each different text, so a source that many documents
+    copy is asked no more than it has passages.
+    """
+    claim = "source long, hash long, digest long"
+    key = ["source", "hash", "digest"]
+
+    def emit_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                hashes, source, row = fields(batch.column(2)[lot.rows])
+                which, digest = Paths(lot, window, gram).digests_of(hashes, row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(source[which]), pa.array(hashes[which]), pa.array(as_long(digest)), pa.array(ids[lot.rows][row[which]])],
+                    names=[*key, "id"])
+
+    def emit_confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lot in text_lots(batch.column(1)):
+                hashes, claimed, row = fields(batch.column(2)[lot.rows])
+                which, digest = Paths(lot, window, gram).digests_of(hashes, row)
+                which = which[as_long(digest) == claimed[which]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[lot.rows][row[which]]), pa.array(hashes[which]), pa.array(claimed[which])], names=key)
+
+    claims = stored(docs.join(known, "id").select("id", "text", "hits").mapInArrow(emit_claims, f"{claim}, id long")
+                    .groupBy(*key).agg(F.min("id").alias("first")))
+    asked = claims.groupBy(F.col("source").alias("id")).agg(F.collect_list(F.struct("hash", "digest")).alias("claims"))
+    confirmed = docs.join(asked, "id").select("id", "text", "claims").mapInArrow(emit_confirmed, claim)
+    mistaken = stored(claims.join(confirmed, key, "left_anti").select("hash", "digest", "first"))
+    return (known.select("id", F.explode("hits.hash").alias("hash")).join(mistaken, "hash").where("id <= first")
+            .groupBy("id").agg(F.collect_set("digest").alias("mistaken")))
 
 
 def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -149,23 +230,31 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for lot in text_lots(batch.column(1)):
                 paths = Paths(lot, window, gram)
                 later = np.zeros(len(paths.words), bool)
-                starts = np.flatnonzero(whole_windows(paths.ends, window))
+                starts, edges = paths.windows()
                 owner = paths.owner(starts)
-                edges = in_document(paths.sums.between(starts, starts + window), owner)
+                edges = in_document(edges, owner)
                 again = repeated(edges)
-                later[starts[again]] = True
-                later[starts[again[np.unique(edges[again], return_index=True)[1]]]] = False
-                known, row = flat(batch.column(3)[lot.rows])
-                if len(known):
-                    later[starts[np.isin(edges, in_document(known.to_numpy(), row))]] = True
-                known, row = flat(batch.column(2)[lot.rows])
-                if len(known):
+                if len(again):
+                    same = in_document(paths.words.digests(starts[again], starts[again] + window), owner[again])
+                    later[starts[again]] = True
+                    later[starts[again[np.unique(same, return_index=True)[1]]]] = False
+                hashes, _, row = fields(batch.column(2)[lot.rows])
+                mistaken, of = flat(batch.column(3)[lot.rows])
+                if len(mistaken):
+                    which, digest = paths.digests_of(hashes, row)
+                    which = which[~np.isin(in_document(digest, row[which]), in_document(mistaken.to_numpy(), of))]
+                    hashes, row = hashes[which], row[which]
+                if len(hashes):
+                    known = in_document(hashes, row)
+                    later[starts[np.isin(edges, known)]] = True
                     own = in_document(paths.found.content, paths.owner(paths.found.first))
-                    later[paths.edges(np.isin(own, in_document(known.to_numpy(), row)))] = True
+                    later[paths.edges(np.isin(own, known))] = True
                 gone = covered(later[:max(0, len(later) - window + 1)], window, len(later))
                 yield _kept(batch.column(0)[lot.rows], lot, paths, gone)
 
-    return (rows.join(repeated_passages(rows, window, gram), "id", "left").select("id", "text", "paths", "edges")
+    known = repeated_passages(rows, window, gram)
+    known = known.join(mistaken_passages(rows, known, window, gram), "id", "left")
+    return (rows.join(known, "id", "left").select("id", "text", "hits", "mistaken")
             .mapInArrow(apply, "id long, n_words long, n_removed long, kept string")
             .withColumn("id", F.nullif("id", F.lit(NO_ID))))
 
