@@ -335,6 +335,18 @@ def test_only_what_was_said_before_is_a_quotation(spark):
         3: (2, ">>> print('hello world')\n\n> not said before", 1), 4: (0, "Good.", 2), 5: (2, "Both.", 2)}
 
 
+def test_quotations_wrapped_anew(spark):
+    said = "The gate is old. It opens to the left, if you lift the handle\nfirst. Mind the step!\n\n- a lamp\n- a rope"
+    wrapped = "> The gate is\n> old. It opens to the left, if\n> you lift the handle first. Mind the step!"
+    rows = [(1, 0, "user", said), (1, 1, "user", f"{wrapped}\nThanks."), (1, 2, "user", "> - a rope\nHow long?"),
+            (1, 3, "user", "> It opens to\n> the left, if you lift the handle first. Does it?\nIt does."),
+            (1, 4, "user", ">> The gate is old.  It opens to the left, if you lift\n>> the handle first.\n> thanks.\nWelcome."),
+            (1, 5, "user", "\n".join(["> Mind the", "> step!"] * 2000))]
+    got = quotations.linked_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.place: (r.parent, r.text, r.n_quoted) for r in got.collect()} == {
+        0: (None, said, 0), 1: (0, "Thanks.", 3), 2: (0, "How long?", 1), 3: (0, rows[3][3], 0), 4: (1, "Welcome.", 3), 5: (0, "", 4000)}
+
+
 def test_long_words_of_two_letters_are_told_apart(spark):
     letters = "".join("ab"[k.bit_count() % 2] for k in range(2048))
     other = letters.translate(str.maketrans("ab", "ba"))
