@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ from tripcast.session import shared_dir
 LOT_BYTES = 1 << 17  # enough to outweigh the cost of a call, and little enough for a CPU cache
 NO_ID = 2**63 - 1  # documents without an id are ordered after all others
 
+_stored_by_step: ContextVar[list[str] | None] = ContextVar("stored_by_step", default=None)
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -29,10 +32,26 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    if (paths := _stored_by_step.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_result(step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``step`` returns and remove the tables that it stored on its way there."""
+    paths: list[str] = []
+    outer = _stored_by_step.set(paths)
+    try:
+        found = step()
+    finally:
+        _stored_by_step.reset(outer)
+    result, context = stored(found), found.sparkSession.sparkContext
+    for path in map(context._jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def dealt(df: DataFrame) -> DataFrame:
     """Deal rows out evenly.  A join then shuffles them anew by its key, which lets
     adaptive execution split hot keys on the other side even if ``df`` was aggregated."""
