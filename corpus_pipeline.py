@@ -8,12 +8,13 @@ the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import bpe, decontaminate, line_repeats, quality, queries, simhash
-from tripcast.llm.common import free_name, read_corpus, stored
+from tripcast.llm.common import free_name, read_corpus, stored_result
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each result is written and read again."""
+    """Apply all stages to the documents of ``folder``; each result is written and read again.
+
+    What a stage stores for its own use is removed when its result is written.
+    """
     docs = read_corpus(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
+        docs = stored_result(partial(stage, spark, docs, folder))
     return docs
