@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -211,7 +211,10 @@ def stream_exchange_summary(spark: SparkSession, source: str, work: str, as_of:
         rows = batch.where(F.col("currencyUnit").isNotNull())
         if store.exists(spark, window):
             rows = _read(spark, window, "raw_exchange").unionByName(rows)
-        merged = top_n_per_key(rows.dropDuplicates(["rawExchangeId"]), ["currencyUnit"],
+        # Copies share a place, so tasks can leave older quotes out before anything is shuffled.
+        places = Window.partitionBy("currencyUnit").orderBy(*exchange.newest_first())
+        newest = rows.withColumn("place", F.dense_rank().over(places)).where(F.col("place") <= exchange.WINDOW).drop("place")
+        merged = top_n_per_key(newest.dropDuplicates(["rawExchangeId"]), ["currencyUnit"],
                                exchange.newest_first(), exchange.WINDOW).drop("rn")
         store.publish(merged, window)
         store.publish(exchange.exchange_summary(_read(spark, window, "raw_exchange"), as_of), summary)
