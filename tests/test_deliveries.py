@@ -7,7 +7,7 @@ import pytest
 
 from tripcast.sources import store
 from tripcast.sources.tables import SCHEMAS
-from tripcast.streaming.deliveries import closed_flight_calls
+from tripcast.streaming.deliveries import call_deliveries, closed_flight_calls
 
 from compare import assert_same_rows, duckdb_result
 
@@ -65,3 +65,33 @@ def test_whole_table(spark, scratch, folder):
     spark.read.parquet(f"{root}/raw_flight_quotes.parquet").repartition(3).write.parquet(source)
     got = closed_flight_calls(spark, source, os.path.join(scratch, "work"), max_files=1)
     assert_same_rows(got, duckdb_result(open(SQL).read(), root), key=["apiCallId", "firstWrite"])
+
+
+def test_many_calls_are_counted_without_python(spark):
+    """A task holds a few quotes of every call, so work per call and task would outgrow the quotes."""
+    quotes = spark.range(0, 12_000, numPartitions=8).selectExpr(
+        "concat('q', id) AS rawFlightQuotesId", "concat('c', id % 3000) AS apiCallId",
+        "TIMESTAMP_NTZ '2024-01-05 00:00:00' + make_dt_interval(0, 0, 20 * (id div 3000)) AS writeDate")
+    found = call_deliveries(quotes.unionByName(quotes))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    assert found.count() == 3000
+    assert {(r["last"] - r["first"], r["quotes"]) for r in found.collect()} == {(3_600_000_000, 4)}
+
+
+def test_a_pause_is_measured_between_quotes(spark):
+    pause, tick = timedelta(minutes=30), timedelta(microseconds=1)
+    for start in (datetime(1969, 12, 31, 23, 50), START, START + timedelta(minutes=29)):
+        times = [start, start + pause - tick, start + 2 * pause - 2 * tick, start + 3 * pause - 2 * tick]
+        rows = spark.createDataFrame([(str(i), "a", at) for i, at in enumerate(times)],
+                                     "rawFlightQuotesId string, apiCallId string, writeDate timestamp_ntz")
+        got = call_deliveries(rows, pause).orderBy("first").collect()
+        assert [(r["last"] - r["first"], r["quotes"]) for r in got] == [(2 * (pause - tick) // tick, 3), (0, 1)]
+
+
+def test_copies_in_later_batches_count_once(spark, scratch):
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    for n, quotes in enumerate([[("a1", "a", 0), ("b1", "b", 0)], [("a2", "a", 5), ("c1", "c", 90)], [("a1", "a", 0), ("a2", "a", 5)]]):
+        arrive(spark, source, *quotes)
+        got = minutes(closed_flight_calls(spark, source, work).collect())
+        assert got == ([], *[[("a", 0, 5, 2), ("b", 0, 0, 1)]] * 2)[n]

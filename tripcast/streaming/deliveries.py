@@ -1,24 +1,21 @@
 """Announce each delivery of an API call once its quotes have stopped coming.
 
 A delivery is a run of a call's quotes without a pause in their write times.  Quotes may
-arrive in any order and however late.  A call's state is therefore its deliveries so far,
-as intervals with a count: a quote joins the interval it is near, opens one of its own, or
-closes the gap between two.
+arrive in any order, however late and more than once.  What identifies and dates a quote is
+therefore stored as it arrives, and the deliveries of a call are found anew from all its
+quotes whenever some arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.sources import store
-from tripcast.streaming.jobs import run_until_caught_up, table_stream
+from tripcast.streaming.jobs import landed_calls, run_until_caught_up, table_stream
 
 PAUSE = timedelta(minutes=30)
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -26,43 +23,22 @@ RUN = "apiCallId string, first long, last long, quotes long"  # times in microse
 DELIVERY = "apiCallId string, firstWrite timestamp_ntz, lastWrite timestamp_ntz, quotes bigint"
 
 
-def joined_runs(runs: pd.DataFrame, pause: int) -> pd.DataFrame:
-    """``runs`` (``first``, ``last``, ``quotes``) with those less than ``pause`` apart made one."""
-    if runs.empty:
-        return runs
-    runs = runs.sort_values("first")
-    reach = np.maximum.accumulate(runs["last"].to_numpy())
-    begins = np.flatnonzero(np.concatenate([[True], runs["first"].to_numpy()[1:] - reach[:-1] >= pause]))
-    ends = np.concatenate([begins[1:], [len(runs)]]) - 1
-    return pd.DataFrame({"first": runs["first"].to_numpy()[begins], "last": reach[ends],
-                         "quotes": np.add.reduceat(runs["quotes"].to_numpy(), begins)})
-
-
 def call_deliveries(quotes: DataFrame, pause: timedelta = PAUSE) -> DataFrame:
-    """A stream of every delivery of each call that has new quotes, in the form of :data:`RUN`.
+    """Every delivery of each call, in the form of :data:`RUN`.
 
-    Each task joins the quotes it has first, so a large call reaches its state as a few rows.
+    Time is cut into slots as long as ``pause``.  Quotes of one slot always belong together, so
+    tasks count them before a call's slots are put in order, and a large call stays a few rows.
     """
     gap = pause // timedelta(microseconds=1)
-
-    def in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for call, rows in frame.groupby("apiCallId"):
-                yield joined_runs(rows, gap).assign(apiCallId=call)[["apiCallId", "first", "last", "quotes"]]
-
-    def in_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        known = pd.DataFrame(dict(zip(("first", "last", "quotes"), state.get)) if state.exists else
-                             {c: np.empty(0, np.int64) for c in ("first", "last", "quotes")})
-        for frame in frames:
-            known = joined_runs(pd.concat([known, frame[["first", "last", "quotes"]]]), gap)
-        state.update(tuple(known[c].tolist() for c in ("first", "last", "quotes")))
-        yield known.assign(apiCallId=key[0])[["apiCallId", "first", "last", "quotes"]]
-
     written = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, writeDate)")
-    times = (quotes.where("writeDate is not null").dropDuplicates(["rawFlightQuotesId"])
-             .select("apiCallId", written.alias("first"), written.alias("last"), F.lit(1).cast("long").alias("quotes")))
-    return times.mapInPandas(in_task, RUN).groupBy("apiCallId").applyInPandasWithState(
-        in_state, RUN, "first array<long>, last array<long>, quotes array<long>", "update", "NoTimeout")
+    once = quotes.where("writeDate is not null").groupBy("apiCallId", "rawFlightQuotesId").agg(F.min(written).alias("at"))
+    slots = once.groupBy("apiCallId", (F.col("at") - F.pmod("at", F.lit(gap))).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("quotes"))
+    in_order = Window.partitionBy("apiCallId").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap, F.lit(True))
+    return (slots.withColumn("opens", opens.cast("int")).withColumn("delivery", F.sum("opens").over(in_order))
+            .groupBy("apiCallId", "delivery")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("quotes").alias("quotes")).drop("delivery"))
 
 
 def closed_deliveries(deliveries: DataFrame, pause: timedelta) -> DataFrame:
@@ -83,13 +59,19 @@ def closed_flight_calls(spark: SparkSession, source: str, work: str, pause: time
     closed deliveries changes, so a batch that is repeated after a stop announces the same.
     """
     table, closed, announced = (f"{work}/{name}" for name in ("call_deliveries", "closed_deliveries", "announced_deliveries"))
+    quotes, calls = f"{work}/arrived_quotes", f"{work}/arrived_calls"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = f"{work}/changed_deliveries/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(fresh)  # the state is read once
-        changed = spark.read.schema(RUN).parquet(fresh)
+        # A repeated batch replaces what it stored before.
+        fresh = f"{quotes}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(fresh)
+        spark.read.schema(batch.schema).parquet(fresh).select("apiCallId").distinct() \
+            .write.mode("overwrite").parquet(f"{calls}/batch_id={batch_id}")
+        arrived = spark.read.schema("apiCallId string, batch_id long").parquet(calls)
+        in_batch = F.col("batch_id") == batch_id
+        changed = call_deliveries(landed_calls(spark, quotes, arrived, in_batch), pause)
         if store.exists(spark, table):
-            others = spark.read.schema(RUN).parquet(store.resolve(spark, table)).join(changed, "apiCallId", "left_anti")
+            others = spark.read.schema(RUN).parquet(store.resolve(spark, table)).join(arrived.where(in_batch), "apiCallId", "left_anti")
             changed = others.unionByName(changed)
         store.publish(changed, table)
         now = closed_deliveries(spark.read.schema(RUN).parquet(store.resolve(spark, table)), pause)
@@ -101,8 +83,9 @@ def closed_flight_calls(spark: SparkSession, source: str, work: str, pause: time
         store.publish(now, closed)
 
     query = run_until_caught_up(
-        call_deliveries(table_stream(spark, source, "raw_flight_quotes", max_files), pause).writeStream.outputMode("update")
-        .foreachBatch(update).option("checkpointLocation", f"{work}/_checkpoints/closed_calls"), "closed_calls", trigger_interval)
+        table_stream(spark, source, "raw_flight_quotes", max_files).where("writeDate is not null")
+        .select("rawFlightQuotesId", "apiCallId", "writeDate").writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{work}/_checkpoints/closed_calls"), "closed_calls", trigger_interval)
     if trigger_interval:
         return query
     if not store.exists(spark, closed):
